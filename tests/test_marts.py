@@ -1,0 +1,27 @@
+"""Each report mart equals an independent DuckDB query over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import data_dir
+from oracle import assert_matches_sql, reference_sql
+from shopflake import jobs, schemas
+
+MARTS = list(schemas.MARTS) + ["product_quality_base"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", MARTS)
+def test_mart_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(jobs, name)(spark, path)
+    assert_matches_sql(df, path, reference_sql(name))
+
+
+def test_mart_schemas_are_declared(spark, sf001):
+    for name in schemas.MARTS:
+        df = getattr(jobs, name)(spark, sf001)
+        got = [(f.name, f.dataType) for f in df.schema.fields]
+        want = [(f.name, f.dataType) for f in schemas.mart_schema(name).fields]
+        assert got == want, name
