@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflake import schemas
-from shopflake.operators.keys import assign_ids, number_rows
+from shopflake.operators.keys import assign_ids, number_rows, sorted_by_key
 from shopflake.operators.lookups import resolve
 from shopflake.operators.survivor import keep_best
 
@@ -161,12 +161,7 @@ def _site_members(raw: DataFrame, cities: DataFrame, prefix: str, attrs: dict[st
     lines = raw.where(F.col(name).isNotNull())
     best = keep_best(lines, keys, f"{prefix}_email", list(attrs), rename=attrs)
     best = best.withColumnsRenamed({name: "key_name", city: "key_city", country: "key_country"})
-    numbered = number_rows(
-        best.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                         "key_name", "key_city", "key_country")
-            .sortWithinPartitions(*[F.col(k).asc_nulls_last()
-                                    for k in ("key_name", "key_city", "key_country")]),
-        id_col)
+    numbered = number_rows(sorted_by_key(best, ["key_name", "key_city", "key_country"]), id_col)
     return resolve(numbered, cities, [("key_city", "city_name"), ("key_country", "country_name")],
                    ["city_id"])
 
@@ -197,19 +192,23 @@ def build_dim_supplier(raw: DataFrame, cities: DataFrame) -> DataFrame:
 
 # --- fact --------------------------------------------------------------------------------
 
-def build_sales_fact(raw: DataFrame, stores: DataFrame, suppliers: DataFrame) -> DataFrame:
+def build_sales_fact(raw: DataFrame, stores: DataFrame, suppliers: DataFrame,
+                     raw_is_scan: bool = True) -> DataFrame:
     """One fact row per raw line: ids and measures pass through unchanged.
 
     ``stores`` and ``suppliers`` are member tables with natural keys
     (:func:`store_members`, :func:`supplier_members`). The sale id is
-    assigned right after the scan, whose partitions are deterministic; lines
-    with an incomplete store or supplier key are salted by that id so they do
-    not pile up on one reducer.
+    assigned right after the scan, whose splits are fixed; pass
+    ``raw_is_scan=False`` for any other input (for example one with a
+    shuffle), and the lines are checkpointed first. Lines with an
+    incomplete store or supplier key are salted by that id so they do not
+    pile up on one reducer.
     """
     lines = number_rows(raw.select(
         "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
         "sale_total_price", "store_name", "store_city", "store_country",
-        "supplier_name", "supplier_city", "supplier_country"), "sale_id")
+        "supplier_name", "supplier_city", "supplier_country"), "sale_id",
+        materialise_input=not raw_is_scan)
     salt = F.col("sale_id")
     lines = resolve(lines, stores.select("key_name", "key_city", "key_country", "store_id"),
                     [("store_name", "key_name"), ("store_city", "key_city"),
