@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflake.plans import marts, warehouse
-from shopflake.sources.tables import read_table, read_tables
+from shopflake import schemas
+from shopflake.plans import analytics, approx, audits, marts, raw_quality, warehouse
+from shopflake.sources.tables import read_snowflake, read_table, read_tables
 
 
 def _mart(name: str):
@@ -110,3 +111,148 @@ def build_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     cities = warehouse.city_members(raw, warehouse.build_dim_country(raw))
     return warehouse.build_sales_fact(raw, warehouse.store_members(raw, cities),
                                       warehouse.supplier_members(raw, cities))
+
+
+# --- raw-line quality reports ---------------------------------------------------------
+
+def raw_duplicate_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.raw_duplicate_line_counts(_raw(spark, folder))
+
+
+def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.customer_attribute_conflicts(_raw(spark, folder))
+
+
+def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.product_attribute_conflicts(_raw(spark, folder))
+
+
+def unresolved_store_supplier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.unresolved_store_supplier_lines(_raw(spark, folder))
+
+
+def category_pairs_never_matched(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.category_pairs_never_matched(_raw(spark, folder))
+
+
+def raw_price_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_quality.raw_price_total_mismatch(_raw(spark, folder))
+
+
+# --- warehouse audits --------------------------------------------------------------------
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    names = ["mock_data", "raw_csv_lines", *schemas.SNOWFLAKE_ORDER]
+    return audits.row_count_audit(read_tables(spark, folder, names))
+
+
+def snowflake_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.snowflake_key_violations(read_snowflake(spark, folder))
+
+
+def snowflake_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.snowflake_null_violations(read_snowflake(spark, folder))
+
+
+def snowflake_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.snowflake_orphan_references(read_snowflake(spark, folder))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.mart_revenue_reconciliation(read_snowflake(spark, folder))
+
+
+# --- analytics ----------------------------------------------------------------------------
+
+def _wh(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    t = read_tables(spark, folder, names)
+    return [t[n] for n in names]
+
+
+def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_purchase_summary(*_wh(spark, folder, "sales_fact"))
+
+
+def customer_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_purchase_gaps(*_wh(spark, folder, "sales_fact"))
+
+
+def seller_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_revenue_ranking(
+        *_wh(spark, folder, "sales_fact", "dim_seller", "dim_country"))
+
+
+def pet_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pet_type_revenue(
+        *_wh(spark, folder, "sales_fact", "dim_customer", "dim_pet_type"))
+
+
+def sales_after_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_after_expiry(*_wh(spark, folder, "sales_fact", "dim_product"))
+
+
+def daily_revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_calendar(*_wh(spark, folder, "sales_fact"))
+
+
+def store_monthly_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_monthly_revenue_share(
+        *_wh(spark, folder, "sales_fact", "dim_store", "dim_city", "dim_country"))
+
+
+def repeated_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeated_sale_lines(*_wh(spark, folder, "sales_fact"))
+
+
+def sales_enriched_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_enriched_wide(*_wh(
+        spark, folder, "sales_fact", "dim_product", "dim_category", "dim_customer", "dim_country",
+        "dim_store", "dim_city", "dim_supplier"))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_revenue_growth(*_wh(spark, folder, "sales_fact"))
+
+
+def revenue_running_total_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_running_total_by_year(*_wh(spark, folder, "sales_fact"))
+
+
+def revenue_rollup_country_city(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_rollup_country_city(
+        *_wh(spark, folder, "sales_fact", "dim_store", "dim_city", "dim_country"))
+
+
+def revenue_cube_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_cube_category_year(
+        *_wh(spark, folder, "sales_fact", "dim_product", "dim_category"))
+
+
+def category_revenue_pivot_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_revenue_pivot_by_year(
+        *_wh(spark, folder, "sales_fact", "dim_product", "dim_category"))
+
+
+def top3_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top3_customers_per_country(
+        *_wh(spark, folder, "sales_fact", "dim_customer", "dim_country"))
+
+
+def top5_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top5_products_per_category(
+        *_wh(spark, folder, "sales_fact", "dim_product", "dim_category"))
+
+
+# --- approximate reports ------------------------------------------------------------------
+
+def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_customers_by_country(
+        *_wh(spark, folder, "sales_fact", "dim_customer", "dim_country"))
+
+
+def approx_sale_total_percentiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sale_total_percentiles_by_month(*_wh(spark, folder, "sales_fact"))
+
+
+def approx_active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_active_customers_by_month(*_wh(spark, folder, "sales_fact"))

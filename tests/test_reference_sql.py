@@ -1,19 +1,23 @@
-"""Each report mart equals an independent DuckDB query over the same tables."""
+"""Every query with reference SQL equals that independent DuckDB query.
+
+Runs on the sf0.01 sample and on the small folder of odd rows (NULLs,
+repeated rows and repeated keys).
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from conftest import data_dir
-from oracle import assert_matches_sql, reference_sql
+from oracle import SQL_DIR, assert_matches_sql, reference_sql
 from shopflake import jobs, schemas
 
-MARTS = list(schemas.MARTS) + ["product_quality_base"]
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", MARTS)
-def test_mart_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     df = getattr(jobs, name)(spark, path)
     assert_matches_sql(df, path, reference_sql(name))
