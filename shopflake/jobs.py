@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflake import schemas
-from shopflake.plans import analytics, approx, audits, marts, raw_quality, warehouse
+from shopflake.plans import analytics, approx, audits, marts, pipeline, raw_quality, warehouse
+from shopflake.session import new_run_dir, table_path
+from shopflake.sources import csv_text
 from shopflake.sources.tables import read_snowflake, read_table, read_tables
 
 
@@ -256,3 +258,40 @@ def approx_sale_total_percentiles_by_month(spark: SparkSession, folder: str) ->
 
 def approx_active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_active_customers_by_month(*_wh(spark, folder, "sales_fact"))
+
+
+# --- loading CSV export text ---------------------------------------------------------------
+
+def load_raw_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw lines of every CSV export file without a faulty record."""
+    return csv_text.load_raw_lines(read_table(spark, folder, "raw_csv_lines"))
+
+
+def raw_csv_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the CSV export text that breaks the staging schema."""
+    return csv_text.schema_violations(read_table(spark, folder, "raw_csv_lines"))
+
+
+# --- write pipelines ------------------------------------------------------------------------
+
+def normalize_to_snowflake(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise the raw lines into a new published snowflake; row counts."""
+    root = new_run_dir(spark, "warehouse")
+    return pipeline.normalize_to_snowflake(spark, table_path(folder, "mock_data"), root)
+
+
+def publish_report_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the eighteen marts of the warehouse in ``folder``; row counts."""
+    root = new_run_dir(spark, "marts")
+    return pipeline.publish_report_marts(spark, read_snowflake(spark, folder), root)
+
+
+def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV text to raw lines, snowflake and marts in one run; row counts."""
+    root = new_run_dir(spark, "end_to_end")
+    return pipeline.warehouse_end_to_end(spark, read_table(spark, folder, "raw_csv_lines"), root)
+
+
+def mart_inspection_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mart sorted by its inspection order, cut to its preview length."""
+    return marts.inspection_previews(read_snowflake(spark, folder))

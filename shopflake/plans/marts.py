@@ -14,7 +14,7 @@ join, so the join touches k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflake import schemas
@@ -279,3 +279,27 @@ def compute_mart(name: str, tables: dict[str, DataFrame]) -> DataFrame:
 def compute_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: compute_mart(name, tables) for name in schemas.MARTS}
 
+
+
+def inspection_previews(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every mart sorted by its inspection order and cut to its preview length.
+
+    One row per shown mart row: ``mart``, ``position`` (1-based) and ``row``,
+    the row as JSON, so marts of different shapes share one result.
+    """
+    frames = []
+    for name, (_, key, order, limit) in schemas.MARTS.items():
+        df = compute_mart(name, tables)
+        sort = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+                for c, asc in order] + [F.col(c).asc_nulls_last() for c in key or df.columns]
+        shown = df.orderBy(*sort)
+        if limit:
+            shown = shown.limit(limit)
+        w = Window.orderBy(*sort)
+        frames.append(shown.select(
+            F.lit(name).alias("mart"), F.row_number().over(w).alias("position"),
+            F.to_json(F.struct(*df.columns)).alias("row")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
