@@ -18,6 +18,10 @@ from shopflake.plans import analytics, approx, audits, marts, pipeline, raw_qual
 from shopflake.session import new_run_dir, table_path
 from shopflake.sources import csv_text
 from shopflake.sources.tables import read_snowflake, read_table, read_tables
+from shopflake.streaming import csv_files as csv_stream
+from shopflake.streaming import fact as fact_stream
+from shopflake.streaming import revenue as revenue_streams
+from shopflake.streaming.sources import stream_table
 
 
 def _mart(name: str):
@@ -295,3 +299,30 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 def mart_inspection_previews(spark: SparkSession, folder: str) -> DataFrame:
     """Each mart sorted by its inspection order, cut to its preview length."""
     return marts.inspection_previews(read_snowflake(spark, folder))
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue kept current by a stream over the sale fact files."""
+    sales = stream_table(spark, folder, "sales_fact")
+    return revenue_streams.run_monthly_revenue(spark, sales, new_run_dir(spark, "monthly_stream"))
+
+
+def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per (day, store) kept current by a stream over the sale fact files."""
+    sales = stream_table(spark, folder, "sales_fact")
+    return revenue_streams.run_daily_store_revenue(spark, sales,
+                                                   new_run_dir(spark, "daily_store_stream"))
+
+
+def stream_csv_files_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines loaded by a stream of arriving CSV export text."""
+    lines = stream_table(spark, folder, "raw_csv_lines")
+    return csv_stream.run_csv_stream(spark, lines, new_run_dir(spark, "csv_stream"))
+
+
+def stream_raw_lines_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows built by a stream of raw lines that upserts members as it goes."""
+    lines = stream_table(spark, folder, "mock_data")
+    return fact_stream.run_lines_to_fact(spark, lines, new_run_dir(spark, "fact_stream"))

@@ -235,11 +235,16 @@ def rejected_files(checked: DataFrame) -> DataFrame:
         F.col("first.f.reason").alias("first_reason"))
 
 
-def accepted_rows(checked: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Typed 50-column rows of every record of files without faults."""
+def accepted_rows(checked: DataFrame, rejected: DataFrame | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed 50-column rows of every record of files without faults.
+
+    ``keep`` names extra columns of ``checked`` to carry along, such as
+    ``file_name`` and ``line_no``.
+    """
     rejected = rejected if rejected is not None else rejected_files(checked)
     good = checked.join(rejected.select("file_name"), "file_name", "left_anti")
-    return good.select(*schemas.RAW_COLUMN_NAMES)
+    return good.select(*keep, *schemas.RAW_COLUMN_NAMES)
 
 
 def load_raw_lines(lines: DataFrame) -> DataFrame:
