@@ -58,3 +58,34 @@ def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_k
     return missing.select(
         F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
         F.col(column).cast("bigint").alias("missing_id"), F.col("rows").cast("bigint"))
+
+
+def type_violations(df: DataFrame, columns: Sequence[tuple[str, str, int | None]],
+                    table: str) -> DataFrame:
+    """Values that do not fit their declared staging type, counted per column.
+
+    ``columns`` is ``[(name, type, max_len)]``: strings longer than
+    ``max_len`` characters and numbers outside a narrower decimal type are
+    counted. One pass over the table; returns ``table_name, column_name,
+    reason, rows`` for columns with at least one violation.
+    """
+    checks = []
+    for name, typ, limit in columns:
+        if name not in df.columns:
+            continue
+        if typ == "string" and limit:
+            checks.append((name, "too_long", F.char_length(name) > limit))
+        elif typ.startswith("decimal"):
+            checks.append((name, "overflow",
+                           F.col(name).isNotNull() & F.col(name).try_cast(typ).isNull()))
+    if not checks:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, reason string, rows bigint")
+    counts = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(f"c{i}")
+                      for i, (_, _, cond) in enumerate(checks)])
+    stacked = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"),
+                 F.col(f"c{i}").cast("bigint").alias("rows"))
+        for i, (name, reason, _) in enumerate(checks)])).alias("v"))
+    return stacked.select(F.lit(table).alias("table_name"), "v.column_name", "v.reason",
+                          "v.rows").where(F.col("rows") > 0)

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflake import schemas
-from shopflake.functions.money import mean_half_up, ratio_half_up, revenue
+from shopflake.functions.money import ratio_half_up, revenue
 from shopflake.functions.stats import safe_corr
 from shopflake.operators.lookups import attach
 from shopflake.operators.topk import top_k
+from shopflake.plans.rollups import Rollups
 
 
 def conform(df: DataFrame, mart: str) -> DataFrame:
@@ -29,25 +30,24 @@ def conform(df: DataFrame, mart: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.mart_schema(mart).fields])
 
 
-def _year_month(df: DataFrame) -> DataFrame:
-    return df.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
-
-
 # --- shared per-entity inputs --------------------------------------------------------
+#
+# Each mart takes the fact either as a DataFrame or as :class:`Rollups`; it
+# only reads the per-grain aggregate it needs, so a publishing job can hand
+# every mart the same rollups computed in one pass over the fact.
 
-def product_quality_base(fact: DataFrame, product: DataFrame) -> DataFrame:
+def product_quality_base(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Per sold product (NULL id one row): name, rating, reviews, units, revenue."""
-    per_product = fact.groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        revenue().alias("total_revenue"))
+    per_product = Rollups.of(fact).product
     out = attach(per_product, product, "product_id", ["name", "rating", "reviews"])
     return out.select("product_id", F.col("name").alias("product_name"), "rating", "reviews",
-                      "total_quantity_sold", "total_revenue")
+                      F.col("qty").alias("total_quantity_sold"),
+                      F.col("rev").alias("total_revenue"))
 
 
-def _sold_products(fact: DataFrame, product: DataFrame) -> DataFrame:
+def _sold_products(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Distinct sold product ids with name, rating (double) and reviews."""
-    ids = fact.select("product_id").distinct()
+    ids = Rollups.of(fact).product.select("product_id")
     out = attach(ids, product, "product_id", ["name", "rating", "reviews"])
     return out.select("product_id", F.col("name").alias("product_name"),
                       F.col("rating").cast("double").alias("rating"), "reviews")
@@ -64,19 +64,19 @@ def _city_country(store_or_supplier: DataFrame, city: DataFrame, country: DataFr
 
 # --- product marts ------------------------------------------------------------------
 
-def product_top10_sold(fact: DataFrame, product: DataFrame) -> DataFrame:
+def product_top10_sold(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Ten products with the most units sold (ties by id), with revenue."""
-    per_product = fact.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_quantity"), revenue().alias("total_revenue"))
+    per_product = Rollups.of(fact).product.select(
+        "product_id", F.col("qty").alias("total_quantity"), F.col("rev").alias("total_revenue"))
     best = top_k(per_product, "total_quantity", 10, ["product_id"])
     out = attach(best, product, "product_id", ["name"]).withColumnRenamed("name", "product_name")
     return conform(out, "product_top10_sold")
 
 
-def product_revenue_by_category(fact: DataFrame, product: DataFrame,
+def product_revenue_by_category(fact: DataFrame | Rollups, product: DataFrame,
                                 category: DataFrame) -> DataFrame:
     """Revenue per (product category, pet category) of the sold product."""
-    per_product = fact.groupBy("product_id").agg(F.sum("total_price").alias("rev"))
+    per_product = Rollups.of(fact).product.select("product_id", "rev")
     with_cat = attach(per_product, product, "product_id", ["category_id"])
     with_pair = attach(with_cat, category, "category_id", ["product_category", "pet_category"])
     out = with_pair.groupBy("product_category", "pet_category").agg(
@@ -84,7 +84,7 @@ def product_revenue_by_category(fact: DataFrame, product: DataFrame,
     return conform(out, "product_revenue_by_category")
 
 
-def product_rating_reviews(fact: DataFrame, product: DataFrame) -> DataFrame:
+def product_rating_reviews(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Every sold product with its rating (as a double) and review count.
 
     The rating is constant per product, so its mean over sale rows is the
@@ -98,21 +98,22 @@ def product_rating_reviews(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 # --- customer marts ----------------------------------------------------------------
 
-def customer_top10_total_spent(fact: DataFrame, customer: DataFrame) -> DataFrame:
-    per_customer = fact.groupBy("customer_id").agg(revenue().alias("total_spent"))
+def customer_top10_total_spent(fact: DataFrame | Rollups, customer: DataFrame) -> DataFrame:
+    per_customer = Rollups.of(fact).customer.select("customer_id",
+                                                    F.col("rev").alias("total_spent"))
     best = top_k(per_customer, "total_spent", 10, ["customer_id"])
     out = attach(best, customer, "customer_id", ["first_name", "last_name"])
     return conform(out, "customer_top10_total_spent")
 
 
-def customer_distribution_by_country(fact: DataFrame, customer: DataFrame,
+def customer_distribution_by_country(fact: DataFrame | Rollups, customer: DataFrame,
                                      country: DataFrame) -> DataFrame:
     """Distinct buying customers per customer country (NULL country included).
 
-    Customers are deduplicated first, so the join and the final count see one
-    row per customer instead of one per sale.
+    The customer rollup holds each buying customer once, so the join and the
+    final count see one row per customer instead of one per sale.
     """
-    buyers = fact.select("customer_id").distinct()
+    buyers = Rollups.of(fact).customer.select("customer_id")
     with_country = attach(attach(buyers, customer, "customer_id", ["country_id"]),
                           country, "country_id", ["country_name"])
     out = with_country.groupBy("country_name").agg(
@@ -120,78 +121,78 @@ def customer_distribution_by_country(fact: DataFrame, customer: DataFrame,
     return conform(out, "customer_distribution_by_country")
 
 
-def customer_avg_check(fact: DataFrame, customer: DataFrame) -> DataFrame:
+def customer_avg_check(fact: DataFrame | Rollups, customer: DataFrame) -> DataFrame:
     """Revenue / sale rows per customer, half up to cents; NULL-total rows count."""
-    per_customer = fact.groupBy("customer_id").agg(
-        F.sum("total_price").alias("rev"), F.count(F.lit(1)).alias("n"))
-    per_customer = per_customer.withColumn("avg_check", ratio_half_up(F.col("rev"), F.col("n"), 2))
+    per_customer = Rollups.of(fact).customer.withColumn(
+        "avg_check", ratio_half_up(F.col("rev"), F.col("n"), 2))
     out = attach(per_customer, customer, "customer_id", ["first_name", "last_name"])
     return conform(out, "customer_avg_check")
 
 
 # --- time marts ----------------------------------------------------------------------
 
-def time_monthly_yearly_trends(fact: DataFrame) -> DataFrame:
-    out = _year_month(fact).groupBy("year", "month").agg(
-        revenue().alias("total_revenue"), F.count(F.lit(1)).alias("orders_cnt"))
+def time_monthly_yearly_trends(fact: DataFrame | Rollups) -> DataFrame:
+    out = Rollups.of(fact).month.select("year", "month", F.col("rev").alias("total_revenue"),
+                                        F.col("n").alias("orders_cnt"))
     return conform(out, "time_monthly_yearly_trends")
 
 
-def time_revenue_by_year(fact: DataFrame) -> DataFrame:
-    out = fact.groupBy(F.year("sale_date").alias("year")).agg(revenue().alias("total_revenue"))
+def time_revenue_by_year(fact: DataFrame | Rollups) -> DataFrame:
+    out = Rollups.of(fact).month.groupBy("year").agg(revenue("rev").alias("total_revenue"))
     return conform(out, "time_revenue_by_year")
 
 
-def time_avg_order_by_month(fact: DataFrame) -> DataFrame:
+def time_avg_order_by_month(fact: DataFrame | Rollups) -> DataFrame:
     """Mean non-null sale total per month, half up to 6 places, as a double."""
-    out = _year_month(fact).groupBy("year", "month").agg(
-        mean_half_up("total_price", 6).alias("avg_order_value"))
+    out = Rollups.of(fact).month.select(
+        "year", "month",
+        ratio_half_up(F.col("rev"), F.col("n_priced"), 6).cast("double").alias("avg_order_value"))
     return conform(out, "time_avg_order_by_month")
 
 
 # --- store marts -----------------------------------------------------------------------
 
-def store_top5_revenue(fact: DataFrame, store: DataFrame) -> DataFrame:
-    per_store = fact.groupBy("store_id").agg(revenue().alias("total_revenue"))
+def store_top5_revenue(fact: DataFrame | Rollups, store: DataFrame) -> DataFrame:
+    per_store = Rollups.of(fact).store.select("store_id", F.col("rev").alias("total_revenue"))
     best = top_k(per_store, "total_revenue", 5, ["store_id"])
     out = attach(best, store, "store_id", ["name"]).withColumnRenamed("name", "store_name")
     return conform(out, "store_top5_revenue")
 
 
-def store_sales_by_city_country(fact: DataFrame, store: DataFrame, city: DataFrame,
+def store_sales_by_city_country(fact: DataFrame | Rollups, store: DataFrame, city: DataFrame,
                                 country: DataFrame) -> DataFrame:
-    per_store = fact.groupBy("store_id").agg(F.sum("total_price").alias("rev"))
+    per_store = Rollups.of(fact).store.select("store_id", "rev")
     places = _city_country(store, city, country)
     out = attach(per_store, places, "store_id", ["city_name", "country_name"]).groupBy(
         "city_name", "country_name").agg(revenue("rev").alias("total_revenue"))
     return conform(out, "store_sales_by_city_country")
 
 
-def store_avg_check(fact: DataFrame, store: DataFrame) -> DataFrame:
-    per_store = fact.groupBy("store_id").agg(
-        F.sum("total_price").alias("rev"), F.count(F.lit(1)).alias("n"))
-    per_store = per_store.withColumn("avg_check", ratio_half_up(F.col("rev"), F.col("n"), 2))
+def store_avg_check(fact: DataFrame | Rollups, store: DataFrame) -> DataFrame:
+    per_store = Rollups.of(fact).store.withColumn(
+        "avg_check", ratio_half_up(F.col("rev"), F.col("n"), 2))
     out = attach(per_store, store, "store_id", ["name"]).withColumnRenamed("name", "store_name")
     return conform(out, "store_avg_check")
 
 
 # --- supplier marts --------------------------------------------------------------------
 
-def supplier_top5_revenue(fact: DataFrame, supplier: DataFrame) -> DataFrame:
-    per_supplier = fact.groupBy("supplier_id").agg(revenue().alias("total_revenue"))
+def supplier_top5_revenue(fact: DataFrame | Rollups, supplier: DataFrame) -> DataFrame:
+    per_supplier = Rollups.of(fact).supplier.select("supplier_id",
+                                                    F.col("rev").alias("total_revenue"))
     best = top_k(per_supplier, "total_revenue", 5, ["supplier_id"])
     out = attach(best, supplier, "supplier_id", ["name"]).withColumnRenamed(
         "name", "supplier_name")
     return conform(out, "supplier_top5_revenue")
 
 
-def supplier_avg_product_price(fact: DataFrame, product: DataFrame) -> DataFrame:
+def supplier_avg_product_price(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Mean catalogue price over each supplier's sale rows (one value per row).
 
-    Rows are first counted per (supplier, product), so the product join sees
-    one row per pair; the weighted mean is then exact decimal arithmetic.
+    Rows are counted per (supplier, product) in the rollup, so the product
+    join sees one row per pair; the weighted mean is exact decimal arithmetic.
     """
-    pairs = fact.groupBy("supplier_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = Rollups.of(fact).supplier_product.select("supplier_id", "product_id", "n")
     priced = attach(pairs, product, "product_id", ["price"])
     weighted = priced.groupBy("supplier_id").agg(
         F.sum(F.col("price") * F.col("n")).alias("amount"),
@@ -201,9 +202,9 @@ def supplier_avg_product_price(fact: DataFrame, product: DataFrame) -> DataFrame
     return conform(out, "supplier_avg_product_price")
 
 
-def supplier_sales_by_country(fact: DataFrame, supplier: DataFrame, city: DataFrame,
+def supplier_sales_by_country(fact: DataFrame | Rollups, supplier: DataFrame, city: DataFrame,
                               country: DataFrame) -> DataFrame:
-    per_supplier = fact.groupBy("supplier_id").agg(F.sum("total_price").alias("rev"))
+    per_supplier = Rollups.of(fact).supplier.select("supplier_id", "rev")
     places = _city_country(supplier, city, country)
     out = attach(per_supplier, places, "supplier_id", ["country_name"]).groupBy(
         "country_name").agg(revenue("rev").alias("total_revenue"))
@@ -212,7 +213,7 @@ def supplier_sales_by_country(fact: DataFrame, supplier: DataFrame, city: DataFr
 
 # --- product quality marts -------------------------------------------------------------
 
-def quality_extreme_ratings(fact: DataFrame, product: DataFrame) -> DataFrame:
+def quality_extreme_ratings(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Sold products at the highest (``max_rating``) or lowest (``min_rating``) rating.
 
     The bounds are scalar subqueries over the sold products, evaluated once
@@ -227,9 +228,10 @@ def quality_extreme_ratings(fact: DataFrame, product: DataFrame) -> DataFrame:
     return conform(out, "quality_extreme_ratings")
 
 
-def quality_rating_sales_corr(fact: DataFrame, product: DataFrame) -> DataFrame:
+def quality_rating_sales_corr(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     """Pearson correlation of rating and units sold, one point per sold product."""
-    units = fact.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("units"))
+    units = Rollups.of(fact).product.select("product_id", F.col("qty").cast("double")
+                                            .alias("units"))
     points = attach(units, product, "product_id", ["rating"]).select(
         F.col("rating").cast("double").alias("rating"), "units")
     points = points.where(F.col("rating").isNotNull() & F.col("units").isNotNull())
@@ -237,7 +239,7 @@ def quality_rating_sales_corr(fact: DataFrame, product: DataFrame) -> DataFrame:
     return conform(out, "quality_rating_sales_corr")
 
 
-def quality_top_reviews(fact: DataFrame, product: DataFrame) -> DataFrame:
+def quality_top_reviews(fact: DataFrame | Rollups, product: DataFrame) -> DataFrame:
     sold = _sold_products(fact, product).withColumnRenamed("reviews", "reviews_count")
     out = top_k(sold, "reviews_count", 10, ["product_id"])
     return conform(out, "quality_top_reviews")
@@ -270,14 +272,22 @@ MART_INPUTS: dict[str, tuple] = {
 }
 
 
-def compute_mart(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Mart ``name`` from a dict of warehouse tables."""
+def compute_mart(name: str, tables: dict[str, DataFrame],
+                 rollups: Rollups | None = None) -> DataFrame:
+    """Mart ``name`` from a dict of warehouse tables.
+
+    ``rollups`` replaces the fact with precomputed per-grain aggregates.
+    """
     fn, inputs = MART_INPUTS[name]
-    return fn(*[tables[t] for t in inputs])
+    args = [tables[t] for t in inputs]
+    if rollups is not None:
+        args[0] = rollups
+    return fn(*args)
 
 
-def compute_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: compute_mart(name, tables) for name in schemas.MARTS}
+def compute_marts(tables: dict[str, DataFrame],
+                  rollups: Rollups | None = None) -> dict[str, DataFrame]:
+    return {name: compute_mart(name, tables, rollups) for name in schemas.MARTS}
 
 
 

@@ -27,13 +27,15 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflake import schemas
 from shopflake.operators.keys import materialise
 from shopflake.plans import audits, marts, warehouse
+from shopflake.plans.rollups import Rollups
 from shopflake.sources import csv_text, storage
 
 log = logging.getLogger(__name__)
@@ -53,11 +55,41 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to a new folder, optionally sorted by ``sort_by``."""
+# Snowflake tables in dependency levels: a table only reads tables of earlier levels.
+SNOWFLAKE_LEVELS = [
+    ["dim_country", "dim_pet_type", "dim_category"],
+    ["dim_city", "dim_customer", "dim_seller", "dim_product"],
+    ["dim_supplier", "dim_store"],
+    ["sales_fact"],
+]
+PARALLEL_WRITES = 8
+
+
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
+    """Write ``df`` as Parquet to a new folder, optionally sorted; returns its row count.
+
+    The count is observed while writing (the observation is the last step
+    before the sink, so a sort's sampling pass is not counted), so no second
+    job reads the table back.
+    """
     if sort_by:
         df = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
-    df.write.mode("errorifexists").parquet(path)
+    observed = Observation()
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(observed.get["rows"])
+
+
+def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from a few threads; Spark schedules their tasks together.
+
+    Results are returned by name; the first failure is raised after all
+    started jobs have ended.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # --- runs -------------------------------------------------------------------------------
@@ -94,8 +126,7 @@ class Run:
     def write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> dict:
         """Write ``table`` into a fresh attempt folder and mark it finished."""
         path = f"{self.folder}/{table}/attempt-{uuid.uuid4().hex[:8]}"
-        write_table(df, path, sort_by)
-        rows = self.spark.read.parquet(path).count()
+        rows = write_table(df, path, sort_by)
         marker = {"table": table, "path": path, "rows": rows}
         storage.create_text(self.spark, f"{self.folder}/_progress/{table}", json.dumps(marker))
         log.info("%s: %d rows written to %s", table, rows, path)
@@ -198,16 +229,27 @@ def normalize(raw: DataFrame, run: Run,
     ``[(table, rows)]`` in write order. Publishing is left to the caller.
     """
     steps = _snowflake_steps(raw, run)
-    counts = []
-    for table in schemas.SNOWFLAKE_ORDER:
-        marker = run.finished(table)
-        if marker is None:
+    markers: dict[str, dict] = {}
+
+    def build(table: str) -> Callable[[], dict]:
+        def task() -> dict:
             marker = run.write(table, steps[table]())
             if on_table_written:
                 on_table_written(table)
-        counts.append((table, int(marker["rows"])))
+            return marker
+        return task
+
+    for level in SNOWFLAKE_LEVELS:
+        todo = {}
+        for table in level:
+            marker = run.finished(table)
+            if marker is None:
+                todo[table] = build(table)
+            else:
+                markers[table] = marker
+        markers.update(in_parallel(todo))
     check_snowflake({t: run.read(t) for t in schemas.SNOWFLAKE_ORDER})
-    return counts
+    return [(t, int(markers[t]["rows"])) for t in schemas.SNOWFLAKE_ORDER]
 
 
 def normalize_to_snowflake(spark: SparkSession, raw_path: str, root: str,
@@ -231,17 +273,29 @@ def normalize_to_snowflake(spark: SparkSession, raw_path: str, root: str,
 
 def publish_marts(tables: dict[str, DataFrame], run: Run,
                   preview_rows: int = 5) -> list[tuple[str, int]]:
-    """Compute, conform, sort and write the eighteen ``report_`` marts into ``run``."""
-    counts = []
-    for name, (_, key, _, _) in schemas.MARTS.items():
-        table = f"report_{name}"
-        marker = run.finished(table) or run.write(table, marts.compute_mart(name, tables),
-                                                  sort_by=key)
-        counts.append((table, int(marker["rows"])))
-        preview = run.read(table).take(preview_rows)
-        log.info("%s: %d rows; first rows: %s", table, marker["rows"],
-                 [tuple(r) for r in preview])
-    return counts
+    """Compute, conform, sort and write the eighteen ``report_`` marts into ``run``.
+
+    The fact is read once: all per-grain aggregates the marts need come from
+    one grouping-sets pass, written to the run as ``fact_rollups``. The marts
+    are then independent, so their jobs are submitted together.
+    """
+    if run.finished("fact_rollups") is None:
+        run.write("fact_rollups", Rollups.shared(tables["sales_fact"]).shared_table)
+    rollups = Rollups(tables["sales_fact"], run.read("fact_rollups"))
+    def publish(name: str, key: list[str]) -> Callable[[], dict]:
+        def task() -> dict:
+            table = f"report_{name}"
+            marker = run.finished(table) or run.write(
+                table, marts.compute_mart(name, tables, rollups), sort_by=key)
+            preview = run.read(table).take(preview_rows)
+            log.info("%s: %d rows; first rows: %s", table, marker["rows"],
+                     [tuple(r) for r in preview])
+            return marker
+        return task
+
+    markers = in_parallel({name: publish(name, key)
+                           for name, (_, key, _, _) in schemas.MARTS.items()})
+    return [(f"report_{name}", int(markers[name]["rows"])) for name in schemas.MARTS]
 
 
 def publish_report_marts(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_resume_after_stop_equals_a_clean_run(spark, folder, scratch_dir):
     resumed = _counts(pipeline.normalize_to_snowflake(spark, raw_path, root,
                                                       on_table_written=written.append))
     assert resumed == clean
-    assert written == ["dim_category", "dim_product", "sales_fact"]
+    # tables finished before the stop are reused; only the rest is written again
+    assert "sales_fact" in written and set(written) <= {"dim_supplier", "sales_fact"}
     run = pipeline.current_run(spark, root)
     fact = run.read("sales_fact")
     # every referenced store and supplier exists in the finishing run
