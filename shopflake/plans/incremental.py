@@ -31,6 +31,7 @@ from shopflake.operators.keys import number_rows
 from shopflake.operators.lookups import resolve
 from shopflake.operators.survivor import keep_best
 from shopflake.plans import warehouse
+from shopflake.plans.parallel import in_parallel
 
 CUSTOMER_ATTRS = ["customer_first_name", "customer_last_name", "customer_age", "customer_email",
                   "customer_postal_code", "customer_pet_name", "customer_pet_breed",
@@ -127,26 +128,39 @@ def empty_state(spark: SparkSession) -> MemberState:
 
 
 def merge(state: MemberState, batch: DataFrame) -> MemberState:
-    """Upsert the members named by ``batch`` and append its fact rows."""
-    countries = _new_values(
-        state["countries"],
-        batch.select(F.explode(F.array(*[F.col(c) for c in warehouse.COUNTRY_COLUMNS]))
-                     .alias("country_name")).where(F.col("country_name").isNotNull()),
-        ["country_name"], "country_id")
-    pet_types = _new_values(
-        state["pet_types"], batch.select(F.col("customer_pet_type").alias("pet_type_name"))
-        .where(F.col("pet_type_name").isNotNull()), ["pet_type_name"], "pet_type_id")
-    categories = _new_values(
-        state["categories"], batch.select("product_category", "pet_category").dropna(how="all"),
-        ["product_category", "pet_category"], "category_id")
+    """Upsert the members named by ``batch`` and append its fact rows.
+
+    The members that get new ids are independent of each other, so their
+    numbering jobs are submitted together; the fact rows follow, since they
+    need the store and supplier ids.
+    """
     city_pairs = batch.select(F.explode(F.array(
         F.struct(F.col("store_city").alias("city_name"), F.col("store_country").alias("country_name")),
         F.struct(F.col("supplier_city").alias("city_name"),
                  F.col("supplier_country").alias("country_name")))).alias("p")).select(
         "p.city_name", "p.country_name").where(F.col("city_name").isNotNull())
-    cities = _new_values(state["cities"], city_pairs, ["city_name", "country_name"], "city_id")
-    stores = _sites(state["stores"], batch, "store", STORE_RAW, "store_id")
-    suppliers = _sites(state["suppliers"], batch, "supplier", SUPPLIER_RAW, "supplier_id")
+    numbered = in_parallel({
+        "countries": lambda: _new_values(
+            state["countries"],
+            batch.select(F.explode(F.array(*[F.col(c) for c in warehouse.COUNTRY_COLUMNS]))
+                         .alias("country_name")).where(F.col("country_name").isNotNull()),
+            ["country_name"], "country_id"),
+        "pet_types": lambda: _new_values(
+            state["pet_types"], batch.select(F.col("customer_pet_type").alias("pet_type_name"))
+            .where(F.col("pet_type_name").isNotNull()), ["pet_type_name"], "pet_type_id"),
+        "categories": lambda: _new_values(
+            state["categories"],
+            batch.select("product_category", "pet_category").dropna(how="all"),
+            ["product_category", "pet_category"], "category_id"),
+        "cities": lambda: _new_values(state["cities"], city_pairs, ["city_name", "country_name"],
+                                      "city_id"),
+        "stores": lambda: _sites(state["stores"], batch, "store", STORE_RAW, "store_id"),
+        "suppliers": lambda: _sites(state["suppliers"], batch, "supplier", SUPPLIER_RAW,
+                                    "supplier_id"),
+    })
+    countries, pet_types, categories, cities, stores, suppliers = (
+        numbered[k] for k in ("countries", "pet_types", "categories", "cities", "stores",
+                              "suppliers"))
     new_fact = warehouse.build_sales_fact(
         batch, stores.select(*SITE_KEYS, "store_id"), suppliers.select(*SITE_KEYS, "supplier_id"),
         raw_is_scan=False)
@@ -172,8 +186,11 @@ def write_state(state: MemberState, folder: str) -> tuple[MemberState, str]:
     Returns the state read from storage and the version folder.
     """
     version = f"{folder.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
-    for name in STATE_TABLES:
-        state[name].write.mode("errorifexists").parquet(f"{version}/{name}")
+
+    def write(name: str):
+        return lambda: state[name].write.mode("errorifexists").parquet(f"{version}/{name}")
+
+    in_parallel({name: write(name) for name in STATE_TABLES})
     return read_state(state["fact"].sparkSession, version), version
 
 

@@ -22,6 +22,7 @@ from shopflake.functions.money import ratio_half_up, revenue
 from shopflake.functions.stats import safe_corr
 from shopflake.operators.lookups import attach
 from shopflake.operators.topk import top_k
+from shopflake.operators.keys import materialise
 from shopflake.plans.rollups import Rollups
 
 
@@ -295,11 +296,14 @@ def inspection_previews(tables: dict[str, DataFrame]) -> DataFrame:
     """Every mart sorted by its inspection order and cut to its preview length.
 
     One row per shown mart row: ``mart``, ``position`` (1-based) and ``row``,
-    the row as JSON, so marts of different shapes share one result.
+    the row as JSON, so marts of different shapes share one result. The fact
+    is aggregated once for all marts (one grouping-sets pass, checkpointed).
     """
+    shared = materialise(Rollups.shared(tables["sales_fact"]).shared_table)
+    rollups = Rollups(tables["sales_fact"], shared)
     frames = []
     for name, (_, key, order, limit) in schemas.MARTS.items():
-        df = compute_mart(name, tables)
+        df = compute_mart(name, tables, rollups)
         sort = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
                 for c, asc in order] + [F.col(c).asc_nulls_last() for c in key or df.columns]
         shown = df.orderBy(*sort)

@@ -27,7 +27,6 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from pyspark.sql import functions as F
 from shopflake import schemas
 from shopflake.operators.keys import materialise
 from shopflake.plans import audits, marts, warehouse
+from shopflake.plans.parallel import in_parallel
 from shopflake.plans.rollups import Rollups
 from shopflake.sources import csv_text, storage
 
@@ -62,7 +62,6 @@ SNOWFLAKE_LEVELS = [
     ["dim_supplier", "dim_store"],
     ["sales_fact"],
 ]
-PARALLEL_WRITES = 8
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
@@ -79,19 +78,6 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> i
     return int(observed.get["rows"])
 
 
-def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent Spark jobs from a few threads; Spark schedules their tasks together.
-
-    Results are returned by name; the first failure is raised after all
-    started jobs have ended.
-    """
-    if len(tasks) <= 1:
-        return {name: task() for name, task in tasks.items()}
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 # --- runs -------------------------------------------------------------------------------
 
 class Run:
