@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflake.operators.keys import materialise
+
 _SALT = "__salt"
 SALT_BUCKETS = 256
 
@@ -64,3 +66,20 @@ def attach(df: DataFrame, dim: DataFrame, key: str, take: Sequence[str],
     dim_key = dim_key or key
     right = dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(t) for t in take])
     return df.join(right, df[key] == right["__dim_key"], "left").drop("__dim_key")
+
+
+def attach_to_few(few: DataFrame, dim: DataFrame, key: str, take: Sequence[str],
+                  bound: int) -> DataFrame:
+    """:func:`attach` for a result of at most ``bound`` rows (a top-k cut).
+
+    ``few`` is checkpointed first (at most ``bound`` rows, so the aggregation
+    behind it runs once), then the dimension is reduced to the matching ids
+    by a semi-join that broadcasts only those ids. A dimension that grows
+    with the data is thus never shuffled or broadcast whole for a handful of
+    rows, and the fact is not scanned twice.
+    """
+    few = materialise(few)
+    ids = F.broadcast(few.select(F.col(key).alias("__few_key")).where(
+        F.col("__few_key").isNotNull()).limit(bound))
+    reduced = dim.join(ids, dim[key] == ids["__few_key"], "left_semi")
+    return attach(few, reduced, key, take)
