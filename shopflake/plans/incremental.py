@@ -13,17 +13,19 @@ lines gives the same survivor as normalising all lines at once. Hence:
 * new members get ids above the previous maximum, and new fact rows get sale
   ids above the previous maximum, so existing fact rows are unchanged.
 
-All steps are joins and aggregations over the state and the batch; the state
-is written as a new version folder after every merge (see
-:func:`write_state`), which also cuts the lineage.
+All steps are joins and aggregations over the state and the batch. After
+every merge the member tables are written as a new version folder (see
+:func:`write_state`), which also cuts the lineage; the fact is append-only,
+so a merge writes only the batch's new fact rows.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflake import schemas
@@ -32,6 +34,7 @@ from shopflake.operators.lookups import resolve
 from shopflake.operators.survivor import keep_best
 from shopflake.plans import warehouse
 from shopflake.plans.parallel import in_parallel
+from shopflake.sources import storage
 
 CUSTOMER_ATTRS = ["customer_first_name", "customer_last_name", "customer_age", "customer_email",
                   "customer_postal_code", "customer_pet_name", "customer_pet_breed",
@@ -45,17 +48,34 @@ PRODUCT_ATTRS = ["product_name", "product_category", "pet_category", "product_pr
 SITE_KEYS = ["key_name", "key_city", "key_country"]
 
 STATE_TABLES = ["countries", "pet_types", "categories", "cities", "customers", "sellers",
-                "products", "stores", "suppliers", "fact"]
+                "products", "stores", "suppliers"]
+FACT_SCHEMA = schemas.struct(schemas.SNOWFLAKE["sales_fact"])
 
 
 @dataclass
 class MemberState:
-    """Member tables of one snowflake version, keyed by natural key."""
+    """Member tables of one snowflake version, plus its append-only fact.
 
+    The fact is never rewritten: a version lists the fact parts written by
+    earlier merges, and a merge adds one part with its new rows
+    (``new_fact`` until it is written). ``max_sale_id`` is kept as metadata,
+    so numbering new rows needs no scan of the fact.
+    """
+
+    spark: SparkSession
     tables: dict[str, DataFrame]
+    fact_parts: list[str]
+    max_sale_id: int
+    new_fact: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
+        return self.fact if name == "fact" else self.tables[name]
+
+    @property
+    def fact(self) -> DataFrame:
+        old = (self.spark.read.schema(FACT_SCHEMA).parquet(*self.fact_parts) if self.fact_parts
+               else self.spark.createDataFrame([], FACT_SCHEMA))
+        return old if self.new_fact is None else old.unionByName(self.new_fact)
 
 
 def _max_id(df: DataFrame, col: str) -> Column:
@@ -103,7 +123,6 @@ SUPPLIER_RAW = ["supplier_contact", "supplier_email", "supplier_phone", "supplie
 
 def empty_state(spark: SparkSession) -> MemberState:
     raw = spark.createDataFrame([], schemas.RAW_SCHEMA)
-    fact = spark.createDataFrame([], schemas.struct(schemas.SNOWFLAKE["sales_fact"]))
     id_of = {"customers": "sale_customer_id", "sellers": "sale_seller_id",
              "products": "sale_product_id"}
     t = {
@@ -122,9 +141,8 @@ def empty_state(spark: SparkSession) -> MemberState:
         "suppliers": raw.select(F.lit(None).cast("bigint").alias("supplier_id"),
                                 *[F.lit(None).cast("string").alias(k) for k in SITE_KEYS],
                                 *SUPPLIER_RAW),
-        "fact": fact,
     }
-    return MemberState(t)
+    return MemberState(spark, t, [], 0)
 
 
 def merge(state: MemberState, batch: DataFrame) -> MemberState:
@@ -164,9 +182,8 @@ def merge(state: MemberState, batch: DataFrame) -> MemberState:
     new_fact = warehouse.build_sales_fact(
         batch, stores.select(*SITE_KEYS, "store_id"), suppliers.select(*SITE_KEYS, "supplier_id"),
         raw_is_scan=False)
-    start = _max_id(state["fact"], "sale_id")
-    new_fact = new_fact.withColumn("sale_id", F.col("sale_id") + start)
-    return MemberState({
+    new_fact = new_fact.withColumn("sale_id", F.col("sale_id") + F.lit(state.max_sale_id))
+    return MemberState(state.spark, {
         "countries": countries, "pet_types": pet_types, "categories": categories,
         "cities": cities,
         "customers": _survivors(state["customers"], batch, "sale_customer_id", "customer_email",
@@ -176,26 +193,44 @@ def merge(state: MemberState, batch: DataFrame) -> MemberState:
         "products": _survivors(state["products"], batch, "sale_product_id", "product_name",
                                PRODUCT_ATTRS),
         "stores": stores, "suppliers": suppliers,
-        "fact": state["fact"].unionByName(new_fact),
-    })
+    }, state.fact_parts, state.max_sale_id, new_fact)
 
 
 def write_state(state: MemberState, folder: str) -> tuple[MemberState, str]:
-    """Write every member table into a new version folder and read it back.
+    """Write a new version folder: member tables, the new fact part, a manifest.
 
-    Returns the state read from storage and the version folder.
+    Returns the state read back from storage and the version folder. The
+    manifest is written last, so a version without one is incomplete and
+    never read.
     """
     version = f"{folder.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    parts, max_id = list(state.fact_parts), state.max_sale_id
 
     def write(name: str):
         return lambda: state[name].write.mode("errorifexists").parquet(f"{version}/{name}")
 
-    in_parallel({name: write(name) for name in STATE_TABLES})
-    return read_state(state["fact"].sparkSession, version), version
+    def write_fact():
+        observed = Observation()
+        state.new_fact.observe(observed, F.max("sale_id").alias("max_id")).write.mode(
+            "errorifexists").parquet(f"{version}/fact_part")
+        return observed.get["max_id"]
+
+    tasks = {name: write(name) for name in STATE_TABLES}
+    if state.new_fact is not None:
+        tasks["fact"] = write_fact
+    done = in_parallel(tasks)
+    if state.new_fact is not None:
+        parts.append(f"{version}/fact_part")
+        max_id = max(max_id, int(done["fact"] or 0))
+    storage.create_text(state.spark, f"{version}/_manifest.json",
+                        json.dumps({"fact_parts": parts, "max_sale_id": max_id}))
+    return read_state(state.spark, version), version
 
 
 def read_state(spark: SparkSession, version: str) -> MemberState:
-    return MemberState({n: spark.read.parquet(f"{version}/{n}") for n in STATE_TABLES})
+    manifest = json.loads(storage.read_text(spark, f"{version}/_manifest.json"))
+    tables = {n: spark.read.parquet(f"{version}/{n}") for n in STATE_TABLES}
+    return MemberState(spark, tables, manifest["fact_parts"], int(manifest["max_sale_id"]))
 
 
 def snowflake_of(state: MemberState) -> dict[str, DataFrame]:
