@@ -76,3 +76,30 @@ def test_csv_stream_loads_each_accepted_record_once(spark, scratch_dir):
     assert _rows(got) == _rows(want) == _rows(again)
     rejected = spark.read.parquet(os.path.join(folder, "rejected"))
     assert rejected.select("file_name").distinct().count() == 3
+
+
+def test_raw_lines_stream_turns_each_line_into_one_fact_row_across_restarts(spark, scratch_dir):
+    from shopflake.plans import pipeline, warehouse
+    from shopflake.streaming import fact as fact_stream
+    raw = read_table(spark, data_dir("odd"), "mock_data")
+    source = os.path.join(scratch_dir, "lines")
+    parts = 3
+    pieces = [raw.where(F.abs(F.xxhash64(*raw.columns)) % parts == i) for i in range(parts)]
+    folder = os.path.join(scratch_dir, "fact")
+
+    def stream():
+        return (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1)
+                .parquet(os.path.join(source, "*")))
+
+    for i in (0, 1):
+        pieces[i].coalesce(1).write.parquet(os.path.join(source, f"part-{i}"))
+    fact_stream.run_lines_to_fact(spark, stream(), folder)
+    pieces[2].coalesce(1).write.parquet(os.path.join(source, "part-2"))
+    fact = fact_stream.run_lines_to_fact(spark, stream(), folder)
+
+    cols = ["sale_date", "customer_id", "seller_id", "product_id", "quantity", "total_price"]
+    full = warehouse.build_snowflake(raw).tables["sales_fact"]
+    assert _rows(fact.select(cols)) == _rows(full.select(cols))
+    assert fact.select("sale_id").distinct().count() == fact.count()
+    tables = fact_stream.incremental.snowflake_of(fact_stream.latest_state(spark, folder))
+    pipeline.check_snowflake(tables)
