@@ -92,8 +92,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns ``file_name, line_no`` (first physical line of the record) and
-    ``record`` (its lines joined by ``\\n``), header lines included.
+    ``record`` (its lines joined by ``\\n``), header lines included. Rows
+    repeating a (file, line number) are copies of one physical line and
+    count once.
     """
+    lines = lines.dropDuplicates(["file_name", "line_no"])
     text = F.regexp_replace("line", "\r$", "")
     quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
     tagged = lines.select(

@@ -125,3 +125,10 @@ def test_reading_files_gives_the_same_lines(spark, lines, scratch_dir):
     want = lines.select("file_name", "line_no", strip.alias("line"))
     got = read.select("file_name", "line_no", strip.alias("line"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_copies_of_a_physical_line_count_once(spark, lines):
+    copied = lines.unionByName(lines.where(F.col("line_no").isin(1, 8, 9, 10)))
+    once = sorted(str(tuple(r)) for r in csv_text.load_raw_lines(lines).collect())
+    twice = sorted(str(tuple(r)) for r in csv_text.load_raw_lines(copied).collect())
+    assert once == twice
