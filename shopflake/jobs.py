@@ -326,3 +326,13 @@ def stream_raw_lines_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows built by a stream of raw lines that upserts members as it goes."""
     lines = stream_table(spark, folder, "mock_data")
     return fact_stream.run_lines_to_fact(spark, lines, new_run_dir(spark, "fact_stream"))
+
+
+# --- added reports --------------------------------------------------------------------------
+
+def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_monthly_revenue(*_wh(spark, folder, "sales_fact", "dim_seller"))
+
+
+def store_weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_weekday_revenue(*_wh(spark, folder, "sales_fact", "dim_store"))

@@ -312,3 +312,31 @@ def sales_enriched_wide(fact: DataFrame, product: DataFrame, category: DataFrame
         "product_price", "product_rating", "product_category", "pet_category", "customer_id",
         "first_name", "last_name", "customer_country", "store_id", "store_name", "store_city",
         "store_country", "supplier_id", "supplier_name", "supplier_city", "supplier_country")
+
+
+# --- added reports ------------------------------------------------------------------------
+
+def seller_monthly_revenue(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    """Revenue and sale rows per seller and calendar month, for commission reports.
+
+    Rows with a NULL date are left out; a NULL seller id is its own group.
+    The fact is aggregated per (seller, month) before the seller names join.
+    """
+    per = _month_key(fact.where(F.col("sale_date").isNotNull())).groupBy(
+        "seller_id", "year", "month").agg(
+        revenue().alias("total_revenue"), F.count(F.lit(1)).cast("bigint").alias("orders_cnt"))
+    named = attach(per, seller, "seller_id", ["first_name", "last_name"])
+    return named.select("seller_id", "first_name", "last_name", F.col("year").cast("int"),
+                        F.col("month").cast("int"), "total_revenue", "orders_cnt")
+
+
+def store_weekday_revenue(fact: DataFrame, store: DataFrame) -> DataFrame:
+    """Revenue and sale rows per store and day of week (1 = Sunday .. 7 = Saturday).
+
+    Rows with a NULL date are left out; a NULL store id is its own group.
+    """
+    per = fact.where(F.col("sale_date").isNotNull()).groupBy(
+        "store_id", F.dayofweek("sale_date").cast("int").alias("weekday")).agg(
+        revenue().alias("total_revenue"), F.count(F.lit(1)).cast("bigint").alias("orders_cnt"))
+    named = attach(per, store, "store_id", ["name"]).withColumnRenamed("name", "store_name")
+    return named.select("store_id", "store_name", "weekday", "total_revenue", "orders_cnt")

@@ -132,3 +132,18 @@ def test_copies_of_a_physical_line_count_once(spark, lines):
     once = sorted(str(tuple(r)) for r in csv_text.load_raw_lines(lines).collect())
     twice = sorted(str(tuple(r)) for r in csv_text.load_raw_lines(copied).collect())
     assert once == twice
+
+
+def test_records_spanning_blocks_match_the_brute_force_parse(spark, lines, monkeypatch):
+    # three-line blocks force record starts and quote parity to carry across blocks
+    monkeypatch.setattr(csv_text, "BLOCK_LINES", 3)
+    by_file: dict[str, list] = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    expected = {(f, start): fields for f, ls in by_file.items()
+                for start, fields in brute_force_records(ls)}
+    tokens = csv_text.split_fields(csv_text.assemble_records(lines)).select(
+        "file_name", "line_no",
+        F.expr(f"transform(tokens, t -> {csv_text._unquote_sql('t')})").alias("vals"))
+    got = {(r.file_name, r.line_no): list(r.vals) for r in tokens.collect()}
+    assert got == expected
