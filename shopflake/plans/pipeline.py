@@ -153,7 +153,12 @@ def load_csv_text(lines: DataFrame, run: Run) -> tuple[dict, DataFrame]:
     for r in rejected.collect():
         log.warning("rejected file %s: %d faulty records, first at line %s (%s: %s)",
                     r.file_name, r.faulty_records, r.first_line, r.first_column, r.first_reason)
-    marker = run.write("mock_data", csv_text.accepted_rows(checked, rejected))
+    # rows leave the parse in shuffle order; sorting each partition by file and
+    # line makes the written table, and so the sale ids, the same on every run
+    accepted = csv_text.accepted_rows(checked, rejected, keep=("file_name", "line_no"))
+    ordered = accepted.sortWithinPartitions("file_name", "line_no").select(
+        *schemas.RAW_COLUMN_NAMES)
+    marker = run.write("mock_data", ordered)
     return marker, rejected
 
 

@@ -88,3 +88,15 @@ def test_integrity_failure_blocks_publishing(spark, folder):
     broken["dim_country"] = tables["dim_country"].unionByName(tables["dim_country"].limit(1))
     with pytest.raises(pipeline.IntegrityError):
         pipeline.check_snowflake(broken)
+
+
+def test_second_end_to_end_run_yields_the_same_tables(spark, folder, scratch_dir):
+    lines = read_table(spark, folder, "raw_csv_lines")
+    pipeline.warehouse_end_to_end(spark, lines, scratch_dir + "/first").collect()
+    pipeline.warehouse_end_to_end(spark, lines, scratch_dir + "/second").collect()
+    first = pipeline.current_run(spark, scratch_dir + "/first")
+    second = pipeline.current_run(spark, scratch_dir + "/second")
+    for table in ["mock_data", *schemas.SNOWFLAKE_ORDER, "report_store_top5_revenue"]:
+        a = sorted(str(tuple(r)) for r in first.read(table).collect())
+        b = sorted(str(tuple(r)) for r in second.read(table).collect())
+        assert a == b, table
