@@ -41,7 +41,8 @@ def resolve(
     complete = F.lit(True)
     for a in left_cols:
         complete = complete & F.col(a).isNotNull()
-    spread = (F.abs(F.xxhash64(salt_from)) % SALT_BUCKETS + 1) if salt_from is not None else F.lit(1)
+    spread = (F.pmod(F.xxhash64(salt_from), F.lit(SALT_BUCKETS)) + 1
+              if salt_from is not None else F.lit(1))
     left = df.withColumn(_SALT, F.when(complete, F.lit(0)).otherwise(spread).cast("int"))
     right_names = {b: f"__lk_{i}" for i, (_, b) in enumerate(on)}
     # Not a literal, so the optimiser keeps the salt as a join key; the key

@@ -19,7 +19,7 @@ def _rows(df):
 def _split_into_files(df, folder, name, parts):
     """Write ``df`` as ``parts`` Parquet folders under ``folder/name``."""
     for i in range(parts):
-        df.where(F.abs(F.xxhash64(*df.columns)) % parts == i).coalesce(1).write.parquet(
+        df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == i).coalesce(1).write.parquet(
             os.path.join(folder, name, f"part-{i}"))
 
 
@@ -27,7 +27,7 @@ def test_monthly_revenue_stream_survives_restart(spark, scratch_dir):
     fact = read_table(spark, data_dir("odd"), "sales_fact")
     source = os.path.join(scratch_dir, "source")
     parts = 4
-    pieces = [fact.where(F.abs(F.xxhash64(*fact.columns)) % parts == i) for i in range(parts)]
+    pieces = [fact.where(F.pmod(F.xxhash64(*fact.columns), F.lit(parts)) == i) for i in range(parts)]
     out = os.path.join(scratch_dir, "monthly")
 
     def stream():
@@ -84,7 +84,7 @@ def test_raw_lines_stream_turns_each_line_into_one_fact_row_across_restarts(spar
     raw = read_table(spark, data_dir("odd"), "mock_data")
     source = os.path.join(scratch_dir, "lines")
     parts = 3
-    pieces = [raw.where(F.abs(F.xxhash64(*raw.columns)) % parts == i) for i in range(parts)]
+    pieces = [raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(parts)) == i) for i in range(parts)]
     folder = os.path.join(scratch_dir, "fact")
 
     def stream():
