@@ -1,7 +1,7 @@
 """Load CSV export files as they arrive, surviving restarts.
 
 Each micro-batch holds whole files (one file never spans batches). Every
-file in the batch is judged on its own exactly as the batch loader does:
+file in the batch is checked on its own exactly as the batch loader does:
 header skipped, rejected whole if any record breaks the staging schema.
 Accepted records are appended to the raw table with their file, first line
 and batch id; rejected files go to a quarantine table with their first
@@ -26,7 +26,7 @@ BATCH = "_batch_id"
 
 
 def csv_batch_loader(raw_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: parse, judge per file, append accepted and rejected."""
+    """``foreachBatch`` function: parse, check each file, append accepted and rejected."""
     def load(lines: DataFrame, batch_id: int) -> None:
         checked = materialise(csv_text.typed_records(lines))
         rejected = csv_text.rejected_files(checked)

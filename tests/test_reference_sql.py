@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
-from oracle import SQL_DIR, assert_matches_sql, reference_sql
+from sql_check import SQL_DIR, assert_matches_sql, reference_sql
 from shopflake import jobs, schemas
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from oracle import duckdb_rows
+from sql_check import duckdb_rows
 from shopflake import schemas
 from shopflake.plans import marts, warehouse
 from shopflake.sources.tables import read_table
