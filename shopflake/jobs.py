@@ -336,3 +336,12 @@ def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.store_weekday_revenue(*_wh(spark, folder, "sales_fact", "dim_store"))
+
+
+def customer_repeat_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_repeat_rate_by_month(*_wh(spark, folder, "sales_fact"))
+
+
+def supplier_product_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_product_mix(
+        *_wh(spark, folder, "sales_fact", "dim_product", "dim_category"))

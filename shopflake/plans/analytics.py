@@ -340,3 +340,38 @@ def store_weekday_revenue(fact: DataFrame, store: DataFrame) -> DataFrame:
         revenue().alias("total_revenue"), F.count(F.lit(1)).cast("bigint").alias("orders_cnt"))
     named = attach(per, store, "store_id", ["name"]).withColumnRenamed("name", "store_name")
     return named.select("store_id", "store_name", "weekday", "total_revenue", "orders_cnt")
+
+
+def customer_repeat_rate_by_month(fact: DataFrame) -> DataFrame:
+    """Per calendar month: buying customers and how many had bought in an earlier month.
+
+    Sales are reduced to distinct (customer, month) pairs; each customer's
+    first month is their minimum month, joined back on the customer id.
+    Rows with a NULL date or customer are left out.
+    """
+    pairs = fact.where(F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "customer_id", (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("idx")
+    ).distinct()
+    first = pairs.groupBy("customer_id").agg(F.min("idx").alias("first_idx"))
+    per = pairs.join(first, "customer_id").groupBy("idx").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count(F.when(F.col("first_idx") < F.col("idx"), F.lit(1))).cast("bigint")
+        .alias("returning"))
+    rate = F.col("returning").cast("double") / F.col("customers").cast("double")
+    return per.select((F.floor(F.col("idx") / 12)).cast("int").alias("year"),
+                      (F.col("idx") % 12 + 1).cast("int").alias("month"),
+                      "customers", "returning", rate.alias("repeat_rate"))
+
+
+def supplier_product_mix(fact: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
+    """Distinct products sold and revenue per supplier and product category pair.
+
+    Built from (supplier, product) aggregates, so the product join sees one
+    row per pair. NULL supplier ids and unresolved categories are groups.
+    """
+    pairs = fact.groupBy("supplier_id", "product_id").agg(F.sum("total_price").alias("rev"))
+    labelled = attach(pairs, _category_of_products(product, category), "product_id",
+                      ["product_category", "pet_category"])
+    return labelled.groupBy("supplier_id", "product_category", "pet_category").agg(
+        F.count("product_id").cast("bigint").alias("products"),
+        revenue("rev").alias("total_revenue"))
