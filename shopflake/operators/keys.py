@@ -74,11 +74,11 @@ def sorted_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition rows unique on ``keys`` and sort each partition by them.
 
     Gives the same layout for the same rows on every run, so ids assigned
-    after it are repeatable.
+    after it are repeatable. The partition count is left to adaptive
+    execution, which merges the small partitions of a small table.
     """
     cols = [F.col(k) for k in keys]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols).sortWithinPartitions(*[c.asc_nulls_last() for c in cols])
+    return df.repartition(*cols).sortWithinPartitions(*[c.asc_nulls_last() for c in cols])
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
