@@ -18,6 +18,8 @@ READ_ONLY = [
     "unresolved_store_supplier_lines", "category_pairs_never_matched", "raw_price_total_mismatch",
     "snowflake_key_violations", "snowflake_null_violations", "snowflake_orphan_references",
     "row_count_audit", "raw_csv_schema_violations", "build_dim_country", "build_dim_customer",
+    "seller_monthly_revenue", "store_weekday_revenue", "customer_repeat_rate_by_month",
+    "supplier_product_mix",
 ]
 
 
