@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflake import schemas
 from shopflake.operators.keys import materialise
@@ -49,11 +50,22 @@ def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return kept.dropDuplicates(["file_name", "line_no"]).select(*schemas.RAW_COLUMN_NAMES)
 
 
+def start_csv_stream(lines: DataFrame, folder: str,
+                     every: str | None = None) -> StreamingQuery:
+    """Start loading the ``lines`` stream into ``folder``.
+
+    With ``every`` (for example ``"1 minute"``) the query keeps running and
+    picks up new files at that interval; without it, it processes the files
+    available now and stops.
+    """
+    writer = (lines.writeStream.foreachBatch(
+        csv_batch_loader(f"{folder}/raw", f"{folder}/rejected"))
+        .option("checkpointLocation", f"{folder}/checkpoint"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_csv_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Load all available files of the ``lines`` stream, then return the raw table."""
-    query = (lines.writeStream.foreachBatch(
-        csv_batch_loader(f"{folder}/raw", f"{folder}/rejected"))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_csv_stream(lines, folder).awaitTermination()
     return raw_table(spark, f"{folder}/raw")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflake.plans import incremental
 from shopflake.sources import storage
@@ -46,10 +47,21 @@ def merge_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int]
     return apply
 
 
+def start_lines_to_fact(spark: SparkSession, lines: DataFrame, folder: str,
+                        every: str | None = None) -> StreamingQuery:
+    """Start merging the ``lines`` stream into the member state under ``folder``.
+
+    With ``every`` (for example ``"5 minutes"``) the query keeps running;
+    without it, it processes the lines available now and stops. The current
+    snowflake is ``incremental.snowflake_of(latest_state(spark, folder))``.
+    """
+    writer = (lines.writeStream.foreachBatch(merge_batches(spark, folder))
+              .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_lines_to_fact(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Process all available raw lines, then return the current fact table."""
-    query = (lines.writeStream.foreachBatch(merge_batches(spark, folder))
-             .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_lines_to_fact(spark, lines, folder).awaitTermination()
     return incremental.snowflake_of(latest_state(spark, folder))["sales_fact"]

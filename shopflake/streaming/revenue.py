@@ -41,14 +41,18 @@ def daily_store_revenue_updates(sales: DataFrame) -> DataFrame:
 
 
 def start_upserts(updates: DataFrame, output: str, checkpoint: str,
-                  available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run ``updates`` in update mode into the upsert log at ``output``."""
+                  every: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Run ``updates`` in update mode into the upsert log at ``output``.
+
+    With ``every`` (for example ``"1 minute"``) the query keeps running at
+    that interval; without it, it processes what is available now and stops.
+    Read the current table with :func:`current_rows` at any time.
+    """
     writer = (updates.writeStream.outputMode("update").foreachBatch(upsert_sink(output))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 

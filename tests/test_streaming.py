@@ -103,3 +103,26 @@ def test_raw_lines_stream_turns_each_line_into_one_fact_row_across_restarts(spar
     assert fact.select("sale_id").distinct().count() == fact.count()
     tables = fact_stream.incremental.snowflake_of(fact_stream.latest_state(spark, folder))
     pipeline.check_snowflake(tables)
+
+
+def test_running_monthly_stream_picks_up_new_files(spark, scratch_dir):
+    from shopflake.streaming.upsert_log import current_rows
+    fact = read_table(spark, data_dir("odd"), "sales_fact")
+    source = os.path.join(scratch_dir, "arriving")
+    first = fact.where(F.col("sale_id") % 2 == 0)
+    first.coalesce(1).write.parquet(os.path.join(source, "part-0"))
+    sales = spark.readStream.schema(fact.schema).parquet(os.path.join(source, "*"))
+    out = os.path.join(scratch_dir, "running")
+    query = revenue.start_upserts(revenue.monthly_revenue_updates(sales), out + "/output",
+                                  out + "/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        early = current_rows(spark, out + "/output", ["year", "month"], revenue.MONTHLY_SCHEMA)
+        assert _rows(early) == _rows(marts.time_monthly_yearly_trends(first))
+        fact.where(F.col("sale_id") % 2 == 1).coalesce(1).write.parquet(
+            os.path.join(source, "part-1"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = current_rows(spark, out + "/output", ["year", "month"], revenue.MONTHLY_SCHEMA)
+    assert _rows(final) == _rows(marts.time_monthly_yearly_trends(fact))
