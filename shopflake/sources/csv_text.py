@@ -8,8 +8,8 @@ expressions, so they run JVM-side and scale with the number of lines:
    lines. A line continues the previous record exactly when the number of
    quote characters before it in its file is odd. That prefix parity, and
    then the first line of each record, are computed per file with a
-   two-level scan (per block of lines, then across blocks), so no window
-   ever holds a whole file.
+   multi-level scan (within blocks of lines, then over block totals), so no
+   window ever holds a whole file.
 2. **Fields.** One regular expression splits a record into raw tokens
    (quoted or not). An unquoted empty token is NULL; a quoted one is the
    text inside with doubled quotes undone, so ``""`` is an empty string.
@@ -65,27 +65,37 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 # --- 1. records -------------------------------------------------------------------------
 
-def _exclusive_prefix(df: DataFrame, value: str, out: str, combine: str) -> DataFrame:
-    """Per file, ``combine`` ('sum' or 'max') of ``value`` over earlier lines.
+def _exclusive_prefix(df: DataFrame, pos: str, value: str, out: str, combine: str,
+                      levels: int = 2) -> DataFrame:
+    """Per file, ``combine`` ('sum' or 'max') of ``value`` over rows with a smaller ``pos``.
 
-    Two levels: a window inside each block of :data:`BLOCK_LINES` lines, and a
-    window over the per-block totals of each file.
+    ``pos`` is a 0-based position within the file. Rows are cut into blocks
+    of :data:`BLOCK_LINES`; a window inside each block gives the prefix
+    within the block, and the prefix of the block totals gives the carry from
+    earlier blocks. The block totals are scanned the same way, ``levels``
+    deep, so no window holds more than ``BLOCK_LINES`` rows plus one row per
+    ``BLOCK_LINES ** (levels + 1)`` lines of a file.
     """
     agg = F.sum if combine == "sum" else F.max
-    blocks = df.groupBy("file_name", "block").agg(agg(value).alias("__block_total"))
-    before_block = Window.partitionBy("file_name").orderBy("block").rowsBetween(
+    if levels == 0:
+        before = Window.partitionBy("file_name").orderBy(pos).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.withColumn(out, agg(value).over(before))
+    block = f"__block{levels}"
+    tagged = df.withColumn(block, F.floor(F.col(pos) / BLOCK_LINES))
+    totals = tagged.groupBy("file_name", block).agg(agg(value).alias(f"__total{levels}"))
+    carried = _exclusive_prefix(totals, block, f"__total{levels}", f"__carry{levels}", combine,
+                                levels - 1).drop(f"__total{levels}")
+    before_in_block = Window.partitionBy("file_name", block).orderBy(pos).rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = blocks.select("file_name", "block",
-                            agg("__block_total").over(before_block).alias("__carry"))
-    before_line = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    inner = df.withColumn("__inner", agg(value).over(before_line))
-    joined = inner.join(carried, ["file_name", "block"], "left")
+    inner = tagged.withColumn(f"__inner{levels}", agg(value).over(before_in_block))
+    joined = inner.join(carried, ["file_name", block], "left")
+    carry, within = F.col(f"__carry{levels}"), F.col(f"__inner{levels}")
     if combine == "sum":
-        total = F.coalesce("__carry", F.lit(0)) + F.coalesce("__inner", F.lit(0))
+        total = F.coalesce(carry, F.lit(0)) + F.coalesce(within, F.lit(0))
     else:
-        total = F.greatest("__carry", "__inner")
-    return joined.withColumn(out, total).drop("__carry", "__inner")
+        total = F.greatest(carry, within)
+    return joined.withColumn(out, total).drop(block, f"__carry{levels}", f"__inner{levels}")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -102,12 +112,12 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     tagged = lines.select(
         "file_name", "line_no", text.alias("line"),
         (quotes % 2).alias("odd"),
-        F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("block"))
-    parity = _exclusive_prefix(tagged, "odd", "quotes_before", "sum")
+        (F.col("line_no") - 1).alias("pos"))
+    parity = _exclusive_prefix(tagged, "pos", "odd", "quotes_before", "sum")
     starts = parity.withColumn(
-        "start", F.when(F.col("quotes_before") % 2 == 0, F.col("line_no")))
+        "start", F.when(F.coalesce(F.col("quotes_before"), F.lit(0)) % 2 == 0, F.col("line_no")))
     # the record of a line starts at the latest record start at or before it
-    with_prev = _exclusive_prefix(starts, "start", "prev_start", "max")
+    with_prev = _exclusive_prefix(starts, "pos", "start", "prev_start", "max")
     owned = with_prev.withColumn("record_start", F.coalesce("start", "prev_start"))
     grouped = owned.groupBy("file_name", "record_start").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
