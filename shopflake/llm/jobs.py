@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflake.llm import exact_dedup
+from shopflake.llm import exact_dedup, packing
 from shopflake.llm.frames import read
+from shopflake.llm.word_ids import read_tokenizer
+
+#: Tokenizer file, in the folder ``TOKENIZER_DIR``, of the jobs that write or pack token ids.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of each document, and which document stays."""
     return exact_dedup.duplicate_groups(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, packed into training sequences."""
+    return packing.pack_documents(read(spark, folder, "documents"),
+                                  read_tokenizer(None, WORD_TOKENIZER), end_id=1)
