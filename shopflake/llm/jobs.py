@@ -9,10 +9,13 @@ files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflake.llm import exact_dedup, packing
+from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.word_ids import read_tokenizer
+from shopflake.session import new_run_dir
 
 #: Tokenizer file, in the folder ``TOKENIZER_DIR``, of the jobs that write or pack token ids.
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,3 +30,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into training sequences."""
     return packing.pack_documents(read(spark, folder, "documents"),
                                   read_tokenizer(None, WORD_TOKENIZER), end_id=1)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to compressed files and read them back."""
+    path = new_run_dir(spark, "token-files")
+    tokens.write_token_files(read(spark, folder, "documents"),
+                                   read_tokenizer(None, WORD_TOKENIZER), end_id=2, path=path)
+    return tokens.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
