@@ -15,11 +15,12 @@ import re
 from collections.abc import Callable
 
 import numpy as np
-import regex
 from pyspark.sql import SparkSession
 
-#: Words that need no Unicode normalisation and whose lower case is one character for one.
-_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+#: Letters that need no Unicode normalisation and whose lower case is one character for one,
+#: and the words of only such letters, ASCII digits and signs.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"[!-~{_LETTERS}]+")
 _LONG = 64
 
 
@@ -48,7 +49,7 @@ class Memo(dict):
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, without special tokens."""
 
-    def __init__(self, spec: str, words: int = 250_000, parts: int = 350_000) -> None:
+    def __init__(self, spec: str, words: int = 500_000, parts: int = 500_000) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -58,11 +59,15 @@ class TextEncoder:
         if self._by_word:
             self._model = self._tokenizer.model
             split = fields["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-            self._split = regex.compile(split).findall
+            for group, plain in ((r"\p{L}", _LETTERS), (r"\p{N}", "0-9")):
+                split = split.replace(group, plain)
+            self._split = re.compile(split).findall
             self._special = [t["content"] for t in fields["added_tokens"]]
             bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
             self._alphabet = {c: bytes_of.pre_tokenize_str(chr(c))[0][0]
                               for c in range(33, 256) if _PLAIN.fullmatch(chr(c))}
+            self._bytes = [i.to_bytes(4, "little")
+                           for i in range(self._tokenizer.get_vocab_size())]
             self._part = Memo(self._encode_part, parts).__getitem__
             self._word = Memo(self._encode_word, words).__getitem__
 
@@ -77,20 +82,24 @@ class TextEncoder:
             and [s["type"] for s in steps] == ["Split", "ByteLevel"]
             and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
             and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"]
+            and not any(t["content"].isalpha() or t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"]
                         for t in fields["added_tokens"])
             and not fields.get("post_processor") and not fields.get("truncation"))
 
     def _encode_part(self, part: str) -> bytes:
         tokens = self._model.tokenize(part.translate(self._alphabet))
-        return np.array([t.id for t in tokens], "<u4").tobytes()
+        return b"".join([self._bytes[t.id] for t in tokens])
 
     def _encode_word(self, word: str) -> bytes:
         if not word:
             return b""
-        if _PLAIN.fullmatch(word) and not any(s in word for s in self._special):
-            return b"".join(map(self._part, self._split(word.lower())))
-        return self._encode_whole(word)
+        if not word.isascii() and not _PLAIN.fullmatch(word):
+            return self._encode_whole(word)
+        if word.isalpha():
+            return self._part(word.lower())
+        if any(s in word for s in self._special) or not word.isprintable():
+            return self._encode_whole(word)
+        return b"".join(map(self._part, self._split(word.lower())))
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
