@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, packing
+from shopflake.llm import exact_dedup, language, packing
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.word_ids import read_tokenizer
@@ -39,3 +39,14 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
                                    read_tokenizer(None, WORD_TOKENIZER), end_id=2, path=path)
     return tokens.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that was kept back, so accuracy can be measured on it.
+    """
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
