@@ -8,7 +8,7 @@ its slots twice, so rows that fail the test are unique for certain and pass
 straight through. Only the possibly repeated rows are shuffled and grouped by
 their full SHA-256.
 
-The bitmap never exceeds ``MAX_FILTER_BITS`` (64 MB), whatever the input size.
+The bitmap never exceeds 64 MB, whatever the input size.
 A fuller filter lets more unique rows into the shuffle but changes no result.
 
 Two texts are equal when they are identical after each run of ASCII white space
@@ -22,14 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflake.llm.bloom import filter_bits, flag_hits, hit_slots
 from shopflake.llm.frames import fresh, join_by_group, saved
 
-#: Bits per row in the filter, and its largest size in bits.
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 1 << 29
-#: Bits in one bitmap of Spark's bitmap functions.
-_BITMAP_BITS = 8 * 4096
-
 
 def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -40,48 +35,6 @@ def text_hash(text: Column) -> Column:
     return F.sha2(normalised(text).cast("binary"), 256)
 
 
-def _slots(digest: str, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.col(digest), F.lit(seed)), F.lit(bits)) for seed in (1, 2)]
-
-
-def filter_bits(total: int) -> int:
-    """Size of the filter for ``total`` rows: a power of two within the bound."""
-    bits = _BITMAP_BITS
-    while bits < min(total * BITS_PER_ROW, MAX_FILTER_BITS):
-        bits *= 2
-    return bits
-
-
-def repeated_slots(hashes: DataFrame, digest: str, bits: int) -> DataFrame:
-    """First pass: ``(bucket, bitmap)`` of the filter slots that were hit at least twice.
-
-    Counts are combined before they are shuffled, so a text with a million
-    copies sends one count per task.
-    """
-    hits = hashes.select(F.explode(F.array(*_slots(digest, bits))).alias("slot"))
-    return (hits.groupBy("slot").count().where("count >= 2")
-            .groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bitmap")))
-
-
-def flag_repeats(rows: DataFrame, bitmaps: DataFrame, digest: str, bits: int,
-                 flag: str) -> DataFrame:
-    """Second pass: add ``flag``, false only where the text is certainly unique."""
-    slot, bucket, bitmap = (fresh(c, [*rows.columns, flag]) for c in ("slot", "bucket", "bitmap"))
-    found = rows.withColumn(flag, F.lit(True))
-    for probe in _slots(digest, bits):
-        position = F.expr(f"bitmap_bit_position(`{slot}`)")
-        byte = F.conv(F.hex(F.substring(F.col(bitmap), F.floor(position / 8).cast("int") + 1,
-                                        F.lit(1))), 16, 10).cast("int")
-        is_set = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
-        found = (found.withColumn(slot, probe)
-                 .withColumn(bucket, F.expr(f"bitmap_bucket_number(`{slot}`)"))
-                 .join(F.broadcast(bitmaps.toDF(bucket, bitmap)), bucket, "left")
-                 .withColumn(flag, F.col(flag) & F.coalesce(is_set, F.lit(False)))
-                 .drop(slot, bucket, bitmap))
-    return found
-
-
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per document: which text group it belongs to and whether it stays.
@@ -93,8 +46,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
                              text_hash(F.col(text_col)).alias("text_sha256")), "text-hashes")
     total = rows.count()
     bits = filter_bits(total)
-    bitmaps = saved(repeated_slots(rows, "text_sha256", bits), "repeat-filter")
-    flagged = flag_repeats(rows, bitmaps, "text_sha256", bits, "maybe_repeated")
+    bitmaps = saved(hit_slots(rows, "text_sha256", bits, hits=2), "repeat-filter")
+    flagged = flag_hits(rows, bitmaps, "text_sha256", bits, "maybe_repeated")
     unique = flagged.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         "text_sha256")
@@ -117,8 +70,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.withColumn(digest, text_hash(F.col(text_col)))
     hashes = saved(rows.select(digest), "text-hashes")
     bits = filter_bits(hashes.count())
-    bitmaps = saved(repeated_slots(hashes, digest, bits), "repeat-filter")
-    flagged = flag_repeats(rows, bitmaps, digest, bits, flag)
+    bitmaps = saved(hit_slots(hashes, digest, bits, hits=2), "repeat-filter")
+    flagged = flag_hits(rows, bitmaps, digest, bits, flag)
     unique = flagged.where(~F.col(flag)).select(*docs.columns)
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col))

@@ -8,10 +8,10 @@ files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, language, packing
+from shopflake.llm import exact_dedup, language, packing, privacy
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.word_ids import read_tokenizer
@@ -50,3 +50,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = language.identify(docs, language.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it."""
+    found = privacy.find_private(read(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*privacy.PATTERNS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return found.select(
+        "doc_id", *[privacy.count_kind(F.col("spans"), k).alias(f"n_{k}")
+                    for k in privacy.PATTERNS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import Row
 
-from shopflake.llm import exact_dedup
+from shopflake.llm import bloom, exact_dedup
 
 SCHEMA = "kept string, doc_id long, text string, slot int"
 
@@ -29,8 +29,8 @@ def test_groups_match_a_plain_grouping(spark):
 
 
 def test_a_full_filter_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "BITS_PER_ROW", 0)
-    monkeypatch.setattr(exact_dedup, "_BITMAP_BITS", 32768)
+    monkeypatch.setattr(bloom, "BITS_PER_ROW", 0)
+    monkeypatch.setattr(bloom, "_BITMAP_BITS", 32768)
     rows = [(i, str(i // 2 if i % 5 == 0 else i)) for i in range(40_000)]
     docs = spark.createDataFrame([("k", i, t, 1) for i, t in rows], SCHEMA)
     got = sorted(tuple(r) for r in exact_dedup.duplicate_groups(docs).collect())
@@ -40,9 +40,8 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
 def test_unique_rows_pass_the_filter(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "cast(id as string) as text")
     hashes = docs.select(exact_dedup.text_hash(docs.text).alias("h"))
-    bits = exact_dedup.filter_bits(5000)
-    flagged = exact_dedup.flag_repeats(
-        hashes, exact_dedup.repeated_slots(hashes, "h", bits), "h", bits, "again")
+    bits = bloom.filter_bits(5000)
+    flagged = bloom.flag_hits(hashes, bloom.hit_slots(hashes, "h", bits, 2), "h", bits, "again")
     assert flagged.where("again").count() < 500
 
 
