@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, language, packing, privacy
+from shopflake.llm import exact_dedup, language, near_dedup, packing, privacy
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.word_ids import read_tokenizer
@@ -65,3 +65,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[privacy.count_kind(F.col("spans"), k).alias(f"n_{k}")
                     for k in privacy.PATTERNS],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document, linked on pairs of words."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"), shingle=2, percent=80)
