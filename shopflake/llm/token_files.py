@@ -45,14 +45,17 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def _chosen(seen: np.ndarray) -> np.ndarray:
-    """Places of pairs that no neighbouring pair beats in frequency; none of them overlap."""
-    at = np.arange(len(seen))
-    starts = np.empty(len(seen), bool)
-    starts[0], starts[1:] = True, seen[1:] != seen[:-1]
-    pick = (seen >= MIN_USES) & ((at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0)
-    pick[1:] &= seen[:-1] <= seen[1:]
-    pick[:-1] &= seen[1:] <= seen[:-1]
-    return pick
+    """Places of pairs that no neighbouring pair beats in frequency; none of them overlap.
+
+    ``seen`` is changed. Of equally frequent neighbours, those at even places win.
+    """
+    seen *= 2
+    seen[::2] += 1
+    pick = seen >= 2 * MIN_USES
+    above = seen[1:] > seen[:-1]
+    pick[1:] &= above
+    pick[:-1] &= ~above
+    return np.flatnonzero(pick)
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int
@@ -63,11 +66,15 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int
     symbols, ends, rules = ids.astype(np.uint32), ends.copy(), [np.empty((0, 2), np.uint32)]
     count = 0
     while len(symbols) > 1 and count < room:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        if room < 1 << 16:
+            pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
+        else:
+            pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         coded = pa.array(pairs).dictionary_encode()
-        code, inside = coded.indices.to_numpy(), ~ends[:-1]
-        kinds = len(coded.dictionary)
-        pick = _chosen(np.bincount(code[inside], minlength=kinds)[code] * inside)
+        code, kinds = coded.indices.to_numpy(), len(coded.dictionary)
+        seen = np.bincount(code).astype(np.int32)[code]
+        seen[ends[:-1]] = 0
+        pick = _chosen(seen)
         uses = np.bincount(code[pick], minlength=kinds)
         found = np.flatnonzero(uses >= MIN_USES)
         found = found[np.argsort(-uses[found], kind="stable")][:room - count]
@@ -75,12 +82,13 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int
             break
         number = np.zeros(kinds, np.uint32)
         number[found] = first_rule + count + np.arange(len(found))
-        pair = coded.dictionary.to_numpy()[found]
-        rules.append(np.stack([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)], 1)
-                     .astype(np.uint32))
+        example = np.empty(kinds, np.int64)
+        example[code[pick]] = pick
+        rules.append(np.stack([symbols[example[found]], symbols[example[found] + 1]], 1))
         count += len(found)
-        at = np.flatnonzero(pick & (number[code] > 0))
-        symbols[at], ends[at] = number[code[at]], ends[at + 1]
+        names = number[code[pick]]
+        at = pick[names > 0]
+        symbols[at], ends[at] = names[names > 0], ends[at + 1]
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
         symbols, ends = symbols[stay], ends[stay]
@@ -96,7 +104,7 @@ def _shard(part: int, number: int, before: int, docs: list[tuple[int | None, byt
     rules, symbols, ends = compress(ids, ends, first)
     lengths = np.ones(first + len(rules), np.int64)
     for k, (left, right) in enumerate(rules.tolist(), first):
-        lengths[k] = lengths[left] + lengths[right]
+        lengths[k] = lengths.item(left) + lengths.item(right)
     kind = "<u2" if first + len(rules) <= 1 << 16 else "<u4"
     return {
         "part": part, "shard": number, "tokens_before": before, "n_tokens": len(ids),
@@ -107,32 +115,37 @@ def _shard(part: int, number: int, before: int, docs: list[tuple[int | None, byt
         "symbols": symbols.astype(kind).tobytes()}
 
 
+class _Expansions(dict):
+    """The ids behind each symbol, worked out when first asked for."""
+
+    def __init__(self, first_rule: int, rules: list[list[int]]) -> None:
+        super().__init__()
+        self._first, self._rules = first_rule, rules
+
+    def __missing__(self, symbol: int) -> bytes:
+        if symbol < self._first:
+            ids = symbol.to_bytes(4, "little")
+        else:
+            left, right = self._rules[symbol - self._first]
+            ids = self[left] + self[right]
+        self[symbol] = ids
+        return ids
+
+
 class Shard:
     """Reads documents and ranges of ids from one row of a token file."""
 
     def __init__(self, row: dict) -> None:
         self._first = row["first_rule"]
-        rules = len(row["lengths"]) // 4
-        kind = "<u2" if self._first + rules <= 1 << 16 else "<u4"
-        self._rules = np.frombuffer(row["rules"], kind).reshape(-1, 2).tolist()
+        kind = "<u2" if self._first + len(row["lengths"]) // 4 <= 1 << 16 else "<u4"
+        rules = np.frombuffer(row["rules"], kind).reshape(-1, 2).tolist()
         self._lengths = np.frombuffer(row["lengths"], "<u4")
         self._symbols = np.frombuffer(row["symbols"], kind)
         self._doc_ends = np.cumsum(row["doc_symbols"])
-        self._expanded: dict[int, bytes] = {}
-
-    def _expand(self, symbol: int) -> bytes:
-        known = self._expanded.get(symbol)
-        if known is None:
-            if symbol < self._first:
-                known = symbol.to_bytes(4, "little")
-            else:
-                left, right = self._rules[symbol - self._first]
-                known = self._expand(left) + self._expand(right)
-            self._expanded[symbol] = known
-        return known
+        self._expanded = _Expansions(self._first, rules)
 
     def _ids(self, start: int, stop: int) -> bytes:
-        return b"".join(map(self._expand, self._symbols[start:stop].tolist()))
+        return b"".join(map(self._expanded.__getitem__, self._symbols[start:stop].tolist()))
 
     def document(self, k: int) -> bytes:
         """Ids of the shard's document number ``k``, little-endian unsigned 32-bit."""

@@ -49,7 +49,7 @@ class Memo(dict):
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, without special tokens."""
 
-    def __init__(self, spec: str, words: int = 500_000, parts: int = 500_000) -> None:
+    def __init__(self, spec: str, words: int = 900_000) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -65,10 +65,9 @@ class TextEncoder:
             self._special = [t["content"] for t in fields["added_tokens"]]
             bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
             self._alphabet = {c: bytes_of.pre_tokenize_str(chr(c))[0][0]
-                              for c in range(33, 256) if _PLAIN.fullmatch(chr(c))}
+                              for c in range(128, 256) if _PLAIN.fullmatch(chr(c))}
             self._bytes = [i.to_bytes(4, "little")
                            for i in range(self._tokenizer.get_vocab_size())]
-            self._part = Memo(self._encode_part, parts).__getitem__
             self._word = Memo(self._encode_word, words).__getitem__
 
     @staticmethod
@@ -86,20 +85,23 @@ class TextEncoder:
                         for t in fields["added_tokens"])
             and not fields.get("post_processor") and not fields.get("truncation"))
 
-    def _encode_part(self, part: str) -> bytes:
-        tokens = self._model.tokenize(part.translate(self._alphabet))
-        return b"".join([self._bytes[t.id] for t in tokens])
-
     def _encode_word(self, word: str) -> bytes:
+        """Ids of a word, put together from those of its lower-case parts."""
+        plain = word.isascii()
+        if word.isalpha() and (plain or _PLAIN.fullmatch(word)):
+            part = word.lower()
+            if part != word:
+                return self._word(part)
+            tokens = self._model.tokenize(part if plain else part.translate(self._alphabet))
+            return b"".join([self._bytes[t.id] for t in tokens])
         if not word:
             return b""
-        if not word.isascii() and not _PLAIN.fullmatch(word):
+        if (not _PLAIN.fullmatch(word) or any(s in word for s in self._special)):
             return self._encode_whole(word)
-        if word.isalpha():
-            return self._part(word.lower())
-        if any(s in word for s in self._special) or not word.isprintable():
+        parts = self._split(word.lower())
+        if parts == [word]:
             return self._encode_whole(word)
-        return b"".join(map(self._part, self._split(word.lower())))
+        return b"".join(map(self._word, parts))
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,

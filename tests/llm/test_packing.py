@@ -28,7 +28,7 @@ def _ids(library, text, end):
 @pytest.mark.parametrize("name", [NAME, "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_the_library(name):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    encoder = TextEncoder(read_tokenizer(None, name), words=3, parts=3)
+    encoder = TextEncoder(read_tokenizer(None, name), words=3)
     for text in ODD_TEXTS:
         assert encoder.encode(text) + b"\1\0\0\0" == _ids(library, text, 1), text
 
