@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, language, near_dedup, packing, privacy
+from shopflake.llm import exact_dedup, language, near_dedup, packing, pieces, privacy
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
+from shopflake.llm.pieces import read_model
+from shopflake.llm.token_counts import count_tokens
 from shopflake.llm.word_ids import read_tokenizer
 from shopflake.session import new_run_dir
 
 #: Tokenizer file, in the folder ``TOKENIZER_DIR``, of the jobs that write or pack token ids.
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Model file, in the same folder, of the jobs that count or list pieces.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +74,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, linked on pairs of words."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens in each document under the piece model."""
+    return count_tokens(read(spark, folder, "documents"), read_model(None, PIECE_MODEL))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of each document, and whether they decode to its text."""
+    docs, model = read(spark, folder, "documents"), read_model(None, PIECE_MODEL)
+    ids = pieces.encode_pieces(spark, model, F.col("text"))
+    coded = docs.select("doc_id", "text", ids.alias("ids"))
+    decoded = pieces.decode_pieces(spark, model, F.col("ids"))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
+                        decoded.eqNullSafe(F.coalesce("text", F.lit(""))).alias("restored"))

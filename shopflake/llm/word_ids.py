@@ -33,7 +33,7 @@ def read_tokenizer(folder: str | None, name: str) -> str:
 class Memo(dict):
     """A bounded cache of ``compute(key)``; it starts anew when it is full."""
 
-    def __init__(self, compute: Callable[[str], object], limit: int) -> None:
+    def __init__(self, compute: Callable, limit: int) -> None:
         super().__init__()
         self._compute, self._limit = compute, limit
 
