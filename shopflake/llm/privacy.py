@@ -12,8 +12,8 @@ documents that hold an entity ``e``, and that hold ``e`` near the word ``t``,
 is 0 if the word says nothing about the entity and 1 if it names it. Words
 above ``GENERALISE_AT`` are replaced by a general mark wherever they occur, and
 those above ``REMOVE_AT`` are removed. A word counts only if it was seen with
-the entity in at least ``MIN_CONTEXTS`` different surroundings, so copies of one
-passage don't condemn the words around it.
+the entity in at least ``MIN_CONTEXTS`` different surroundings, and mostly in
+different ones, so copies of one passage don't condemn the words around it.
 
 Everything is built from Spark's own functions. Positions count code points;
 the end is exclusive. A null text counts as empty and stays null when masked.
@@ -45,6 +45,7 @@ MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]",
          "general": "[TERM]", "removed": ""}
 
 MIN_CONTEXTS = 3
+MIN_CONTEXT_SHARE = 0.5
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 #: Characters on either side of an entity whose words are looked at, and the words that count.
@@ -115,7 +116,11 @@ def personal_data(text: Column) -> Column:
 
 
 def _near_words(spans: DataFrame) -> DataFrame:
-    """``(entity, term, context)`` for each word near a span, once per document and entity."""
+    """``(entity, term, context)`` for each word near a span.
+
+    ``context`` is the word with the least hash among the others there, which lightly edited
+    copies of a passage mostly share.
+    """
     start, stop = F.col("span.start"), F.col("span.stop")
     first = F.greatest(start - NEAR, F.lit(0))
     context = F.concat(F.substring("text", first + 1, start - first), F.lit(" | "),
@@ -125,9 +130,12 @@ def _near_words(spans: DataFrame) -> DataFrame:
         F.regexp_replace("span.value", r"[^0-9.]", ""))))
     words = F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}]){WORD}(?=[^\p{{L}}])"),
                                  F.lit(0))
-    return (spans.select(entity.alias("entity"), context.alias("context"))
-            .select("entity", F.explode(F.array_distinct(words)).alias("term"),
-                    F.xxhash64("context").alias("context")))
+    near = (spans.select(entity.alias("entity"), context.alias("context"))
+            .select("entity", F.array_distinct(words).alias("words"))
+            .select("entity", "words", F.explode("words").alias("term")))
+    others = F.array_remove("words", F.col("term"))
+    return near.select("entity", "term", F.coalesce(
+        F.array_min(F.transform(others, lambda w: F.xxhash64(w))), F.lit(0)).alias("context"))
 
 
 def _words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -135,12 +143,11 @@ def _words(docs: DataFrame, *keep: str) -> DataFrame:
     return docs.select(*keep, F.explode(F.array_distinct(words)).alias("term"))
 
 
-def _only(words: DataFrame, terms: DataFrame, total: int) -> DataFrame:
-    """The rows of ``words`` whose term is in ``terms``; few others reach the shuffle."""
+def _mostly(words: DataFrame, terms: DataFrame, total: int) -> DataFrame:
+    """The rows of ``words`` whose term is in ``terms``, and a few others."""
     bits = filter_bits(total)
     bitmaps = saved(hit_slots(terms, "term", bits), "term-filter")
-    return (flag_hits(words, bitmaps, "term", bits, "maybe").where("maybe").drop("maybe")
-            .join(terms, "term"))
+    return flag_hits(words, bitmaps, "term", bits, "maybe").where("maybe").drop("maybe")
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -153,13 +160,14 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     near = _near_words(spans).groupBy("entity", "term", "context").count()
     pairs = saved(near.groupBy("entity", "term")
                   .agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("contexts"))
-                  .where(F.col("contexts") >= MIN_CONTEXTS), "near-terms")
+                  .where(F.col("contexts") >= F.greatest(
+                      F.lit(MIN_CONTEXTS), MIN_CONTEXT_SHARE * F.col("together"))), "near-terms")
     terms = pairs.select("term").distinct()
     candidates = terms.count()
     if not candidates:
         return terms.withColumn("exposure", F.lit(0.0))
     total = F.lit(float(docs.count()))
-    uses = _only(_words(docs), terms, candidates).groupBy("term").agg(
+    uses = _mostly(_words(docs), terms, candidates).groupBy("term").agg(
         F.count(F.lit(1)).alias("uses"))
     holders = pairs.groupBy("entity").agg(F.max("together").alias("holders"))
     share = F.col("holders") / total
@@ -192,8 +200,8 @@ def find_private(docs: DataFrame, text_col: str = "text", spans_col: str = "span
     if not count:
         return found
     removed = F.col("exposure") >= REMOVE_AT
-    hints = saved(_only(_words(plain.withColumn("key", F.sha2("text", 256)), "key"), terms, count)
-                  .groupBy("key").agg(
+    words = _words(plain.withColumn("key", F.sha2("text", 256)), "key")
+    hints = saved(_mostly(words, terms, count).join(terms, "term").groupBy("key").agg(
                       F.collect_set(F.when(~removed, F.col("term"))).alias("general"),
                       F.collect_set(F.when(removed, F.col("term"))).alias("removed")),
                   "revealing-hints")
