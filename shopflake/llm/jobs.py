@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflake.llm import exact_dedup, language, near_dedup, packing, pieces, privacy
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
+from shopflake.llm.licenses import find_licenses
 from shopflake.llm.pieces import read_model
 from shopflake.llm.token_counts import count_tokens
 from shopflake.llm.word_ids import read_tokenizer
@@ -89,3 +90,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode_pieces(spark, model, F.col("ids"))
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
                         decoded.eqNullSafe(F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices inside the documents."""
+    return find_licenses(read(spark, folder, "documents"))
