@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ BUCKETS = 1 << 16
 #: Label of texts without a letter.
 UNDETERMINED = "und"
 #: A text is ambiguous if its best language leads the next by less than this score.
-AMBIGUOUS = 0.2
+AMBIGUOUS = 0.5
+#: Neighbouring n-grams overlap, so ``n`` of them count as the root of ``n``, and as no more than
+#: this: a long text in two languages stays ambiguous.
+_EVIDENCE = 10
 #: Random codes (for more than six languages) take this many bits per doubling of languages.
 _BITS = 10
 SCHEMA = "doc_id long, lang_pred string, score double, ambiguous boolean"
@@ -95,8 +99,8 @@ class Model:
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         found = grams(text)
-        # the evidence of neighbouring n-grams overlaps, so it counts as its root
-        margins = self.weights[found].sum(0, dtype=np.float64) / np.sqrt(len(found))
+        margins = self.weights[found].mean(0, dtype=np.float64)
+        margins *= min(np.sqrt(len(found)), _EVIDENCE)
         loss = np.logaddexp(0, -self.code * margins).sum(1) / max(1, self.code.shape[1])
         score = np.exp(2 * (loss.min() - loss))
         score /= score.sum()
@@ -136,15 +140,27 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id",
                        F.col(text_col).alias("text")).mapInArrow(run, SCHEMA)
 
 
-def keep_identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language at all, with all their columns."""
+def keep_identified(docs: DataFrame, model: Model, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language at all, with all their columns.
+
+    Where ``lang_col`` is null, it gets the language found. If no language was
+    learned, nothing is rejected.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    columns, schema = docs.columns, docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index(text_col)
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            yield batch.filter(pa.array(
-                [sent.value.predict(t)[0] != UNDETERMINED for t in texts], pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+            if sent.value.languages:
+                texts = batch.column(columns.index(text_col)).to_pylist()
+                found = pa.array([sent.value.predict(t)[0] for t in texts], pa.string())
+                if lang_col in columns:
+                    at = columns.index(lang_col)
+                    arrays = batch.columns
+                    arrays[at] = pc.coalesce(arrays[at], found)
+                    batch = pa.record_batch(arrays, names=columns)
+                batch = batch.filter(pc.not_equal(found, UNDETERMINED))
+            yield batch
+
+    return docs.mapInArrow(run, schema)
