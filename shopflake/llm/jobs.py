@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, language, near_dedup, packing, pieces, privacy
+from shopflake.llm import exact_dedup, language, near_dedup, packing, pieces, privacy, vector_search
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.licenses import find_licenses
@@ -95,3 +95,10 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices inside the documents."""
     return find_licenses(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    points = read(spark, folder, "embeddings").select(
+        "vec_id", vector_search.quantised(F.col("embedding"), 256).alias("vector"))
+    return vector_search.top_k(points, F.col("vec_id") % 50 == 0, k=5)
