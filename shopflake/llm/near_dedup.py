@@ -13,7 +13,7 @@ with the least id stays. The work goes from cheap to exact:
    reaches the threshold falls below ``MISS``. Survivors are compared on their full
    sets. Documents that are already in one group aren't compared again.
 
-Clusters above ``BLOCK`` documents are split over many tasks. Some of their
+Clusters above ``BLOCK`` documents or ``BLOCK_SHINGLES`` are split over many tasks. Some of their
 documents visit every block, which joins the blocks' groups; those left outside
 the cluster's main group are then compared with all other blocks, so no link is
 lost. With the default bands a pair at the threshold of 0.8 is missed with a
@@ -45,8 +45,10 @@ ROWS = 4
 #: Hashes compared at a time, and the chance at which a pair is given up.
 BATCH = 32
 MISS = 1e-6
-#: Documents of one cluster that a task holds, and how many of a larger cluster visit all blocks.
-BLOCK = 1000
+#: Documents, and shingles, of one cluster that a task holds at most (about), and how many documents
+#: of a larger cluster visit all its blocks.
+BLOCK = 4000
+BLOCK_SHINGLES = 8_000_000
 VISITORS = 16
 
 
@@ -132,10 +134,7 @@ def clusters(classes: DataFrame) -> DataFrame:
     shared = saved(bands.groupBy("band").agg(
         F.min("class_id").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1"),
         "shared-bands")
-    bits = filter_bits(shared.count())
-    bitmaps = saved(hit_slots(shared, "band", bits), "band-filter")
-    some = flag_hits(bands, bitmaps, "band", bits, "maybe").where("maybe").drop("maybe")
-    return components(join_by_group(some, shared, "band", "size", total)
+    return components(join_by_group(bands, shared, "band", "size", total)
                       .select("class_id", "leader"))
 
 
@@ -210,12 +209,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     usable = sketches.where("doc_id is not null and n_shingles > 0")
     classes = saved(usable.groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands"),
-        F.count(F.lit(1)).alias("class_size")), "classes")
-    found = saved(clusters(classes), "clusters").withColumnsRenamed({"component": "cluster"})
-    sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+        F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("class_size")), "classes")
+    found = saved(clusters(classes).toDF("node", "cluster").join(
+        classes.select(F.col("class_id").alias("node"), "n_shingles"), "node"), "clusters")
+    sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+        .cast("int").alias("blocks"))
     count = found.count()
-    members = saved(join_by_group(found, sizes, "cluster", "size", count).withColumn(
-        "blocks", F.ceil(F.col("size") / BLOCK).cast("int")), "cluster-members")
+    members = saved(join_by_group(found, sizes, "cluster", "size", count), "cluster-members")
     bits = filter_bits(count)
     bitmaps = saved(hit_slots(members, "node", bits), "member-filter")
     texts = (flag_hits(rows.withColumnRenamed("doc_id", "node"), bitmaps, "node", bits, "maybe")
