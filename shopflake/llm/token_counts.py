@@ -1,10 +1,11 @@
 """Number of tokens of each text, counted on a trie of its words.
 
 How a word is best cut into pieces up to some letter depends on nothing that
-follows, so words that begin alike share that work. Distinct words are inserted
-into a trie; every node keeps the forward score of its prefix, the last piece of
-the best cut and the number of tokens so far. A new word costs only the letters
-that no earlier word had, and its count is read off at its last node.
+follows, so words that begin alike share that work. The distinct words of many
+texts form a trie, which is walked depth first, that is, in sorted order. Only
+the path to the current word is held: for each prefix the forward score, the last
+piece of the best cut and the number of tokens. A word costs only the letters by
+which it differs from the one before, and its count is read off at its end.
 
 Counts equal the lengths of the ids that ``pieces`` gives, and so those of the
 ``sentencepiece`` library.
@@ -12,58 +13,63 @@ Counts equal the lengths of the ids that ``pieces`` gives, and so those of the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflake.llm.pieces import PieceModel, per_worker
-from shopflake.llm.word_ids import Memo
 
-#: Nodes that a worker keeps before it starts a new trie, and words whose count it remembers.
-NODES = 600_000
-_WORDS = 400_000
-_CHARACTERS = 0x110000
+#: Words whose count a worker remembers, and texts whose words form one trie.
+WORDS = 600_000
+TEXTS = 2000
 
 
-class CountTrie:
+class WordTrie:
     """Counts the tokens of words and texts."""
 
-    def __init__(self, model: PieceModel, nodes: int = NODES) -> None:
-        self._model, self._limit = model, nodes
+    def __init__(self, model: PieceModel) -> None:
+        self._model, self._known = model, {}
         self._scores = {p: model.scores[p] for p in model.usable}
         self._longest = max(map(len, self._scores), default=0)
-        self._clear()
-        self.count_word = Memo(self._count_word, _WORDS).__getitem__
-
-    def _clear(self) -> None:
-        self._next: dict[int, int] = {}
-        #: per node: forward score, last piece, tokens
-        self._nodes: list[tuple[float, str, int]] = [(0.0, "", 0)]
-
-    def _count_word(self, word: str) -> int:
-        if len(self._nodes) > self._limit:
-            self._clear()
-        path, node = [0], 0
-        for at, character in enumerate(word, 1):
-            step = node * _CHARACTERS + ord(character)
-            node = self._next.get(step)
-            if node is None:
-                self._nodes.append(self._forward(word, at, path))
-                node = self._next[step] = len(self._nodes) - 1
-            path.append(node)
-        return self._nodes[node][2]
-
-    def _forward(self, word: str, at: int, path: list[int]) -> tuple[float, str, int]:
-        """The best cut of ``word[:at]``; ``path`` has the nodes of its prefixes."""
+
+    def count_words(self, words: Iterable[str]) -> dict[str, int]:
+        """Tokens of each distinct word."""
+        found, before = {}, ""
+        path = [(0.0, "", 0)]
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del path[shared + 1:]
+            for at in range(shared + 1, len(word) + 1):
+                path.append(self._forward(word, at, path))
+            found[word], before = path[-1][2], word
+        return found
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        counts = []
+        for at in range(0, len(texts), TEXTS):
+            cut = [self._model.words(t) for t in texts[at:at + TEXTS]]
+            words = set().union(*cut)
+            if len(self._known) > WORDS:
+                self._known = {}
+            self._known |= self.count_words(words - self._known.keys())
+            counts += [sum(map(self._known.__getitem__, c)) for c in cut]
+        return counts
+
+    def _forward(self, word: str, at: int, path: list[tuple]) -> tuple[float, str, int]:
+        """The best cut of ``word[:at]``; ``path`` has those of its prefixes."""
         rule, best = self._model.rule, None
-        for start in range(max(0, at - self._longest), at):
+        for start in range(at - 1, max(0, at - self._longest) - 1, -1):
             piece = word[start:at]
             score = self._scores.get(piece)
             if score is None:
                 continue
-            total, before, tokens = self._nodes[path[start]]
+            total, before, tokens = path[start]
             if before and rule and not rule(before, piece):
                 continue
             if best is None or total + score > best[0]:
@@ -71,13 +77,10 @@ class CountTrie:
             if rule:
                 break
         if best is None:  # a character without a piece is spelled in bytes
-            total, _, tokens = self._nodes[path[at - 1]]
+            total, _, tokens = path[at - 1]
             best = (total, "", tokens + len(self._model.spelled(word[at - 1])))
         return best
 
-    def count(self, text: str | None) -> int:
-        return sum(map(self.count_word, self._model.words(text)))
-
 
 def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
@@ -86,13 +89,13 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id",
     A null or empty text has no tokens, repeated rows are counted each, and an empty
     table gives an empty result.
     """
-    trie = per_worker(docs.sparkSession, model, CountTrie)
+    trie = per_worker(docs.sparkSession, model, WordTrie)
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = trie().count
         for batch in batches:
-            found = pa.array([count(t) for t in batch.column(1).to_pylist()], pa.int64())
+            found = pa.array(count(batch.column(1).to_pylist()), pa.int64())
             yield pa.record_batch([batch.column(0), found], schema=schema)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),

@@ -35,16 +35,18 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(model):
         assert codec.decode(ids) == text.replace("▁", " ")
 
 
-def test_counts_are_the_lengths_even_with_a_small_trie(model):
-    for nodes in (50, token_counts.NODES):
-        trie = token_counts.CountTrie(model, nodes)
-        for text in _texts():
-            assert trie.count(text) == len(model.library.encode(text)), text
+def test_counts_are_the_lengths_even_with_little_memory(model, monkeypatch):
+    texts = [*_texts(), None]
+    for words, together in ((10, 50), (token_counts.WORDS, token_counts.TEXTS)):
+        monkeypatch.setattr(token_counts, "WORDS", words)
+        monkeypatch.setattr(token_counts, "TEXTS", together)
+        found = token_counts.WordTrie(model).count(texts)
+        assert found == [len(model.library.encode(t or "")) for t in texts]
 
 
 def test_without_merges_the_best_sum_of_scores_wins(content):
     model = pieces.PieceModel(content, merges=False)
-    codec, trie = pieces.PieceCodec(model), token_counts.CountTrie(model)
+    codec, trie = pieces.PieceCodec(model), token_counts.WordTrie(model)
     for word in ("▁thering", "▁Schule", "▁aaaaaaa", "▁tionable"):
         cuts = [[word[a:b] for a, b in zip((0, *c), (*c, len(word)), strict=True)]
                 for n in range(len(word)) for c in combinations(range(1, len(word)), n)]
@@ -53,7 +55,7 @@ def test_without_merges_the_best_sum_of_scores_wins(content):
         ids = codec._best_pieces(word)
         found = [model.library.id_to_piece(i) for i in ids]
         assert "".join(found) == word and sum(model.scores[p] for p in found) == best
-        assert trie.count_word(word) == len(ids)
+        assert trie.count_words([word]) == {word: len(ids)}
 
 
 def test_columns_and_counts_over_a_table(spark, content, model):
