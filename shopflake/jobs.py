@@ -267,8 +267,13 @@ def approx_active_customers_by_month(spark: SparkSession, folder: str) -> DataFr
 # --- loading CSV export text ---------------------------------------------------------------
 
 def load_raw_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed raw lines of every CSV export file without a faulty record."""
-    return csv_text.load_raw_lines(read_table(spark, folder, "raw_csv_lines"))
+    """Load the CSV export files into a new raw table and return it.
+
+    Files with a faulty record are left out whole and listed beside it.
+    """
+    run = pipeline.Run.start(spark, new_run_dir(spark, "raw"), {"lines_of": folder})
+    pipeline.load_csv_text(read_table(spark, folder, "raw_csv_lines"), run)
+    return run.read("mock_data")
 
 
 def raw_csv_schema_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,11 +69,10 @@ def attach(df: DataFrame, dim: DataFrame, key: str, take: Sequence[str],
     return df.join(right, df[key] == right["__dim_key"], "left").drop("__dim_key")
 
 
-def attach_to_few(few: DataFrame, dim: DataFrame, key: str, take: Sequence[str],
-                  bound: int) -> DataFrame:
-    """:func:`attach` for a result of at most ``bound`` rows (a top-k cut).
+def attach_to_few(few: DataFrame, dim: DataFrame, key: str, take: Sequence[str]) -> DataFrame:
+    """:func:`attach` for a result of a few rows (a top-k cut).
 
-    ``few`` is checkpointed first (at most ``bound`` rows, so the aggregation
+    ``few`` is checkpointed first (so the aggregation
     behind it runs once), then the dimension is reduced to the matching ids
     by a semi-join that broadcasts only those ids. A dimension that grows
     with the data is thus never shuffled or broadcast whole for a handful of
@@ -81,6 +80,6 @@ def attach_to_few(few: DataFrame, dim: DataFrame, key: str, take: Sequence[str],
     """
     few = materialise(few)
     ids = F.broadcast(few.select(F.col(key).alias("__few_key")).where(
-        F.col("__few_key").isNotNull()).limit(bound))
+        F.col("__few_key").isNotNull()))
     reduced = dim.join(ids, dim[key] == ids["__few_key"], "left_semi")
     return attach(few, reduced, key, take)

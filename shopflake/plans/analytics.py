@@ -201,14 +201,22 @@ def revenue_running_total_by_year(fact: DataFrame) -> DataFrame:
 
 # --- multi-level totals ---------------------------------------------------------------
 
+def _and_empty_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``real`` = 1 and one row of NULLs with 0, so even no rows have a total."""
+    empty = rows.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], F.lit(0).alias("real"))
+    return rows.withColumn("real", F.lit(1)).unionByName(empty)
+
+
 def revenue_rollup_country_city(fact: DataFrame, store: DataFrame, city: DataFrame,
                                 country: DataFrame) -> DataFrame:
     """Store revenue by (country, city), per country and in total, with a level label."""
     per_store = fact.groupBy("store_id").agg(F.sum("total_price").alias("rev"))
     placed = attach(per_store, _place_of_stores(store, city, country), "store_id",
                     ["city_name", "country_name"])
-    rolled = placed.rollup("country_name", "city_name").agg(
-        revenue("rev").alias("total_revenue"), F.grouping_id().alias("gid"))
+    rolled = _and_empty_row(placed).rollup("country_name", "city_name").agg(
+        revenue("rev").alias("total_revenue"), F.grouping_id().alias("gid"),
+        F.sum("real").alias("real")).where("real > 0 or gid = 3")
     level = (F.when(F.col("gid") == 0, "city").when(F.col("gid") == 1, "country")
              .otherwise("total"))
     return rolled.select(level.alias("level"), "country_name", "city_name", "total_revenue")
@@ -221,9 +229,11 @@ def revenue_cube_category_year(fact: DataFrame, product: DataFrame,
         F.sum("total_price").alias("rev"), F.count(F.lit(1)).alias("n"))
     labelled = attach(per, _category_of_products(product, category), "product_id",
                       ["product_category"])
-    cubed = labelled.cube("product_category", "year").agg(
-        revenue("rev").alias("total_revenue"), F.sum("n").cast("bigint").alias("orders_cnt"),
-        F.grouping("product_category").alias("gc"), F.grouping("year").alias("gy"))
+    cubed = _and_empty_row(labelled).cube("product_category", "year").agg(
+        revenue("rev").alias("total_revenue"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orders_cnt"),
+        F.grouping("product_category").alias("gc"), F.grouping("year").alias("gy"),
+        F.sum("real").alias("real")).where("real > 0 or gc + gy = 2")
     return cubed.select("product_category", F.col("year").cast("int"),
                         (F.col("gc") == 1).alias("cat_all"), (F.col("gy") == 1).alias("year_all"),
                         "total_revenue", "orders_cnt")

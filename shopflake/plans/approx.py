@@ -24,16 +24,14 @@ def approx_customers_by_country(fact: DataFrame, customer: DataFrame,
                                 country: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per customer country (NULL included).
 
-    Each sale row is labelled with its country by a join to the customer
-    dimension (broadcast when it is small enough, salted for NULL ids
-    otherwise); the distinct count is then a sketch per country.
+    Sale rows are reduced to the distinct customers before these are labelled
+    with their country; the distinct count is then a sketch per country.
     """
     places = resolve(customer.select("customer_id", "country_id"), country,
                      [("country_id", "country_id")], ["country_name"])
-    labelled = resolve(fact.select("sale_id", "customer_id"),
+    labelled = resolve(fact.select("customer_id").distinct(),
                        places.select("customer_id", "country_name"),
-                       [("customer_id", "customer_id")], ["country_name"],
-                       salt_from=F.col("sale_id"))
+                       [("customer_id", "customer_id")], ["country_name"])
     return labelled.groupBy("country_name").agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("customers_cnt"))
 

@@ -70,7 +70,7 @@ def product_top10_sold(fact: DataFrame | Rollups, product: DataFrame) -> DataFra
     per_product = Rollups.of(fact).product.select(
         "product_id", F.col("qty").alias("total_quantity"), F.col("rev").alias("total_revenue"))
     best = top_k(per_product, "total_quantity", 10, ["product_id"])
-    out = attach_to_few(best, product, "product_id", ["name"], 10).withColumnRenamed(
+    out = attach_to_few(best, product, "product_id", ["name"]).withColumnRenamed(
         "name", "product_name")
     return conform(out, "product_top10_sold")
 
@@ -104,7 +104,7 @@ def customer_top10_total_spent(fact: DataFrame | Rollups, customer: DataFrame) -
     per_customer = Rollups.of(fact).customer.select("customer_id",
                                                     F.col("rev").alias("total_spent"))
     best = top_k(per_customer, "total_spent", 10, ["customer_id"])
-    out = attach_to_few(best, customer, "customer_id", ["first_name", "last_name"], 10)
+    out = attach_to_few(best, customer, "customer_id", ["first_name", "last_name"])
     return conform(out, "customer_top10_total_spent")
 
 
@@ -157,7 +157,7 @@ def time_avg_order_by_month(fact: DataFrame | Rollups) -> DataFrame:
 def store_top5_revenue(fact: DataFrame | Rollups, store: DataFrame) -> DataFrame:
     per_store = Rollups.of(fact).store.select("store_id", F.col("rev").alias("total_revenue"))
     best = top_k(per_store, "total_revenue", 5, ["store_id"])
-    out = attach_to_few(best, store, "store_id", ["name"], 5).withColumnRenamed(
+    out = attach_to_few(best, store, "store_id", ["name"]).withColumnRenamed(
         "name", "store_name")
     return conform(out, "store_top5_revenue")
 
@@ -184,7 +184,7 @@ def supplier_top5_revenue(fact: DataFrame | Rollups, supplier: DataFrame) -> Dat
     per_supplier = Rollups.of(fact).supplier.select("supplier_id",
                                                     F.col("rev").alias("total_revenue"))
     best = top_k(per_supplier, "total_revenue", 5, ["supplier_id"])
-    out = attach_to_few(best, supplier, "supplier_id", ["name"], 5).withColumnRenamed(
+    out = attach_to_few(best, supplier, "supplier_id", ["name"]).withColumnRenamed(
         "name", "supplier_name")
     return conform(out, "supplier_top5_revenue")
 

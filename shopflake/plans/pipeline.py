@@ -143,16 +143,16 @@ def current_run(spark: SparkSession, root: str) -> Run:
 # --- CSV text to raw lines --------------------------------------------------------------
 
 def load_csv_text(lines: DataFrame, run: Run) -> tuple[dict, DataFrame]:
-    """Write accepted raw lines as ``mock_data`` and return the rejected files.
+    """Write accepted raw lines as ``mock_data`` and the faulty files as ``rejected_files``.
 
     The parsed records are checkpointed once, so rejection and typing read
     the same parse instead of parsing twice.
     """
     checked = materialise(csv_text.typed_records(lines))
-    rejected = csv_text.rejected_files(checked)
-    for r in rejected.collect():
-        log.warning("rejected file %s: %d faulty records, first at line %s (%s: %s)",
-                    r.file_name, r.faulty_records, r.first_line, r.first_column, r.first_reason)
+    marker = run.write("rejected_files", csv_text.rejected_files(checked))
+    rejected = run.read("rejected_files")
+    if marker["rows"]:
+        log.warning("%d files rejected, listed in %s", marker["rows"], marker["path"])
     # rows leave the parse in shuffle order; sorting each partition by file and
     # line makes the written table, and so the sale ids, the same on every run
     accepted = csv_text.accepted_rows(checked, rejected, keep=("file_name", "line_no"))
@@ -197,8 +197,11 @@ def _snowflake_steps(raw: DataFrame, run: Run) -> dict[str, Callable[[], DataFra
     }
 
 
-def check_snowflake(tables: dict[str, DataFrame]) -> None:
-    """Raise :class:`IntegrityError` when any key, NULL or reference rule breaks."""
+def check_snowflake(tables: dict[str, DataFrame], run: Run) -> None:
+    """Raise :class:`IntegrityError` when any key, NULL or reference rule breaks.
+
+    All violations are listed in a table ``violations`` of ``run``.
+    """
     problems = audits.snowflake_key_violations(tables).select(
         F.concat_ws(" ", F.lit("duplicate"), "table_name", "key_columns", "key_value")
         .alias("problem"))
@@ -207,9 +210,9 @@ def check_snowflake(tables: dict[str, DataFrame]) -> None:
     problems = problems.unionByName(audits.snowflake_orphan_references(tables).select(
         F.concat_ws(" ", F.lit("orphan"), "child_table", "child_column",
                     F.col("missing_id").cast("string")).alias("problem")))
-    found = [r[0] for r in problems.limit(20).collect()]
-    if found:
-        raise IntegrityError("; ".join(found))
+    marker = run.write("violations", problems)
+    if marker["rows"]:
+        raise IntegrityError(f"{marker['rows']} violations, listed in {marker['path']}")
 
 
 def normalize(raw: DataFrame, run: Run,
@@ -239,7 +242,7 @@ def normalize(raw: DataFrame, run: Run,
             else:
                 markers[table] = marker
         markers.update(in_parallel(todo))
-    check_snowflake({t: run.read(t) for t in schemas.SNOWFLAKE_ORDER})
+    check_snowflake({t: run.read(t) for t in schemas.SNOWFLAKE_ORDER}, run)
     return [(t, int(markers[t]["rows"])) for t in schemas.SNOWFLAKE_ORDER]
 
 

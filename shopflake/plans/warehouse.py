@@ -193,14 +193,14 @@ def build_dim_supplier(raw: DataFrame, cities: DataFrame) -> DataFrame:
 # --- fact --------------------------------------------------------------------------------
 
 def build_sales_fact(raw: DataFrame, stores: DataFrame, suppliers: DataFrame,
-                     raw_is_scan: bool = True) -> DataFrame:
+                     raw_is_scan: bool = False) -> DataFrame:
     """One fact row per raw line: ids and measures pass through unchanged.
 
     ``stores`` and ``suppliers`` are member tables with natural keys
     (:func:`store_members`, :func:`supplier_members`). The sale id is
-    assigned right after the scan, whose splits are fixed; pass
-    ``raw_is_scan=False`` for any other input (for example one with a
-    shuffle), and the lines are checkpointed first. Lines with an
+    assigned in two passes over the lines, which are checkpointed first so
+    that both see the same partitions: a scan may be split anew when executors
+    join in between. Pass ``raw_is_scan=True`` only where that can't happen. Lines with an
     incomplete store or supplier key are salted by that id so they do not
     pile up on one reducer.
     """

@@ -8,12 +8,13 @@ tests and single-machine runs work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from shopflake.sources import storage
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -52,17 +53,10 @@ def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables.
 
     A table is either a single ``name.parquet`` file/folder or a ``name``
-    folder; the first that exists wins, and ``name.parquet`` is the default
-    for remote paths that cannot be checked from the driver.
+    folder; the first that exists in the session's file systems wins.
     """
-    folder = folder.rstrip("/")
-    plain = f"{folder}/{name}"
-    with_suffix = f"{folder}/{name}.parquet"
-    if "://" in folder and not folder.startswith("file://"):
-        return with_suffix
-    local = folder[len("file://"):] if folder.startswith("file://") else folder
-    if os.path.exists(f"{local}/{name}.parquet"):
-        return with_suffix
-    if os.path.exists(f"{local}/{name}"):
+    plain, with_suffix = f"{folder.rstrip('/')}/{name}", f"{folder.rstrip('/')}/{name}.parquet"
+    spark = SparkSession.active()
+    if not storage.exists(spark, with_suffix) and storage.exists(spark, plain):
         return plain
     return with_suffix

@@ -32,7 +32,8 @@ N_COLUMNS = len(schemas.RAW_COLUMNS)
 
 # A field: a quoted run (doubled quotes inside) or an unquoted run without commas.
 # Every field is preceded by a comma, so each record gets one prepended.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Text between a closing quote and the next comma still belongs to the field.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
@@ -42,13 +43,14 @@ INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``(file_name, line_no, line)`` for every physical line of text files.
 
+    ``file_name`` is the file's whole path, as folders may hold files of one name.
     Files are read split by split. Each split is one task that reads its
     lines in order; the line number is the position inside the split plus
     the number of lines in the earlier splits of the same file (a running
     sum over one row per split).
     """
     raw = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"))
@@ -136,11 +138,12 @@ def split_fields(records: DataFrame) -> DataFrame:
 
 
 def _unquote_sql(token: str) -> str:
-    """SQL for a token's value: NULL if unquoted empty, inner text if quoted."""
+    """SQL for a token's value: NULL if unquoted empty, without its outer quotes if quoted."""
+    parts = '(?s)^"((?:[^"]++|"")*+)"(.*)$'
     return (f"CASE WHEN {token} IS NULL OR {token} = '' THEN CAST(NULL AS STRING) "
             f"WHEN startswith({token}, '\"') THEN "
-            f"replace(regexp_extract({token}, '(?s)^\"(.*)\"$', 1), '\"\"', '\"') "
-            f"ELSE {token} END")
+            f"concat(replace(regexp_extract({token}, '{parts}', 1), '\"\"', '\"'), "
+            f"regexp_extract({token}, '{parts}', 2)) ELSE {token} END")
 
 
 # --- 3. types -----------------------------------------------------------------------------

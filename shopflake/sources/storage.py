@@ -7,6 +7,8 @@ every scheme Spark can read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,16 +24,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; never replaces an existing one.
 
-    Written to a side file and renamed into place, so readers see the whole
-    file or nothing.
+    Written to a side file of its own and renamed into place, so readers see
+    the whole file or nothing, and a side file that a stopped writer left
+    behind is in nobody's way.
     """
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         raise FileExistsError(path)
-    _, tmp = _fs_path(spark, f"{path}.inprogress")
+    _, tmp = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.inprogress")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))

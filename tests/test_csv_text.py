@@ -120,7 +120,8 @@ def test_reading_files_gives_the_same_lines(spark, lines, scratch_dir):
     for name, ls in by_file.items():
         with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("".join(line + "\n" for _, line in sorted(ls)))
-    read = csv_text.read_text_lines(spark, scratch_dir)
+    read = csv_text.read_text_lines(spark, scratch_dir).withColumn(
+        "file_name", F.element_at(F.split("file_name", "/"), -1))
     strip = F.regexp_replace("line", "\r$", "")
     want = lines.select("file_name", "line_no", strip.alias("line"))
     got = read.select("file_name", "line_no", strip.alias("line"))
