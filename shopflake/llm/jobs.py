@@ -84,12 +84,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
-    docs, model = read(spark, folder, "documents"), read_model(None, PIECE_MODEL)
-    ids = pieces.encode_pieces(spark, model, F.col("text"))
-    coded = docs.select("doc_id", "text", ids.alias("ids"))
-    decoded = pieces.decode_pieces(spark, model, F.col("ids"))
-    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
-                        decoded.eqNullSafe(F.coalesce("text", F.lit(""))).alias("restored"))
+    return pieces.code_documents(read(spark, folder, "documents"), read_model(None, PIECE_MODEL))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflake.llm.word_ids import Memo
@@ -29,8 +29,10 @@ _SPACE = "▁"
 #: Spaces and the word behind them, as the pieces see them.
 split_words = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
 #: Words and pairs of pieces that a worker remembers.
-_WORDS = 400_000
-_PAIRS = 1_000_000
+_WORDS = 300_000
+_PAIRS = 300_000
+#: Texts whose ids are held at a time.
+_TEXTS = 500
 
 
 def read_model(folder: str | None, name: str) -> bytes:
@@ -195,6 +197,33 @@ def per_worker(spark: SparkSession, model: bytes, build: Callable[[PieceModel],
     return get
 
 
+def code_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """``doc_id, ids, restored`` for each row: its ids, and whether they decode to its text.
+
+    A null or empty text has no ids and counts as restored; so does a text whose only loss is that
+    the model reads its space sign as a space. Repeated rows are coded each.
+    """
+    codec = per_worker(docs.sparkSession, model, PieceCodec)
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())),
+                        ("restored", pa.bool_())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = codec().encode, codec().decode
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                texts = part.column(1).to_pylist()
+                ids = [encode(t) for t in texts]
+                same = [decode(i) == (t or "").replace(_SPACE, " ")
+                        for i, t in zip(ids, texts, strict=True)]
+                yield pa.record_batch([part.column(0), pa.array(ids, schema.field(1).type),
+                                       pa.array(same, pa.bool_())], schema=schema)
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
+                       ).mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
+
+
 def encode_pieces(spark: SparkSession, model: bytes, text: Column) -> Column:
     """Ids of each text as ``array<int>``; a null or empty text has none."""
     codec = per_worker(spark, model, PieceCodec)

@@ -63,7 +63,9 @@ def test_columns_and_counts_over_a_table(spark, content, model):
     ids = docs.select("doc_id", pieces.encode_pieces(spark, content, F.col("text")).alias("ids"))
     back = ids.select("doc_id", "ids", pieces.decode_pieces(spark, content, F.col("ids")).alias("t"))
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, content).collect()}
+    coded = {r.doc_id: r for r in pieces.code_documents(docs, content).collect()}
     for r in back.collect():
+        assert coded[r.doc_id].ids == r.ids and coded[r.doc_id].restored
         assert r.ids == model.library.encode(texts[r.doc_id] or "")
         assert r.t == (texts[r.doc_id] or "") and counts[r.doc_id] == len(r.ids)
     assert token_counts.count_tokens(spark.createDataFrame([], DOCS), content).count() == 0
