@@ -22,7 +22,7 @@ from shopflake.functions.money import ratio_half_up, revenue
 from shopflake.functions.stats import safe_corr
 from shopflake.operators.lookups import attach, attach_to_few
 from shopflake.operators.topk import top_k
-from shopflake.operators.keys import materialise
+from shopflake.operators.keys import materialise, number_rows
 from shopflake.plans.rollups import Rollups
 
 
@@ -308,12 +308,13 @@ def inspection_previews(tables: dict[str, DataFrame]) -> DataFrame:
         df = compute_mart(name, tables, rollups)
         sort = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
                 for c, asc in order] + [F.col(c).asc_nulls_last() for c in key or df.columns]
-        shown = df.orderBy(*sort)
         if limit:
-            shown = shown.limit(limit)
-        w = Window.orderBy(*sort)
+            shown = df.orderBy(*sort).limit(limit).withColumn(
+                "__position", F.row_number().over(Window.orderBy(*sort)))
+        else:  # shown whole, so numbered without a window over all rows
+            shown = number_rows(df.orderBy(*sort), "__position")
         frames.append(shown.select(
-            F.lit(name).alias("mart"), F.row_number().over(w).alias("position"),
+            F.lit(name).alias("mart"), F.col("__position").cast("int").alias("position"),
             F.to_json(F.struct(*df.columns)).alias("row")))
     out = frames[0]
     for f in frames[1:]:

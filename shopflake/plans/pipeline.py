@@ -64,8 +64,11 @@ SNOWFLAKE_LEVELS = [
 ]
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet to a new folder, optionally sorted; returns its row count.
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
+                split_by: list[str] | None = None) -> int:
+    """Write ``df`` as Parquet to a new folder; returns its row count.
+
+    ``sort_by`` orders the rows, ``split_by`` gives each value a folder of its own.
 
     The count is observed while writing (the observation is the last step
     before the sink, so a sort's sampling pass is not counted), so no second
@@ -74,7 +77,8 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> i
     if sort_by:
         df = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
     observed = Observation()
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.partitionBy(
+        *split_by or []).mode("errorifexists").parquet(path)
     return int(observed.get["rows"])
 
 
@@ -109,10 +113,11 @@ class Run:
         text = storage.read_text(self.spark, f"{self.folder}/_progress/{table}")
         return json.loads(text) if text else None
 
-    def write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> dict:
+    def write(self, table: str, df: DataFrame, sort_by: list[str] | None = None,
+              split_by: list[str] | None = None) -> dict:
         """Write ``table`` into a fresh attempt folder and mark it finished."""
         path = f"{self.folder}/{table}/attempt-{uuid.uuid4().hex[:8]}"
-        rows = write_table(df, path, sort_by)
+        rows = write_table(df, path, sort_by, split_by)
         marker = {"table": table, "path": path, "rows": rows}
         storage.create_text(self.spark, f"{self.folder}/_progress/{table}", json.dumps(marker))
         log.info("%s: %d rows written to %s", table, rows, path)
@@ -274,7 +279,8 @@ def publish_marts(tables: dict[str, DataFrame], run: Run,
     are then independent, so their jobs are submitted together.
     """
     if run.finished("fact_rollups") is None:
-        run.write("fact_rollups", Rollups.shared(tables["sales_fact"]).shared_table)
+        run.write("fact_rollups", Rollups.shared(tables["sales_fact"]).shared_table,
+                  split_by=["grain_id"])
     rollups = Rollups(tables["sales_fact"], run.read("fact_rollups"))
     def publish(name: str, key: list[str]) -> Callable[[], dict]:
         def task() -> dict:

@@ -64,10 +64,6 @@ class Rollups:
             *_measures(), F.grouping_id(*[F.col(k) for k in KEYS]).alias("grain_id"))
         return cls(fact, agg)
 
-    def with_shared(self, shared: DataFrame) -> "Rollups":
-        """The same rollups reading grains from a materialised shared aggregate."""
-        return Rollups(self.fact, shared)
-
     @property
     def shared_table(self) -> DataFrame | None:
         return self._shared

@@ -10,7 +10,6 @@ cluster's classpath; credentials come from the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -38,12 +37,7 @@ def jdbc_write(df: DataFrame, url: str, table: str, properties: dict[str, str],
                mode: str = "append", batch_size: int = 10000,
                max_connections: int | None = None) -> None:
     """Write ``df`` into ``table``; ``max_connections`` caps parallel inserts."""
-    if max_connections is not None and df.rdd.getNumPartitions() > max_connections:
-        df = df.coalesce(max_connections)
     props = {**properties, "batchsize": str(batch_size)}
+    if max_connections is not None:
+        props["numPartitions"] = str(max_connections)
     df.write.jdbc(url, table, mode=mode, properties=props)
-
-
-def conform_for_write(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select and cast ``df`` to a declared ``[(name, type)]`` layout before writing."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -79,3 +80,15 @@ def test_text_behind_a_closing_quote_is_kept(spark):
         "file_name string, line_no bigint, line string")
     row = csv_text.load_raw_lines(lines).first()
     assert row[1:3] == ('a "b" cdef', "x")
+
+
+def test_previews_number_each_mart_and_show_all_extreme_ratings(spark, sf0001):
+    shown = {}
+    for r in jobs.mart_inspection_previews(spark, sf0001).collect():
+        shown.setdefault(r.mart, []).append(r)
+    for name, rows in shown.items():
+        rows.sort(key=lambda r: r.position)
+        assert [r.position for r in rows] == list(range(1, len(rows) + 1)), name
+    ratings = [json.loads(r.row)["rating"] for r in shown["quality_extreme_ratings"]]
+    whole = jobs.quality_extreme_ratings(spark, sf0001)
+    assert len(ratings) == whole.count() and len(set(ratings)) <= 2
