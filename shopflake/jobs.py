@@ -14,7 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflake import schemas
-from shopflake.plans import analytics, approx, audits, marts, pipeline, raw_quality, warehouse
+from shopflake.operators import checks
+from shopflake.plans import (
+    analytics,
+    approx,
+    audits,
+    marts,
+    pipeline,
+    planning,
+    raw_quality,
+    warehouse,
+)
 from shopflake.session import new_run_dir, table_path
 from shopflake.sources import csv_text
 from shopflake.sources.tables import read_snowflake, read_table, read_tables
@@ -264,6 +274,30 @@ def approx_active_customers_by_month(spark: SparkSession, folder: str) -> DataFr
     return approx.approx_active_customers_by_month(*_wh(spark, folder, "sales_fact"))
 
 
+# --- planning --------------------------------------------------------------------------------
+
+def late_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.late_sale_lines(*_wh(spark, folder, "sales_fact"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.product_abc_classes(*_wh(spark, folder, "sales_fact"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.customer_cohort_retention(*_wh(spark, folder, "sales_fact"))
+
+
+def forecast_product_units(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.forecast_product_units(*_wh(spark, folder, "sales_fact"))
+
+
+def typed_table_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of another system's sale lines that don't fit the staging table."""
+    return checks.values_out_of_range(read_table(spark, folder, "partner_sale_lines"),
+                                      schemas.RAW_COLUMNS, "line_id")
+
+
 # --- loading CSV export text ---------------------------------------------------------------
 
 def load_raw_csv_files(spark: SparkSession, folder: str) -> DataFrame:

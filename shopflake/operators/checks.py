@@ -89,3 +89,24 @@ def type_violations(df: DataFrame, columns: Sequence[tuple[str, str, int | None]
         for i, (name, reason, _) in enumerate(checks)])).alias("v"))
     return stacked.select(F.lit(table).alias("table_name"), "v.column_name", "v.reason",
                           "v.rows").where(F.col("rows") > 0)
+
+
+def values_out_of_range(df: DataFrame, columns: Sequence[tuple[str, str, int | None]],
+                        key: str) -> DataFrame:
+    """``key, column_name, reason`` for each value that doesn't fit its declared column.
+
+    ``columns`` is ``[(name, type, max_len)]``. A string is ``too_long`` above ``max_len``
+    characters and a number is an ``overflow`` outside its type.
+    """
+    found = []
+    for name, typ, limit in columns:
+        if typ == "string" and limit:
+            bad, reason = F.char_length(name) > limit, "too_long"
+        elif typ == "int" or typ.startswith("decimal"):
+            bad, reason = F.col(name).isNotNull() & F.col(name).try_cast(typ).isNull(), "overflow"
+        else:
+            continue
+        found.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
+                                          F.lit(reason).alias("reason"))))
+    faults = F.explode(F.filter(F.array(*found), lambda f: f.isNotNull()))
+    return df.select(key, faults.alias("fault")).select(key, "fault.*")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflake import schemas
+from shopflake.operators.checks import values_out_of_range
 from shopflake.operators.keys import materialise
 from shopflake.plans import audits, marts, warehouse
 from shopflake.plans.parallel import in_parallel
@@ -251,6 +252,18 @@ def normalize(raw: DataFrame, run: Run,
     return [(t, int(markers[t]["rows"])) for t in schemas.SNOWFLAKE_ORDER]
 
 
+def stage_typed_lines(lines: DataFrame, key: str, run: Run) -> DataFrame:
+    """Sale lines of another system's typed table as raw lines, ready for :func:`normalize`.
+
+    If a value doesn't fit the staging table, all such values are listed in ``type_violations``
+    of ``run`` and :class:`IntegrityError` is raised, so that nothing of the table is normalised.
+    """
+    marker = run.write("type_violations", values_out_of_range(lines, schemas.RAW_COLUMNS, key))
+    if marker["rows"]:
+        raise IntegrityError(f"{marker['rows']} values don't fit, listed in {marker['path']}")
+    return lines.select(*[F.col(c).cast(t) for c, t, _ in schemas.RAW_COLUMNS])
+
+
 def normalize_to_snowflake(spark: SparkSession, raw_path: str, root: str,
                            resume: bool = True,
                            on_table_written: Callable[[str], None] | None = None) -> DataFrame:
