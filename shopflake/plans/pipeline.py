@@ -124,6 +124,14 @@ class Run:
         log.info("%s: %d rows written to %s", table, rows, path)
         return marker
 
+    def report(self, name: str, df: DataFrame) -> tuple[int, str]:
+        """Write ``df`` to a new folder of this run; its row count and path.
+
+        Unlike a table it isn't marked as finished, so a resumed run makes it anew.
+        """
+        path = f"{self.folder}/{name}/attempt-{uuid.uuid4().hex[:8]}"
+        return write_table(df, path), path
+
     def read(self, table: str) -> DataFrame:
         marker = self.finished(table)
         if marker is None:
@@ -155,10 +163,10 @@ def load_csv_text(lines: DataFrame, run: Run) -> tuple[dict, DataFrame]:
     the same parse instead of parsing twice.
     """
     checked = materialise(csv_text.typed_records(lines))
-    marker = run.write("rejected_files", csv_text.rejected_files(checked))
-    rejected = run.read("rejected_files")
-    if marker["rows"]:
-        log.warning("%d files rejected, listed in %s", marker["rows"], marker["path"])
+    faulty, path = run.report("rejected_files", csv_text.rejected_files(checked))
+    rejected = checked.sparkSession.read.parquet(path)
+    if faulty:
+        log.warning("%d files rejected, listed in %s", faulty, path)
     # rows leave the parse in shuffle order; sorting each partition by file and
     # line makes the written table, and so the sale ids, the same on every run
     accepted = csv_text.accepted_rows(checked, rejected, keep=("file_name", "line_no"))
@@ -216,9 +224,9 @@ def check_snowflake(tables: dict[str, DataFrame], run: Run) -> None:
     problems = problems.unionByName(audits.snowflake_orphan_references(tables).select(
         F.concat_ws(" ", F.lit("orphan"), "child_table", "child_column",
                     F.col("missing_id").cast("string")).alias("problem")))
-    marker = run.write("violations", problems)
-    if marker["rows"]:
-        raise IntegrityError(f"{marker['rows']} violations, listed in {marker['path']}")
+    count, path = run.report("violations", problems)
+    if count:
+        raise IntegrityError(f"{count} violations, listed in {path}")
 
 
 def normalize(raw: DataFrame, run: Run,
@@ -258,9 +266,10 @@ def stage_typed_lines(lines: DataFrame, key: str, run: Run) -> DataFrame:
     If a value doesn't fit the staging table, all such values are listed in ``type_violations``
     of ``run`` and :class:`IntegrityError` is raised, so that nothing of the table is normalised.
     """
-    marker = run.write("type_violations", values_out_of_range(lines, schemas.RAW_COLUMNS, key))
-    if marker["rows"]:
-        raise IntegrityError(f"{marker['rows']} values don't fit, listed in {marker['path']}")
+    count, path = run.report("type_violations",
+                             values_out_of_range(lines, schemas.RAW_COLUMNS, key))
+    if count:
+        raise IntegrityError(f"{count} values don't fit, listed in {path}")
     return lines.select(*[F.col(c).cast(t) for c, t, _ in schemas.RAW_COLUMNS])
 
 

@@ -82,12 +82,16 @@ def test_end_to_end_counts(spark, folder, scratch_dir):
     assert counts["mock_data"] == counts["sales_fact"]
 
 
-def test_integrity_failure_blocks_publishing(spark, folder):
+def test_integrity_failure_blocks_publishing(spark, folder, scratch_dir):
     tables = {t: read_table(spark, folder, t) for t in schemas.SNOWFLAKE_ORDER}
     broken = dict(tables)
-    broken["dim_country"] = tables["dim_country"].unionByName(tables["dim_country"].limit(1))
-    with pytest.raises(pipeline.IntegrityError):
-        pipeline.check_snowflake(broken)
+    broken["dim_country"] = tables["dim_country"].unionByName(tables["dim_country"].limit(30))
+    run = pipeline.Run.start(spark, scratch_dir, {"of": "broken"})
+    for _ in range(2):  # a resumed run checks again
+        with pytest.raises(pipeline.IntegrityError, match="listed in ") as error:
+            pipeline.check_snowflake(broken, run)
+        listed = spark.read.parquet(str(error.value).rpartition("listed in ")[2])
+        assert listed.where("problem like 'duplicate dim_country%'").count() >= 30
 
 
 def test_second_end_to_end_run_yields_the_same_tables(spark, folder, scratch_dir):
