@@ -37,6 +37,7 @@ from shopflake.operators.keys import materialise
 from shopflake.plans import audits, marts, warehouse
 from shopflake.plans.parallel import in_parallel
 from shopflake.plans.rollups import Rollups
+from shopflake.session import new_run_dir
 from shopflake.sources import csv_text, storage
 
 log = logging.getLogger(__name__)
@@ -211,10 +212,11 @@ def _snowflake_steps(raw: DataFrame, run: Run) -> dict[str, Callable[[], DataFra
     }
 
 
-def check_snowflake(tables: dict[str, DataFrame], run: Run) -> None:
+def check_snowflake(tables: dict[str, DataFrame], run: Run | None = None) -> None:
     """Raise :class:`IntegrityError` when any key, NULL or reference rule breaks.
 
-    All violations are listed in a table ``violations`` of ``run``.
+    All violations are listed in a table ``violations`` of ``run``, or of a new folder in the
+    session's shared folder.
     """
     problems = audits.snowflake_key_violations(tables).select(
         F.concat_ws(" ", F.lit("duplicate"), "table_name", "key_columns", "key_value")
@@ -224,7 +226,11 @@ def check_snowflake(tables: dict[str, DataFrame], run: Run) -> None:
     problems = problems.unionByName(audits.snowflake_orphan_references(tables).select(
         F.concat_ws(" ", F.lit("orphan"), "child_table", "child_column",
                     F.col("missing_id").cast("string")).alias("problem")))
-    count, path = run.report("violations", problems)
+    if run:
+        count, path = run.report("violations", problems)
+    else:
+        path = new_run_dir(problems.sparkSession, "violations")
+        count = write_table(problems, path)
     if count:
         raise IntegrityError(f"{count} violations, listed in {path}")
 
