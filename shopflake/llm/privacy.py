@@ -46,6 +46,8 @@ MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]",
 
 MIN_CONTEXTS = 3
 MIN_CONTEXT_SHARE = 0.5
+#: Words that together tell one surrounding from another.
+CONTEXT_WORDS = 4
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 #: Characters on either side of an entity whose words are looked at, and the words that count.
@@ -118,8 +120,9 @@ def personal_data(text: Column) -> Column:
 def _near_words(spans: DataFrame) -> DataFrame:
     """``(entity, term, context)`` for each word near a span.
 
-    ``context`` is the word with the least hash among the others there, which lightly edited
-    copies of a passage mostly share.
+    ``context`` stands for the few words with the least hashes among the others there. Lightly
+    edited copies of a passage mostly share them; different passages hardly ever do, however
+    many there are.
     """
     start, stop = F.col("span.start"), F.col("span.stop")
     first = F.greatest(start - NEAR, F.lit(0))
@@ -134,8 +137,8 @@ def _near_words(spans: DataFrame) -> DataFrame:
             .select("entity", F.array_distinct(words).alias("words"))
             .select("entity", "words", F.explode("words").alias("term")))
     others = F.array_remove("words", F.col("term"))
-    return near.select("entity", "term", F.coalesce(
-        F.array_min(F.transform(others, lambda w: F.xxhash64(w))), F.lit(0)).alias("context"))
+    least = F.slice(F.array_sort(F.transform(others, lambda w: F.xxhash64(w))), 1, CONTEXT_WORDS)
+    return near.select("entity", "term", F.xxhash64(least).alias("context"))
 
 
 def _words(docs: DataFrame, *keep: str) -> DataFrame:

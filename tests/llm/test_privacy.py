@@ -73,6 +73,18 @@ def test_words_used_only_near_an_address_are_found_everywhere(spark):
     assert masked[101] == texts[101]
 
 
+def test_a_name_near_an_address_in_thousands_of_documents_is_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=7)) for _ in range(20_000)]
+    weights = [1 / k for k in range(1, len(words) + 1)]
+    texts = [" ".join(rng.choices(words, weights, k=20)) for _ in range(8000)]
+    for k in range(0, len(texts), 2):
+        texts[k] = f"{texts[k][:80]} Quentavio q@example.com {texts[k][80:]}"
+    docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(texts)], DOCS)
+    masked = privacy.mask_private(docs).where(F.col("text").contains("Quentavio"))
+    assert masked.count() == 0
+
+
 def test_copies_of_one_passage_do_not_condemn_its_words(spark):
     texts = [f"plain text number {i}" for i in range(300)] + ["Ask Brandolyn, b@example.org now"] * 9
     docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(texts)], DOCS)
