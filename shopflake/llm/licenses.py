@@ -5,8 +5,9 @@ windows of its own length anywhere in a document, so a notice is found in the
 middle of a long text. With ``a`` and ``b`` bigrams on either side and ``s`` in
 common the coefficient is ``2 s / (a + b)``; a template is therefore left out at
 once if the document is too short to reach the threshold with it, or holds too
-few bigrams that any template has. Where windows of several templates overlap,
-the closest match stays.
+few of its bigrams. Where windows of several templates overlap, the closest match
+stays: the one with the most bigrams in common, less those that differ. A licence
+with a few changed words thus wins over a shorter one that it contains unchanged.
 """
 
 from __future__ import annotations
@@ -46,15 +47,21 @@ class Scanner:
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
         self._threshold = threshold
-        self._templates = [(name, grams, np.unique(grams)) for name, text in templates
+        self._templates = [(name, grams) for name, text in templates
                            if len(grams := bigrams(text))]
-        self._any = np.unique(np.concatenate([g for _, g, _ in self._templates] or [bigrams("")]))
+        self._any = np.unique(np.concatenate([g for _, g in self._templates] or [bigrams("")]))
+        self._has = np.array([np.isin(self._any, g) for _, g in self._templates])
 
-    def _windows(self, grams: np.ndarray, template: np.ndarray, distinct: np.ndarray
+    def _windows(self, grams: np.ndarray, template: np.ndarray, places: np.ndarray
                  ) -> Iterator[tuple[float, int, int]]:
-        """``(score, start, bigrams)`` of windows that reach the threshold, best places first."""
+        """``(score, start, bigrams)`` of windows that reach the threshold, best places first.
+
+        ``places`` are those of the template's bigrams in ``grams``.
+        """
         size = min(len(template), len(grams))
-        known = np.concatenate([[0], np.cumsum(np.isin(grams, distinct))])
+        known = np.zeros(len(grams) + 1, np.int64)
+        known[places + 1] = 1
+        known = known.cumsum()
         hits = known[size:] - known[:-size]
         need = self._threshold * (size + len(template)) / 2
         while len(hits) and hits.max() >= need:
@@ -72,15 +79,18 @@ class Scanner:
         if not len(grams) or not len(self._any):
             return []
         at = np.minimum(self._any.searchsorted(grams), len(self._any) - 1)
-        seen = np.count_nonzero(self._any[at] == grams)
+        places = np.flatnonzero(self._any[at] == grams)
+        has = self._has[:, at[places]]
         found = []
-        for name, template, distinct in self._templates:
+        for (name, template), own, seen in zip(self._templates, has, has.sum(axis=1), strict=True):
             least = self._threshold * len(template) / (2 - self._threshold)
             if min(len(grams), seen) >= least:
-                found += [(score, size, start, name) for score, start, size
-                          in self._windows(grams, template, distinct)]
+                for score, start, size in self._windows(grams, template, places[own]):
+                    closeness = (2 * score - 1) * (size + len(template)) / 2
+                    found.append((closeness, score, size, start, name))
         kept: list[tuple[str, float, int, int]] = []
-        for score, size, start, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+        for _, score, size, start, name in sorted(
+                found, key=lambda f: (-f[0], -f[1], -f[2], f[3], f[4])):
             if all(start > s + n - 1 or start + size < s for _, _, s, n in kept):
                 kept.append((name, score, start, size + 1))
         return sorted(kept, key=lambda k: k[2])

@@ -43,6 +43,40 @@ def test_edited_texts_match_trying_all_windows():
             assert not found or found[0][1] <= best
 
 
+def test_notices_get_their_own_licence_and_not_a_neighbour():
+    gnu = ("{} is free software; you can redistribute it and/or modify it under the terms of the "
+           "GNU {} as published by the Free Software Foundation; either version {} of the License, "
+           "or (at your option) any later version.")
+    cc = "This work is licensed under the Creative Commons Attribution{} License."
+    bsd = next(t for name, t in TEMPLATES if name == "BSD-2-Clause")
+    names = ("Neither the name of Example University nor the names of its contributors may be used "
+             "to endorse or promote products derived from this software without specific prior "
+             "written permission.")
+    notices = {
+        "GPL-2.0": gnu.format("Foo", "General Public License", 2),
+        "GPL-3.0": gnu.format("Foo", "General Public License", 3),
+        "LGPL-2.0": gnu.format("This library", "Library General Public License", 2),
+        "LGPL-2.1": gnu.format("This library", "Lesser General Public License", 2.1),
+        "LGPL-3.0": gnu.format("This library", "Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("This program", "Affero General Public License", 3),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": f"{bsd} 3. {names}",
+        "BSD-4-Clause": f"""{bsd} 3. All advertising materials mentioning features or use of this
+            software must display the following acknowledgement: This product includes software
+            developed by Example University. 4. {names}""",
+        "CC-BY-4.0": cc.format(" 4.0 International"),
+        "CC-BY-3.0": cc.format(" 3.0 Unported"),
+        "CC-BY-SA-4.0": cc.format("-ShareAlike 4.0 International"),
+        "CC-BY-NC-4.0": cc.format("-NonCommercial 4.0 International"),
+        "CC-BY-ND-4.0": cc.format("-NoDerivatives 4.0 International"),
+        "CC-BY-NC-SA-3.0": cc.format("-NonCommercial-ShareAlike 3.0 Unported"),
+        "CC-BY-NC-ND-4.0": cc.format("-NonCommercial-NoDerivatives 4.0 International"),
+    }
+    scan = Scanner(TEMPLATES, THRESHOLD).scan
+    for name, notice in notices.items():
+        assert [f[0] for f in scan(f"Some text. {notice} More text.")] == [name]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(ODD_TEXTS)], DOCS)
     assert find_licenses(docs).count() == 0
