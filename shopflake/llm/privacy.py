@@ -126,8 +126,11 @@ def _near_words(spans: DataFrame) -> DataFrame:
     """
     start, stop = F.col("span.start"), F.col("span.stop")
     first = F.greatest(start - NEAR, F.lit(0))
-    context = F.concat(F.substring("text", first + 1, start - first), F.lit(" | "),
-                       F.substring("text", stop + 1, F.lit(NEAR)))
+    # Words cut by the window don't count; a space marks where the text itself begins or ends.
+    context = F.concat(F.when(first == 0, " ").otherwise(""),
+                       F.substring("text", first + 1, start - first), F.lit(" | "),
+                       F.substring("text", stop + 1, F.lit(NEAR)),
+                       F.when(F.length("text") <= stop + NEAR, " ").otherwise(""))
     entity = F.concat_ws(":", "span.kind", F.lower(F.when(
         F.col("span.kind") == "email", F.col("span.value")).otherwise(
         F.regexp_replace("span.value", r"[^0-9.]", ""))))

@@ -73,6 +73,24 @@ def test_words_used_only_near_an_address_are_found_everywhere(spark):
     assert masked[101] == texts[101]
 
 
+def _masked_beside_address(spark, *lines):
+    """The text "Ask (name)", masked, where ``lines`` tell how the name stands elsewhere."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(400)]
+    name, *forms = lines
+    for k in range(30):
+        texts[k] = forms[k % len(forms)].format(name=name, text=texts[k])
+    docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate([*texts, f"Ask ({name})"])],
+                                 DOCS)
+    return privacy.mask_private(docs).where(F.col("doc_id") == len(texts)).first().text
+
+
+def test_names_that_open_or_end_a_text_are_found(spark):
+    assert _masked_beside_address(spark, "Quentavio", "{name}: q@example.com {text}",
+                                  "{text} q@example.com {name}") == "Ask ()"
+
+
 def test_a_name_near_an_address_in_thousands_of_documents_is_found(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("etaoinshrdlu", k=7)) for _ in range(20_000)]
