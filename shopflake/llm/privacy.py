@@ -50,9 +50,10 @@ MIN_CONTEXT_SHARE = 0.5
 CONTEXT_WORDS = 4
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-#: Characters on either side of an entity whose words are looked at, and the words that count.
+#: Characters on either side of an entity whose words are looked at. Words of any length count,
+#: as names can be short; common short words have a low exposure.
 NEAR = 60
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
 _SPAN = "array<struct<kind:string,start:int,stop:int,value:string>>"
 
 

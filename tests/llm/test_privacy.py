@@ -91,6 +91,11 @@ def test_names_that_open_or_end_a_text_are_found(spark):
                                   "{text} q@example.com {name}") == "Ask ()"
 
 
+def test_short_names_are_found(spark):
+    for name in ("Kim", "李雷"):
+        assert _masked_beside_address(spark, name, "Hi, {name} <k@example.com> {text}") == "Ask ()"
+
+
 def test_a_name_near_an_address_in_thousands_of_documents_is_found(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("etaoinshrdlu", k=7)) for _ in range(20_000)]
