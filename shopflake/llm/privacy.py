@@ -9,7 +9,8 @@ documents that hold an entity ``e``, and that hold ``e`` near the word ``t``,
 
     exposure(e, t) = log(p(e | t) / p(e)) / -log p(e)
 
-is 0 if the word says nothing about the entity and 1 if it names it. Words
+is 0 if the word says nothing about the entity and 1 if it names it; ``p(e)``
+counts as at least ``RAREST``. Words
 above ``GENERALISE_AT`` are replaced by a general mark wherever they occur, and
 those above ``REMOVE_AT`` are removed. A word counts only if it was seen with
 the entity in at least ``MIN_CONTEXTS`` different surroundings, and mostly in
@@ -50,6 +51,10 @@ MIN_CONTEXT_SHARE = 0.5
 CONTEXT_WORDS = 4
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
+#: Rarer entities count as if this share of documents held them. A quarter of a word's documents
+#: must then have it near the entity before it is generalised, and 71 % before it is removed,
+#: however many unrelated documents there are.
+RAREST = 1 / 1000
 #: Characters on either side of an entity whose words are looked at. Words of any length count,
 #: as names can be short; common short words have a low exposure.
 NEAR = 60
@@ -119,7 +124,7 @@ def personal_data(text: Column) -> Column:
 
 
 def _near_words(spans: DataFrame) -> DataFrame:
-    """``(entity, term, context)`` for each word near a span.
+    """``(doc, entity, term, context)`` for each word near a span.
 
     ``context`` stands for the few words with the least hashes among the others there. Lightly
     edited copies of a passage mostly share them; different passages hardly ever do, however
@@ -137,12 +142,12 @@ def _near_words(spans: DataFrame) -> DataFrame:
         F.regexp_replace("span.value", r"[^0-9.]", ""))))
     words = F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}]){WORD}(?=[^\p{{L}}])"),
                                  F.lit(0))
-    near = (spans.select(entity.alias("entity"), context.alias("context"))
-            .select("entity", F.array_distinct(words).alias("words"))
-            .select("entity", "words", F.explode("words").alias("term")))
+    near = (spans.select("doc", entity.alias("entity"), context.alias("context"))
+            .select("doc", "entity", F.array_distinct(words).alias("words"))
+            .select("doc", "entity", "words", F.explode("words").alias("term")))
     others = F.array_remove("words", F.col("term"))
     least = F.slice(F.array_sort(F.transform(others, lambda w: F.xxhash64(w))), 1, CONTEXT_WORDS)
-    return near.select("entity", "term", F.xxhash64(least).alias("context"))
+    return near.select("doc", "entity", "term", F.xxhash64(least).alias("context"))
 
 
 def _words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -163,12 +168,14 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     Words are counted over all documents, but only those seen often enough near
     one entity are counted at all.
     """
-    spans = docs.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    near = _near_words(spans).groupBy("entity", "term", "context").count()
-    pairs = saved(near.groupBy("entity", "term")
-                  .agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("contexts"))
+    spans = (docs.where(F.size("spans") > 0).withColumn("doc", F.monotonically_increasing_id())
+             .select("doc", "text", F.explode("spans").alias("span")))
+    pairs = saved(_near_words(spans).groupBy("entity", "term")
+                  .agg(F.count(F.lit(1)).alias("places"),
+                       F.count_distinct("context").alias("contexts"),
+                       F.count_distinct("doc").alias("together"))
                   .where(F.col("contexts") >= F.greatest(
-                      F.lit(MIN_CONTEXTS), MIN_CONTEXT_SHARE * F.col("together"))), "near-terms")
+                      F.lit(MIN_CONTEXTS), MIN_CONTEXT_SHARE * F.col("places"))), "near-terms")
     terms = pairs.select("term").distinct()
     candidates = terms.count()
     if not candidates:
@@ -177,7 +184,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     uses = _mostly(_words(docs), terms, candidates).groupBy("term").agg(
         F.count(F.lit(1)).alias("uses"))
     holders = pairs.groupBy("entity").agg(F.max("together").alias("holders"))
-    share = F.col("holders") / total
+    share = F.greatest(F.col("holders") / total, F.lit(RAREST))
     given = F.least(F.col("together") / F.col("uses"), F.lit(1.0))
     exposure = F.when(share < 1, F.log(given / share) / -F.log(share)).otherwise(0.0)
     return (pairs.join(uses, "term").join(holders, "entity")

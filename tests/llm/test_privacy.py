@@ -108,6 +108,21 @@ def test_a_name_near_an_address_in_thousands_of_documents_is_found(spark):
     assert masked.count() == 0
 
 
+def test_words_used_mostly_elsewhere_stay_however_many_documents_there_are(spark):
+    rng = random.Random(7)
+
+    def some():
+        return " ".join("".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(10))
+
+    texts = [f"{some()} Harbourline h@example.com {some()}" for _ in range(3)]
+    texts.append(" ".join(f"{some()} Tidewater t@example.com {some()}" for _ in range(30)))
+    clean = [f"{some()} Harbourline and Tidewater" for _ in range(12)]
+    docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(
+        texts + clean + ["unrelated"] * 20_000)], DOCS)
+    masked = privacy.mask_private(docs).where(F.col("doc_id").between(4, 15)).orderBy("doc_id")
+    assert [r.text for r in masked.collect()] == clean
+
+
 def test_copies_of_one_passage_do_not_condemn_its_words(spark):
     texts = [f"plain text number {i}" for i in range(300)] + ["Ask Brandolyn, b@example.org now"] * 9
     docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(texts)], DOCS)
