@@ -9,11 +9,12 @@ Documents are thus rarely cut more than once beyond their full windows. The last
 few tokens of a task fill windows of ever smaller powers of two, so no sequence
 needs padding.
 
-Sequences of one context size are dealt to step groups that all hold
-``step_tokens`` tokens, so steps cost the same whatever their context size.
+Sequences of one context size are numbered across all tasks and dealt to step groups
+that hold ``step_tokens`` tokens, so steps cost the same whatever their context size.
+Only the last group of each size can be short.
 
-Every task packs the documents it reads; nothing is shuffled, and no more than
-``stock`` tokens of unpacked documents are held at a time. A null text counts
+Every task packs the documents it reads; only its number of sequences of each size is
+shuffled, and no more than ``stock`` tokens of unpacked documents are held at a time. A null text counts
 as empty and gives a document of just the end id. Repeated rows are packed each;
 an empty table gives no pieces.
 """
@@ -27,14 +28,17 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflake.llm.frames import saved
 from shopflake.llm.word_ids import shared_encoder
 
 CONTEXTS = (256, 512, 1024, 2048)
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, context long, step_id long")
+#: What tasks write: ``number`` counts a task's sequences of one context size from 0.
+_PACKED = SCHEMA.replace("step_id", "number")
 _TASK_BITS = 33
 
 
@@ -62,7 +66,6 @@ class Packer:
     """Packs the documents of one task; ``pieces`` collects finished rows."""
 
     contexts: tuple[int, ...]
-    step_tokens: int
     first_id: int
     shelves: dict[int, list[Rest]] = field(default_factory=lambda: defaultdict(list))
     stocked: int = 0
@@ -126,17 +129,29 @@ class Packer:
 
     def _emit(self, window: list[Rest], context: int) -> None:
         sequence = self.first_id + self.sequences
-        group = self.by_context[context] // max(1, self.step_tokens // context)
-        step = self.first_id + group * 2 * self.contexts[-1] + context
         offset = 0
         for r in window:
             self.pieces.append((r.doc_id, r.start, len(r), zlib.crc32(r.ids), r.total,
-                                sequence, offset, context, step))
+                                sequence, offset, context, self.by_context[context]))
             offset += len(r)
         self.sequences += 1
         self.by_context[context] += 1
 
 
+def _deal_steps(packed: DataFrame, step_tokens: int, largest: int) -> DataFrame:
+    """``packed`` with ``step_id`` in place of ``number``."""
+    task = F.shiftright("sequence_id", _TASK_BITS).alias("task")
+    before = Window.partitionBy("context").orderBy("task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = packed.groupBy(task, "context").agg((F.max("number") + 1).alias("sequences"))
+    firsts = counts.select("task", "context", F.coalesce(
+        F.sum("sequences").over(before), F.lit(0)).alias("first"))
+    group = F.expr(f"(first + number) div greatest(1, {step_tokens} div context)")
+    return (packed.withColumn("task", task).join(F.broadcast(firsts), ["task", "context"])
+            .withColumn("step_id", group * 2 * largest + F.col("context"))
+            .select([c.split()[0] for c in SCHEMA.split(", ")]))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
                    contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = 1 << 17,
                    stock: int = 1 << 20, id_col: str = "doc_id",
@@ -150,11 +165,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
     end = end_id.to_bytes(4, "little")
-    schema = pa.schema([(c.split()[0], pa.int64()) for c in SCHEMA.split(", ")])
+    schema = pa.schema([(c.split()[0], pa.int64()) for c in _PACKED.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder().encode
-        packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << _TASK_BITS)
+        packer = Packer(contexts, TaskContext.get().partitionId() << _TASK_BITS)
 
         def ready() -> pa.RecordBatch:
             pieces, packer.pieces = packer.pieces, []
@@ -171,5 +186,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
         packer.pack(0)
         yield ready()
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).alias("text")).mapInArrow(run, SCHEMA)
+    packed = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                         F.col(text_col).alias("text")).mapInArrow(run, _PACKED)
+    return _deal_steps(saved(packed, "packed"), step_tokens, contexts[-1])

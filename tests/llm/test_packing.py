@@ -62,6 +62,19 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, library):
     assert all(len(s) * context[k] <= 8192 for k, s in steps.items())
 
 
+def test_only_the_last_step_group_of_each_size_is_short(spark):
+    docs, _ = documents(spark)
+    pieces = pack_documents(docs.repartition(16), read_tokenizer(None, NAME), end_id=1,
+                            step_tokens=8192).collect()
+    groups = defaultdict(lambda: defaultdict(set))
+    for p in pieces:
+        groups[p.context][p.step_id].add(p.sequence_id)
+    assert len(groups[1024]) > 1
+    for context, steps in groups.items():
+        *full, last = [len(steps[s]) for s in sorted(steps)]
+        assert all(n == 8192 // context for n in full) and last <= 8192 // context
+
+
 def test_null_ids_and_an_empty_table(spark):
     spec = read_tokenizer(None, NAME)
     one = pack_documents(spark.createDataFrame([("k", None, None, 1)], DOCS), spec, 1).collect()
