@@ -1,6 +1,6 @@
 """Runnable corpus jobs: one function per query, taking ``(spark, folder)``.
 
-``folder`` holds the Parquet tables ``documents`` and ``embeddings``. Every job
+``folder`` holds the Parquet tables ``documents``, ``benchmark`` and ``embeddings``. Every job
 applies its operator to the whole table and returns one compact row per
 document, piece or query; the operators themselves also give texts, spans and
 files.
@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.llm import exact_dedup, language, near_dedup, packing, pieces, privacy, vector_search
+from shopflake.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    lexical_search,
+    near_dedup,
+    packing,
+    pieces,
+    privacy,
+    token_alignment,
+    vector_search,
+)
 from shopflake.llm import token_files as tokens
 from shopflake.llm.frames import read
 from shopflake.llm.licenses import find_licenses
@@ -22,8 +33,10 @@ from shopflake.session import new_run_dir
 
 #: Tokenizer file, in the folder ``TOKENIZER_DIR``, of the jobs that write or pack token ids.
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Model file, in the same folder, of the jobs that count or list pieces.
+#: Model file, in the same folder, of the jobs that count, list or align pieces.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Byte-level tokenizer, in the same folder, that the pieces are aligned with.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +110,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     points = read(spark, folder, "embeddings").select(
         "vec_id", vector_search.quantised(F.col("embedding"), 256).alias("vector"))
     return vector_search.top_k(points, F.col("vec_id") % 50 == 0, k=5)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of which benchmark items."""
+    found = decontamination.find_contamination(read(spark, folder, "documents"),
+                                               read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level tokenizer and of the piece model match in each document."""
+    found = token_alignment.align_documents(
+        read(spark, folder, "documents"), read_tokenizer(None, BYTE_TOKENIZER), read_model(None, PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
