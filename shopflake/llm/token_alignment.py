@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,6 +45,7 @@ _SPACE = "▁"
 #: A space behind a character that isn't white space: no token of A or B spans such a place. A
 #: space at the end stays with its word, as B makes nothing of an empty text.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
+_SPACES = re.compile(r"\A |\s(?: |\Z)")
 _LONG = 64
 
 
@@ -102,31 +104,40 @@ class TwoTokenizers:
             and not any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces))
         self._words = Recent(words)
 
-    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | tuple[()]]:
+    def _words_of(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        if not self._by_word:
+            return [text]
+        return _CUT.split(text) if _SPACES.search(text) else text.split(" ")
+
+    def _encoded(self, words: list[str]) -> list[tuple[bytes, bytes] | tuple[()]]:
         """Ids of each word and the space before it; nothing if its bytes don't come back."""
         spaced = [" " + w for w in words]
-        for word, a, b in zip(spaced, self._a.encode_batch_fast(spaced, add_special_tokens=False),
-                              self._b.encode(words, num_threads=1), strict=True):
-            a, whole = a.ids, word.encode()
-            same = (b"".join([self.a_bytes[i] for i in a]) == whole
-                    and b"".join([self.b_bytes[i] for i in b]) == whole)
-            yield (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else ()
+        a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
+        b = self._b.encode(words, num_threads=1)
+        found = [(array("I", i).tobytes(), array("I", j).tobytes()) for i, j in zip(a, b, strict=True)]
+        whole = "".join(spaced).encode()
+        if all(b"".join([table[i] for ids in coded for i in ids]) == whole
+               for coded, table in ((a, self.a_bytes), (b, self.b_bytes))):
+            return found
+        return [ids if all(b"".join([table[i] for i in coded]) == word.encode()
+                           for coded, table in ((i, self.a_bytes), (j, self.b_bytes))) else ()
+                for word, i, j, ids in zip(spaced, a, b, found, strict=True)]
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """The ids of A and of B for each text, as little-endian unsigned 32-bit integers."""
-        cut = [(_CUT.split(t) if self._by_word else [t]) if t else [] for t in texts]
-        known = {w: self._words.get(w) for words in cut for w in words}
+        """The ids of A and of B for each text, as unsigned 32-bit integers."""
+        cut = [self._words_of(t) for t in texts]
+        known = {w: self._words.get(w) for w in set().union(*cut)}
         new = [w for w, ids in known.items() if ids is None]
         for word, ids in zip(new, self._encoded(new), strict=True):
             known[word] = ids
             if len(word) <= _LONG:
                 self._words.put(word, ids)
-        out = []
-        for words in cut:
-            ids = [known[w] for w in words]
-            out.append((b"".join([i[0] for i in ids]), b"".join([i[1] for i in ids])) if all(ids)
-                       else (b"", b""))
-        return out
+        lost = {w for w, ids in known.items() if not ids}
+        a, b = ({w: ids[k] for w, ids in known.items() if ids} for k in (0, 1))
+        return [(b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words)))
+                if lost.isdisjoint(words) else (b"", b"") for words in cut]
 
 
 _BUILT: dict[int, TwoTokenizers] = {}
@@ -151,7 +162,7 @@ class Aligned:
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
         a, b = (batch.column(c).to_pylist() for c in ("a", "b"))
         self.n_a, self.n_b = (np.array([len(i) // 4 for i in ids], np.int64) for ids in (a, b))
-        self.a, self.b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in (a, b))
+        self.a, self.b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in (a, b))
         a_bytes, b_bytes = a_sizes[self.a], b_sizes[self.b]
         self._a_ends, self._b_ends = np.cumsum(a_bytes), np.cumsum(b_bytes)
         owner = np.repeat(np.arange(len(self.b)), b_bytes)
