@@ -36,7 +36,7 @@ from xxhash import xxh3_64_intdigest
 from shopflake.llm.frames import saved
 
 #: Documents of a block, slots per entry, and slots that an entry sets.
-BLOCK, SLOTS_PER_ENTRY, PROBES = 512, 12, 4
+BLOCK, SLOTS_PER_ENTRY, PROBES = 256, 12, 4
 #: Counts from which on a term has an entry more.
 LEVELS = (1, 2, 4, 8, 16, 32)
 #: Query terms, with repeats between queries, that are looked up in one go.
@@ -85,22 +85,24 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                terms = terms_of(text.as_py())
-                if not terms:
-                    continue
-                seen = Counter(terms)
-                hashes = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
-                counts = np.fromiter(seen.values(), np.uint32, len(seen))
-                entries = sum(int(np.count_nonzero(counts >= least)) for least in LEVELS)
-                held.append((doc_id, len(terms), hashes, counts, entries))
-            held.sort(key=lambda d: -d[4])
-            while held:
-                end = next((k for k, d in enumerate(held[:BLOCK]) if 2 * d[4] < held[0][4] and k >= 8),
-                           min(BLOCK, len(held)))
-                row, held = _block(held[:end]), held[end:]
-                yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
+            for at in range(0, batch.num_rows, 4 * BLOCK):
+                held = []
+                part = batch.slice(at, 4 * BLOCK)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                    terms = terms_of(text.as_py())
+                    if not terms:
+                        continue
+                    seen = Counter(terms)
+                    hashes = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
+                    counts = np.fromiter(seen.values(), np.uint32, len(seen))
+                    entries = sum(int(np.count_nonzero(counts >= least)) for least in LEVELS)
+                    held.append((doc_id, len(terms), hashes, counts, entries))
+                held.sort(key=lambda d: -d[4])
+                while held:
+                    end = next((k for k, d in enumerate(held[:BLOCK]) if 2 * d[4] < held[0][4] and k >= 8),
+                               min(BLOCK, len(held)))
+                    row, held = _block(held[:end]), held[end:]
+                    yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
     return docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).mapInArrow(
         run, _INDEX)
