@@ -27,11 +27,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from shopflake.llm.frames import saved
 from shopflake.llm.pair_hash import PerfectHash, build_shard
@@ -40,13 +42,16 @@ from shopflake.llm.pair_hash import PerfectHash, build_shard
 PAIRS_AT_ONCE = 8_000_000
 SHARDS = 64
 #: Documents aligned together.
-TEXTS = 400
+TEXTS = 250
 _SPACE = "▁"
 #: A space behind a character that isn't white space: no token of A or B spans such a place. A
 #: space at the end stays with its word, as B makes nothing of an empty text.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 _SPACES = re.compile(r"\A |\s(?: |\Z)")
-_LONG = 64
+#: How byte-level models cut a text before they merge.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longest word that is remembered, and how many new ones are encoded together.
+_LONG, _WORDS = 64, 10_000
 
 
 class Recent:
@@ -78,7 +83,7 @@ def _byte_letters() -> dict[str, int]:
 class TwoTokenizers:
     """Encodes texts with both tokenizers, word by word where both allow it."""
 
-    def __init__(self, spec: str, model: bytes, words: int = 200_000) -> None:
+    def __init__(self, spec: str, model: bytes, words: int = 120_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
@@ -92,6 +97,7 @@ class TwoTokenizers:
         for token, number in self._a.get_vocab().items():
             self.a_bytes[number] = (bytes(letters[c] for c in token) if all(c in letters for c in token)
                                     else token.encode())
+        self._a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_SPACE, " ").encode()
                         for i, p in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
         fields, proto = json.loads(spec), sentencepiece_model_pb2.ModelProto()
@@ -102,8 +108,24 @@ class TwoTokenizers:
             and not before["add_prefix_space"] and not normal.precompiled_charsmap
             and normal.add_dummy_prefix and not normal.remove_extra_whitespaces
             and not any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces))
+        self._ranks = self._ranked(fields) if self._by_word else None
         self._words = Recent(words)
 
+    def _ranked(self, fields: dict) -> Encoding | None:
+        """A as a table of ranks, which encodes long texts several times faster.
+
+        In a trained model whose ids follow the order of its merges, the lowest id among possible
+        merges is always the next merge of the list, so both give the same ids.
+        """
+        vocabulary = fields["model"]["vocab"]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in fields["model"]["merges"]]
+        merged = [vocabulary["".join(p)] for p in pairs]
+        if any(one >= two for one, two in pairwise(merged)) or fields["model"].get("ignore_merges"):
+            return None
+        special = {t["content"] for t in fields["added_tokens"]}
+        return Encoding("a", pat_str=_PARTS, special_tokens={}, mergeable_ranks={
+            self.a_bytes[i]: i for token, i in vocabulary.items() if token not in special})
+
     def _words_of(self, text: str | None) -> list[str]:
         if not text:
             return []
@@ -111,15 +133,21 @@ class TwoTokenizers:
             return [text]
         return _CUT.split(text) if _SPACES.search(text) else text.split(" ")
 
+    def _a_ids(self, spaced: list[str]) -> list[np.ndarray]:
+        if self._ranks is None or any(w[-1].isspace() for w in spaced):
+            return [np.array(e.ids, np.uint32) for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
+        ids = np.array(self._ranks.encode_ordinary("".join(spaced)), np.uint32)
+        ends = np.cumsum([len(w.encode()) for w in spaced])
+        return np.split(ids, np.cumsum(self._a_sizes[ids]).searchsorted(ends[:-1]) + 1)
+
     def _encoded(self, words: list[str]) -> list[tuple[bytes, bytes] | tuple[()]]:
         """Ids of each word and the space before it; nothing if its bytes don't come back."""
         spaced = [" " + w for w in words]
-        a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self._b.encode(words, num_threads=1)
-        found = [(array("I", i).tobytes(), array("I", j).tobytes()) for i, j in zip(a, b, strict=True)]
+        a, b = self._a_ids(spaced), self._b.encode(words, num_threads=1)
+        found = [(i.tobytes(), array("I", j).tobytes()) for i, j in zip(a, b, strict=True)]
         whole = "".join(spaced).encode()
         if all(b"".join([table[i] for ids in coded for i in ids]) == whole
-               for coded, table in ((a, self.a_bytes), (b, self.b_bytes))):
+               for coded, table in (([np.concatenate(a).tolist()], self.a_bytes), (b, self.b_bytes))):
             return found
         return [ids if all(b"".join([table[i] for i in coded]) == word.encode()
                            for coded, table in ((i, self.a_bytes), (j, self.b_bytes))) else ()
@@ -129,11 +157,13 @@ class TwoTokenizers:
         """The ids of A and of B for each text, as unsigned 32-bit integers."""
         cut = [self._words_of(t) for t in texts]
         known = {w: self._words.get(w) for w in set().union(*cut)}
-        new = [w for w, ids in known.items() if ids is None]
-        for word, ids in zip(new, self._encoded(new), strict=True):
-            known[word] = ids
-            if len(word) <= _LONG:
-                self._words.put(word, ids)
+        # words with white space at their end can't stand before others
+        new = sorted((w for w, ids in known.items() if ids is None), key=lambda w: w[-1:].isspace())
+        for at in range(0, len(new), _WORDS):
+            for word, ids in zip(new[at:at + _WORDS], self._encoded(new[at:at + _WORDS]), strict=True):
+                known[word] = ids
+                if len(word) <= _LONG:
+                    self._words.put(word, ids)
         lost = {w for w, ids in known.items() if not ids}
         a, b = ({w: ids[k] for w, ids in known.items() if ids} for k in (0, 1))
         return [(b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words)))
