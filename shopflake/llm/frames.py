@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflake.session import new_run_dir, table_path
+from shopflake.session import saved, table_path
+
+__all__ = ["HEAVY_SHARE", "fresh", "join_by_group", "read", "saved"]
 
 #: A key counts as heavy from this share of all rows on, so at most 1 / share keys are heavy.
 HEAVY_SHARE = 1 / 2000
@@ -17,17 +19,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder in the shared folder and read it back.
-
-    Later steps then read one fixed copy: it survives lost executors and its
-    rows and file splits don't change between reads.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fresh(name: str, taken: Iterable[str]) -> str:
     """``name``, with underscores in front until no column of ``taken`` is called so."""
     lowered = {c.lower() for c in taken}

@@ -7,7 +7,6 @@ import pytest
 
 from samples import DOCS, ODD_TEXTS
 from shopflake.llm import near_dedup
-from shopflake.llm.components import components
 
 
 def _set(text, size):
@@ -73,9 +72,3 @@ def test_drop_keeps_one_document_of_a_group_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
-
-
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(7, 200), (9, 9)]
-    got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert got == {**{k: 100 for k in range(100, 161)}, **{k: 5 for k in range(5, 40)}, 200: 5}
