@@ -19,6 +19,8 @@ from shopflake.plans import (
     analytics,
     approx,
     audits,
+    history,
+    identities,
     marts,
     pipeline,
     planning,
@@ -129,6 +131,33 @@ def build_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
                                       warehouse.supplier_members(raw, cities))
 
 
+# --- customers over time -------------------------------------------------------------
+
+#: People whose last purchase is older than this are forgotten.
+KEPT_SINCE = "2023-01-01"
+
+
+def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a customer's details with the period in which it was valid."""
+    return history.customer_history(_raw(spark, folder))
+
+
+def country_revenue_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
+    """What moves do to country reports: revenue by old and by present country of customers."""
+    return history.revenue_by_country_then_and_now(_raw(spark, folder))
+
+
+def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The people behind the customer ids, told by shared e-mail addresses and names."""
+    return identities.resolve_people(_raw(spark, folder))
+
+
+def erase_lapsed_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines after the personal data of people who stopped buying was erased."""
+    run = pipeline.erase_lapsed_people(_raw(spark, folder), KEPT_SINCE, new_run_dir(spark, "erased"))
+    return run.read("mock_data")
+
+
 # --- raw-line quality reports ---------------------------------------------------------
 
 def raw_duplicate_line_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from shopflake import schemas
 from shopflake.operators.checks import values_out_of_range
 from shopflake.operators.keys import materialise
-from shopflake.plans import audits, marts, warehouse
+from shopflake.plans import audits, identities, marts, warehouse
 from shopflake.plans.parallel import in_parallel
 from shopflake.plans.rollups import Rollups
 from shopflake.session import new_run_dir
@@ -296,6 +296,22 @@ def normalize_to_snowflake(spark: SparkSession, raw_path: str, root: str,
     return _counts_frame(spark, counts)
 
 
+def erase_lapsed_people(raw: DataFrame, since: str, root: str) -> Run:
+    """Publish the raw lines under ``root`` without the personal data of people gone before ``since``.
+
+    The customer dimension is built anew from them in the same run, so that what was erased is gone
+    there too. See :func:`shopflake.plans.identities.erase_lapsed`.
+    """
+    run = Run.start(raw.sparkSession, root, {"erased_before": since, "run": _new_id()})
+    run.write("mock_data", identities.erase_lapsed(raw, since))
+    lines = run.read("mock_data")
+    steps = _snowflake_steps(lines, run)
+    in_parallel({t: lambda t=t: run.write(t, steps[t]()) for t in ("dim_country", "dim_pet_type")})
+    run.write("dim_customer", steps["dim_customer"]())
+    run.publish()
+    return run
+
+
 # --- snowflake to marts -------------------------------------------------------------------
 
 def publish_marts(tables: dict[str, DataFrame], run: Run,
