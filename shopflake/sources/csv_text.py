@@ -6,17 +6,17 @@ expressions, so they run JVM-side and scale with the number of lines:
 
 1. **Records.** A quoted field may hold line breaks, so a record can span
    lines. A line continues the previous record exactly when the number of
-   quote characters before it in its file is odd. That prefix parity, and
-   then the first line of each record, are computed per file with a
-   multi-level scan (within blocks of lines, then over block totals), so no
-   window ever holds a whole file.
+   quote characters before it in its file is odd. Blocks of lines work out
+   their records for both cases, and a scan over block totals tells which
+   holds, so lines are shuffled once and no window ever holds a whole file.
 2. **Fields.** One regular expression splits a record into raw tokens
    (quoted or not). An unquoted empty token is NULL; a quoted one is the
    text inside with doubled quotes undone, so ``""`` is an empty string.
 3. **Types.** Each token is checked against its staging column: field count,
    numbers, decimal range, real calendar dates (``yyyy-MM-dd`` or
    ``M/d/yyyy``) and string length in characters.
-4. **Files.** A file with any faulty record is rejected whole; every record
+4. **Files.** A file with any faulty record, or with a quote that is never
+   closed, is rejected whole; every record
    of the other files becomes one typed row, repeats kept.
 """
 
@@ -100,27 +100,54 @@ def _exclusive_prefix(df: DataFrame, pos: str, value: str, out: str, combine: st
     return joined.withColumn(out, total).drop(block, f"__carry{levels}", f"__inner{levels}")
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """``lines``, each once, with what their own block of :data:`BLOCK_LINES` lines tells.
+
+    ``odd`` is 1 if a line holds an odd number of quotes. Whether the block begins inside quotes isn't
+    known yet, so there are two answers to where the record of a line starts: ``start_0`` if the block
+    begins outside and ``start_1`` if it begins inside, NULL if that is in an earlier block.
+    """
+    text = F.regexp_replace("line", "\r$", "")
+    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+    tagged = lines.select("file_name", "line_no", text.alias("line"), (quotes % 2).alias("odd"),
+                          F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("block"))
+    # one shuffle brings the lines of a block together, for removing copies as well as for the windows
+    tagged = tagged.repartition("file_name", "block").dropDuplicates(["file_name", "block", "line_no"])
+    order = Window.partitionBy("file_name", "block").orderBy("line_no")
+    before = F.coalesce(F.sum("odd").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tagged.withColumn("inside", before).withColumns({
+        f"start_{side}": F.max(F.when(F.col("inside") == side, F.col("line_no"))).over(so_far) for side in (0, 1)})
+
+
+def _blocks(tagged: DataFrame) -> DataFrame:
+    """One row per block: ``begins`` (1 inside quotes), ``carry`` (the record start before it), ``last_odd``,
+    and ``unclosed``, whether the file's last quote is never closed."""
+    totals = tagged.groupBy("file_name", "block").agg(
+        F.sum("odd").alias("odd"), F.max("start_0").alias("last_0"), F.max("start_1").alias("last_1"),
+        F.max(F.when(F.col("odd") == 1, F.col("line_no"))).alias("last_odd"))
+    entered = _exclusive_prefix(totals, "block", "odd", "before", "sum", 1).withColumn(
+        "begins", F.coalesce("before", F.lit(0)) % 2)
+    started = entered.withColumn("last", F.when(F.col("begins") == 0, F.col("last_0")).otherwise(F.col("last_1")))
+    files = totals.groupBy("file_name").agg((F.sum("odd") % 2 == 1).alias("unclosed"))
+    return _exclusive_prefix(started, "block", "last", "carry", "max", 1).join(files, "file_name").select(
+        "file_name", "block", "begins", "carry", "last_odd", "unclosed")
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns ``file_name, line_no`` (first physical line of the record) and
     ``record`` (its lines joined by ``\\n``), header lines included. Rows
     repeating a (file, line number) are copies of one physical line and
-    count once.
+    count once. Files whose last quote is never closed are left out (see
+    :func:`unclosed_files`), so no stray quote gathers the rest of a file.
     """
-    lines = lines.dropDuplicates(["file_name", "line_no"])
-    text = F.regexp_replace("line", "\r$", "")
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-    tagged = lines.select(
-        "file_name", "line_no", text.alias("line"),
-        (quotes % 2).alias("odd"),
-        (F.col("line_no") - 1).alias("pos"))
-    parity = _exclusive_prefix(tagged, "pos", "odd", "quotes_before", "sum")
-    starts = parity.withColumn(
-        "start", F.when(F.coalesce(F.col("quotes_before"), F.lit(0)) % 2 == 0, F.col("line_no")))
+    tagged = _in_blocks(lines)
+    blocks = _blocks(tagged).where(~F.col("unclosed"))
     # the record of a line starts at the latest record start at or before it
-    with_prev = _exclusive_prefix(starts, "pos", "start", "prev_start", "max")
-    owned = with_prev.withColumn("record_start", F.coalesce("start", "prev_start"))
+    start = F.coalesce(F.when(F.col("begins") == 0, F.col("start_0")).otherwise(F.col("start_1")), "carry")
+    owned = tagged.join(blocks, ["file_name", "block"]).withColumn("record_start", start)
     grouped = owned.groupBy("file_name", "record_start").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
     return grouped.select(
@@ -128,6 +155,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"))
 
 
+def unclosed_files(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no`` of files with an odd number of quotes, and the last line that has one."""
+    return _blocks(_in_blocks(lines)).where("unclosed").groupBy("file_name").agg(F.max("last_odd").alias("line_no"))
+
+
 # --- 2. fields ----------------------------------------------------------------------------
 
 def split_fields(records: DataFrame) -> DataFrame:
@@ -187,7 +219,8 @@ def typed_records(lines: DataFrame) -> DataFrame:
     """Records after the header with ``n_fields``, ``faults`` and the 50 typed columns.
 
     ``faults`` is an array of ``(column_name, reason)`` structs, empty when the
-    record fits the staging schema. Each typed column is NULL when its field
+    record fits the staging schema; a file with an unclosed quote has one row with that fault.
+    Each typed column is NULL when its field
     is absent, empty-unquoted or faulty. The checks are one lambda applied to
     the zipped (value, column spec) arrays, which keeps the generated code
     small however many columns there are.
@@ -221,9 +254,12 @@ def typed_records(lines: DataFrame) -> DataFrame:
             typed.append(v.alias(name))
         else:
             typed.append(v.try_cast(typ).alias(name))
-    return values.select(
+    checked = values.select(
         "file_name", "line_no", "n_fields",
         F.concat(count_fault, field_faults).alias("faults"), *typed)
+    unclosed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                F.lit("unclosed_quote").alias("reason")))
+    return checked.unionByName(unclosed_files(lines).withColumn("faults", unclosed), allowMissingColumns=True)
 
 
 # --- 4. files ----------------------------------------------------------------------------

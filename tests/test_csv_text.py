@@ -148,3 +148,21 @@ def test_records_spanning_blocks_match_the_brute_force_parse(spark, lines, monke
         F.expr(f"transform(tokens, t -> {csv_text._unquote_sql('t')})").alias("vals"))
     got = {(r.file_name, r.line_no): list(r.vals) for r in tokens.collect()}
     assert got == expected
+
+
+def _file(name, records):
+    """Lines of a made-up file with the given first names, the rest of each record empty."""
+    lines = [",".join(schemas.RAW_COLUMN_NAMES)] + [f"{k},{first}" + "," * 48 for k, first in enumerate(records)]
+    return [(name, k + 1, line) for k, line in enumerate(lines)]
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_files_with_an_unclosed_quote_are_rejected(spark, monkeypatch, block):
+    monkeypatch.setattr(csv_text, "BLOCK_LINES", block)
+    rows = (_file("last.csv", ["Bo", '"Anna']) + _file("early.csv", ['"Anna'] + ["Bo"] * 40)
+            + _file("good.csv", ["Cy", '"D', 'E"', '""']))
+    checked = csv_text.typed_records(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    rejected = {r.file_name: (r.first_line, r.first_reason) for r in csv_text.rejected_files(checked).collect()}
+    assert rejected == {"last.csv": (3, "unclosed_quote"), "early.csv": (2, "unclosed_quote")}
+    accepted = csv_text.accepted_rows(checked).select("id", "customer_first_name").collect()
+    assert sorted(map(tuple, accepted)) == [(0, "Cy"), (1, "D" + "," * 48 + "\n2,E"), (3, "")]
