@@ -19,6 +19,8 @@ from shopflake.plans import (
     analytics,
     approx,
     audits,
+    country_merge,
+    deliveries,
     history,
     identities,
     marts,
@@ -339,6 +341,18 @@ def load_raw_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return run.read("mock_data")
 
 
+def load_redelivered_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines by export file, each from the file's latest delivery without faults."""
+    store = deliveries.RawStore(spark, new_run_dir(spark, "deliveries"))
+    store.load(read_table(spark, folder, "csv_deliveries"))
+    return store.current()
+
+
+def delivery_record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that each corrected delivery of an export file added, changed or removed."""
+    return deliveries.record_changes(read_table(spark, folder, "csv_deliveries"))
+
+
 def raw_csv_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of the CSV export text that breaks the staging schema."""
     return csv_text.schema_violations(read_table(spark, folder, "raw_csv_lines"))
@@ -352,6 +366,12 @@ def normalize_to_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.normalize_to_snowflake(spark, table_path(folder, "mock_data"), root)
 
 
+def merge_country_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries and cities merged away because they were another one in other letters."""
+    run = pipeline.Run.start(spark, new_run_dir(spark, "countries"), {"countries_of": folder})
+    return country_merge.merge_country_variants(read_tables(spark, folder, country_merge.TABLES), run)
+
+
 def publish_report_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the eighteen marts of the warehouse in ``folder``; row counts."""
     root = new_run_dir(spark, "marts")
