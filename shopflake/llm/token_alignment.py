@@ -83,7 +83,7 @@ def _byte_letters() -> dict[str, int]:
 class TwoTokenizers:
     """Encodes texts with both tokenizers, word by word where both allow it."""
 
-    def __init__(self, spec: str, model: bytes, words: int = 120_000) -> None:
+    def __init__(self, spec: str, model: bytes, words: int = 50_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
@@ -254,6 +254,7 @@ def _shard_of(pairs: np.ndarray, b_kinds: int, shards: int) -> np.ndarray:
 
 def _distinct_pairs(ids: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _BUILT.clear()  # the tokenizers aren't needed any more, their memory is
         held = np.empty(0, np.uint64)
         for batch in _slices(batches):
             held = np.union1d(held, Aligned(batch, *sizes).pairs(len(sizes[1])))
