@@ -25,7 +25,7 @@ from shopflake.plans.pipeline import IntegrityError, Run
 
 TABLES = ["dim_country", "dim_city", "dim_customer", "dim_seller", "dim_store", "dim_supplier"]
 MOVES = "table_name string, old_id bigint, new_id bigint, moved bigint"
-_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def plain_name(name: str) -> str:

@@ -39,7 +39,7 @@ def test_variants_and_their_cities_merge(spark, scratch_dir):
 
 
 def test_names_that_agree():
-    same = ["São Tomé", "SAO  TOME", " são tomé ", "são　tomé"]
+    same = ["São Tomé", "SAO  TOME", " são tomé ", "são\u3000tomé"]
     assert {country_merge.plain_name(n) for n in same} == {"sao tome"}
 
 

@@ -54,7 +54,7 @@ def _made_up():
     def pick(*values):
         return rng.choice([None, "", *values])
 
-    rows = [(pick("a@x", "A@X ", "b@x", "c@x"), pick("Ann", "ann ", "Bo"), pick("Lee", "　lee"), pick("1", "2"),
+    rows = [(pick("a@x", "A@X ", "b@x", "c@x"), pick("Ann", "ann ", "Bo"), pick("Lee", "\u3000lee"), pick("1", "2"),
              rng.choice([None, 1, 2, 3]), rng.choice([None, Decimal("1.50")]), rng.choice([None, date(2024, 1, 1)]), "Rex")
             for _ in range(60)]
     for k in range(50):
