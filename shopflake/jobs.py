@@ -315,6 +315,10 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return planning.product_abc_classes(*_wh(spark, folder, "sales_fact"))
 
 
+def supplier_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.supplier_price_drift(*_wh(spark, folder, "sales_fact"))
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return planning.customer_cohort_retention(*_wh(spark, folder, "sales_fact"))
 

@@ -30,6 +30,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflake import schemas
 from shopflake.operators.checks import values_out_of_range
@@ -120,7 +121,7 @@ class Run:
         """Write ``table`` into a fresh attempt folder and mark it finished."""
         path = f"{self.folder}/{table}/attempt-{uuid.uuid4().hex[:8]}"
         rows = write_table(df, path, sort_by, split_by)
-        marker = {"table": table, "path": path, "rows": rows}
+        marker = {"table": table, "path": path, "rows": rows, "schema": df.schema.jsonValue()}
         storage.create_text(self.spark, f"{self.folder}/_progress/{table}", json.dumps(marker))
         log.info("%s: %d rows written to %s", table, rows, path)
         return marker
@@ -137,7 +138,8 @@ class Run:
         marker = self.finished(table)
         if marker is None:
             raise KeyError(f"{table} is not finished in run {self.run_id}")
-        return self.spark.read.parquet(marker["path"])
+        # a table without rows that is split into folders has no file to take the columns from
+        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(marker["path"])
 
     def publish(self) -> None:
         storage.create_text(self.spark, f"{self.folder}/_published", self.run_id)

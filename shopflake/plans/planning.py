@@ -1,4 +1,4 @@
-"""Reports for planning: late data, product classes, customer cohorts and unit forecasts."""
+"""Reports for planning: late data, product classes, cohorts, price changes and unit forecasts."""
 
 from __future__ import annotations
 
@@ -47,6 +47,22 @@ def product_abc_classes(fact: DataFrame) -> DataFrame:
     return classed.union(others)
 
 
+def supplier_price_drift(fact: DataFrame) -> DataFrame:
+    """What was paid per unit of each supplier's products in each quarter, and the quarter before it.
+
+    That is the latest earlier quarter in which the pair was sold; a ``price_ratio`` of 1.05 means 5 % dearer.
+    """
+    sold = fact.where("supplier_id is not null and product_id is not null and sale_date is not null "
+                      "and total_price is not null and quantity > 0")
+    quarters = sold.groupBy("supplier_id", "product_id", F.trunc("sale_date", "quarter").alias("quarter")).agg(
+        F.sum("quantity").cast("bigint").alias("units"), revenue().cast("double").alias("paid"))
+    before = Window.partitionBy("supplier_id", "product_id").orderBy("quarter")
+    priced = quarters.withColumn("mean_price", F.col("paid") / F.col("units")).drop("paid")
+    return priced.withColumn("prev_quarter", F.lag("quarter").over(before)).withColumn(
+        "prev_price", F.lag("mean_price").over(before)).withColumn(
+        "price_ratio", F.try_divide("mean_price", "prev_price"))
+
+
 def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     """Per month in which customers first bought: how many still buy, and for how much."""
     monthly = fact.where("customer_id is not null and sale_date is not null").groupBy(

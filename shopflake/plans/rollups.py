@@ -42,6 +42,13 @@ def _keyed(fact: DataFrame) -> DataFrame:
                        "quantity", "total_price")
 
 
+def merged(shared: DataFrame) -> DataFrame:
+    """Rows of several shared tables (see :meth:`Rollups.shared`) added up to one."""
+    return shared.groupBy(*KEYS, "grain_id").agg(
+        F.sum("qty").cast("bigint").alias("qty"), F.sum("rev").cast("decimal(20,2)").alias("rev"),
+        F.sum("n").cast("bigint").alias("n"), F.sum("n_priced").cast("bigint").alias("n_priced"))
+
+
 class Rollups:
     """The fact at each grain: ``keys..., qty, rev, n, n_priced``."""
 
