@@ -23,7 +23,7 @@ Repeated rows each get their result; an empty table gives an empty one.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,56 @@ RAREST = 1 / 1000
 NEAR = 60
 WORD = r"\p{L}+"
 _SPAN = "array<struct<kind:string,start:int,stop:int,value:string>>"
+#: Numbers in a block, and characters in a chunk, while a text is worked on.
+BLOCK = 64
+CHUNK = 1024
 
 
-def find(text: Column, kind: Column, pattern: Column) -> Column:
-    """Matches of ``pattern`` as an array of ``(kind, start, stop, value)``.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``numbers``, all before it combined, from 0 on.
+
+    An aggregate copies what it has gathered at each step. So blocks are gathered each for itself and
+    shifted by the blocks before them, and the work stays in proportion to a text.
+    """
+    def chain(some: Column) -> Column:
+        return F.aggregate(some, F.array(F.lit(0)), lambda done, n: F.array_append(
+            done, combine(F.element_at(done, -1), n)))
+
+    def joined(chains: Column) -> Column:
+        before = F.slice(chain(F.transform(chains, lambda c: F.element_at(c, -1))), 1, F.size(chains))
+        return F.flatten(F.zip_with(chains, before, lambda c, at: F.transform(
+            F.slice(c, 1, F.size(c) - 1), lambda n: combine(at, n))))
+
+    return _let(numbers, lambda held: _let(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(held) / BLOCK).cast("int")),
+        lambda b: chain(F.slice(held, b * BLOCK + 1, BLOCK))), joined))
+
+
+def _with_parts(text: Column, use: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``use(part)``, where ``part(start, stop)`` is that part of ``text``.
+
+    The text is cut into chunks once. Taking a part of the whole text would walk all of it each time.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def with_chunks(held: Column) -> Column:
+        def part(start: Column, stop: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            count = F.floor(stop / CHUNK).cast("int") - first + 1
+            near = F.array_join(F.slice(held, first + 1, count), "")
+            return F.substring(near, start - first * CHUNK + 1, stop - start)
+        return use(part)
+
+    return _let(chunks, with_chunks)
+
+
+def find(text: Column, kind: str, pattern: Column) -> Column:
+    """Valid matches of ``pattern`` as an array of ``(kind, start, stop, value)``.
 
     The text between the matches and the matches themselves come from two
     functions; their lengths add up to the positions.
@@ -71,16 +117,18 @@ def find(text: Column, kind: Column, pattern: Column) -> Column:
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                           F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
-    def step(found: Column, piece: Column) -> Column:
-        start = found["at"] + F.length(piece["before"])
-        stop = start + F.length(piece["value"])
-        span = F.struct(kind.alias("kind"), start.alias("start"), stop.alias("stop"),
-                        piece["value"].alias("value"))
-        return F.when(piece["value"].isNull(), found).otherwise(
-            F.struct(stop.alias("at"), F.array_append(found["spans"], span).alias("spans")))
+    def spans(held: Column) -> Column:
+        ends = F.transform(held, lambda p: F.length(p["before"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+
+        def span(piece: Column, at: Column) -> Column:
+            start = at + F.length(piece["before"])
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"),
+                            (start + F.length(piece["value"])).alias("stop"), piece["value"].alias("value"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pieces, none, step, lambda found: found["spans"])
+        return F.filter(F.zip_with(held, running(ends, lambda a, n: a + n), span),
+                        lambda s: s["value"].isNotNull() & _is_valid(kind, s["value"]))
+
+    return _let(pieces, spans)
 
 
 def _luhn(digits: Column) -> Column:
@@ -94,8 +142,7 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), step) % 10 == 0
 
 
-def _is_valid(kind: str, span: Column) -> Column:
-    value = span["value"]
+def _is_valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
         return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.|$)){4}$")
@@ -115,36 +162,44 @@ def personal_data(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     found = []
     for kind, pattern in PATTERNS.items():
-        spans = F.filter(find(text, F.lit(kind), F.lit(pattern)),
-                         partial(_is_valid, kind))
+        spans = find(text, kind, F.lit(pattern))
         if kind in _NEEDS:
             spans = F.when(text.contains(_NEEDS[kind]), spans).otherwise(F.array().cast(_SPAN))
         found.append(spans)
     return F.concat(*found)
 
 
-def _near_words(spans: DataFrame) -> DataFrame:
+def _places(docs: DataFrame) -> DataFrame:
+    """``(doc, entity, words)`` for each span of ``docs(text, spans)``; ``words`` are those near it."""
+    def places(part: Callable[[Column, Column], Column]) -> Column:
+        def place(span: Column) -> Column:
+            start, stop = span["start"], span["stop"]
+            first = F.greatest(start - NEAR, F.lit(0))
+            after = part(stop, stop + NEAR)
+            # Words cut by the window don't count; a space marks where the text itself begins or ends.
+            context = F.concat(F.when(first == 0, " ").otherwise(""), part(first, start), F.lit(" | "), after,
+                               F.when(F.length(after) < NEAR, " ").otherwise(""))
+            entity = F.concat_ws(":", span["kind"], F.lower(F.when(
+                span["kind"] == "email", span["value"]).otherwise(
+                F.regexp_replace(span["value"], r"[^0-9.]", ""))))
+            return F.struct(entity.alias("entity"), context.alias("context"))
+        return F.transform("spans", place)
+
+    words = F.regexp_extract_all(F.lower("place.context"), F.lit(rf"(?<=[^\p{{L}}]){WORD}(?=[^\p{{L}}])"),
+                                 F.lit(0))
+    return (docs.where(F.size("spans") > 0).withColumn("doc", F.monotonically_increasing_id())
+            .select("doc", F.explode(_with_parts(F.col("text"), places)).alias("place"))
+            .select("doc", "place.entity", F.array_distinct(words).alias("words")))
+
+
+def _near_words(places: DataFrame) -> DataFrame:
     """``(doc, entity, term, context)`` for each word near a span.
 
     ``context`` stands for the few words with the least hashes among the others there. Lightly
     edited copies of a passage mostly share them; different passages hardly ever do, however
     many there are.
     """
-    start, stop = F.col("span.start"), F.col("span.stop")
-    first = F.greatest(start - NEAR, F.lit(0))
-    # Words cut by the window don't count; a space marks where the text itself begins or ends.
-    context = F.concat(F.when(first == 0, " ").otherwise(""),
-                       F.substring("text", first + 1, start - first), F.lit(" | "),
-                       F.substring("text", stop + 1, F.lit(NEAR)),
-                       F.when(F.length("text") <= stop + NEAR, " ").otherwise(""))
-    entity = F.concat_ws(":", "span.kind", F.lower(F.when(
-        F.col("span.kind") == "email", F.col("span.value")).otherwise(
-        F.regexp_replace("span.value", r"[^0-9.]", ""))))
-    words = F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}]){WORD}(?=[^\p{{L}}])"),
-                                 F.lit(0))
-    near = (spans.select("doc", entity.alias("entity"), context.alias("context"))
-            .select("doc", "entity", F.array_distinct(words).alias("words"))
-            .select("doc", "entity", "words", F.explode("words").alias("term")))
+    near = places.select("doc", "entity", "words", F.explode("words").alias("term"))
     others = F.array_remove("words", F.col("term"))
     least = F.slice(F.array_sort(F.transform(others, lambda w: F.xxhash64(w))), 1, CONTEXT_WORDS)
     return near.select("doc", "entity", "term", F.xxhash64(least).alias("context"))
@@ -168,9 +223,8 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     Words are counted over all documents, but only those seen often enough near
     one entity are counted at all.
     """
-    spans = (docs.where(F.size("spans") > 0).withColumn("doc", F.monotonically_increasing_id())
-             .select("doc", "text", F.explode("spans").alias("span")))
-    pairs = saved(_near_words(spans).groupBy("entity", "term")
+    places = saved(_places(docs), "entity-places")
+    pairs = saved(_near_words(places).groupBy("entity", "term")
                   .agg(F.count(F.lit(1)).alias("places"),
                        F.count_distinct("context").alias("contexts"),
                        F.count_distinct("doc").alias("together"))
@@ -183,7 +237,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     total = F.lit(float(docs.count()))
     uses = _mostly(_words(docs), terms, candidates).groupBy("term").agg(
         F.count(F.lit(1)).alias("uses"))
-    holders = pairs.groupBy("entity").agg(F.max("together").alias("holders"))
+    holders = places.groupBy("entity").agg(F.count_distinct("doc").alias("holders"))
     share = F.greatest(F.col("holders") / total, F.lit(RAREST))
     given = F.least(F.col("together") / F.col("uses"), F.lit(1.0))
     exposure = F.when(share < 1, F.log(given / share) / -F.log(share)).otherwise(0.0)
@@ -195,7 +249,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 def _spans_of(text: str, kind: str, terms: str) -> Column:
     """Whole words of column ``text`` that are in the array column ``terms``."""
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
-    return F.when(F.size(terms) > 0, find(F.col(text), F.lit(kind), pattern)).otherwise(
+    return F.when(F.size(terms) > 0, find(F.col(text), kind, pattern)).otherwise(
         F.array().cast(_SPAN))
 
 
@@ -235,21 +289,21 @@ def find_private(docs: DataFrame, text_col: str = "text", spans_col: str = "span
 def mask(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its mark; overlapping spans count as one."""
     marks = F.create_map(*[F.lit(x) for pair in MASKS.items() for x in pair])
-    ordered = F.array_sort(spans, lambda a, b: F.when(
-        a["start"] == b["start"], b["stop"] - a["stop"]).otherwise(a["start"] - b["start"]))
-
-    def step(done: Column, span: Column) -> Column:
-        more = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]),
-                        marks[span["kind"]])
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.when(
-            span["start"] >= done["at"], F.array_append(done["parts"], more)).otherwise(
-            done["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        ordered, start, step, lambda done: F.concat(
-            F.array_join(done["parts"], ""),
-            F.substring(text, done["at"] + 1, F.length(text)))))
+    # by start, the longer one first
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["stop"]).alias("before"), s["kind"].alias("kind"))))
+
+    def masked(part: Callable[[Column, Column], Column]) -> Column:
+        def replaced(held: Column) -> Column:
+            done = running(F.transform(held, lambda s: -s["before"]), F.greatest)
+            parts = F.zip_with(held, done, lambda s, at: F.when(s["start"] >= at, F.concat(
+                part(at, s["start"]), marks[s["kind"]])).otherwise(""))
+            last = F.array_max(F.transform(held, lambda s: -s["before"]))
+            return F.concat(F.array_join(parts, ""), part(last, F.length(text)))
+
+        return _let(ordered, replaced)
+
+    return F.when(F.size(spans) == 0, text).otherwise(_with_parts(text, masked))
 
 
 def mask_private(docs: DataFrame, text_col: str = "text") -> DataFrame:

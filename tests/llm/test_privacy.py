@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -135,3 +136,36 @@ def test_masks_overlaps_once_and_keeps_null_and_empty_tables(spark):
     got = privacy.mask_private(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()
     assert got[0].text.startswith("call [PHONE]") and [r.text for r in got[1:]] == [None, ""]
     assert privacy.mask_private(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_long_texts_with_many_matches(spark):
+    """Tables of numbers and lists of addresses, about 1 MB each; the work must not grow with their square."""
+    texts = ["12, " * 250_000, " ".join(f"u{i}@example.com" for i in range(50_000)),
+             "é4111 1111 1111 1111; " * 20_000]
+    docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(texts)], DOCS)
+    begun = time.monotonic()
+    got = {r.doc_id: r for r in docs.select("doc_id", privacy.personal_data(F.col("text")).alias("s")).collect()}
+    for i, text in enumerate(texts):
+        assert [(s.kind, s.start, s.stop) for s in got[i].s] == _expected(text)
+    masked = [r.text for r in privacy.mask_private(docs).orderBy("doc_id").collect()]
+    assert masked == [texts[0], " ".join(["[EMAIL]"] * 50_000), "é[CARD]; " * 20_000]
+    assert time.monotonic() - begun < 120
+
+
+def test_an_entity_in_many_documents_counts_by_documents(spark):
+    """An address in 5 % of documents: a word with 30 % of its uses near it stays."""
+    rng = random.Random(8)
+
+    def some():
+        return " ".join("".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(12))
+
+    texts = [some() for _ in range(4000)]
+    for k in range(200):
+        texts[k] = f"{some()} q@example.com {some()}"
+    for k in range(6):
+        texts[k] = f"{some()} Harbourline q@example.com {some()}"
+    for k in range(300, 314):
+        texts[k] += " Harbourline"
+    docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(texts)], DOCS)
+    masked = privacy.mask_private(docs).where(F.col("text").contains("Harbourline"))
+    assert masked.count() == 20
