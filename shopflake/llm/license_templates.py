@@ -83,7 +83,11 @@ def _creative_commons() -> list[tuple[str, str]]:
     return found
 
 
+#: Stands for texts whose rights are reserved. Many licences follow a copyright line that says so.
+RESERVED = "Proprietary"
+
 TEMPLATES: list[tuple[str, str]] = [
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT_GRANT + """, subject to the following conditions:
@@ -97,6 +101,7 @@ notice appear in all copies."""),
     ("BSD-3-Clause", _BSD_CONDITIONS + " 3." + _BSD_ENDORSEMENT),
     ("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + " 4." + _BSD_ENDORSEMENT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
@@ -110,5 +115,19 @@ License."""),
 https://mozilla.org/MPL/2.0/."""),
     *_creative_commons(),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("Proprietary", "All rights reserved."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or
+neighboring rights to this work."""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will
+the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software.
+3. This notice may not be removed or altered from any source distribution."""),
+    (RESERVED, "All rights reserved."),
 ]

@@ -7,13 +7,14 @@ common the coefficient is ``2 s / (a + b)``; a template is therefore left out at
 once if the document is too short to reach the threshold with it, or holds too
 few of its bigrams. Where windows of several templates overlap, the closest match
 stays: the one with the most bigrams in common, less those that differ. A licence
-with a few changed words thus wins over a shorter one that it contains unchanged.
+with a few changed words thus wins over a shorter one that it contains unchanged; of
+equally close ones the higher coefficient, the longer window, the earlier one, then the
+name decides.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shopflake.llm.license_templates import TEMPLATES
+from shopflake.llm.license_templates import RESERVED, TEMPLATES
 
 THRESHOLD = 0.8
+#: Words between a copyright line that reserves all rights and the licence that grants some.
+RESERVED_WORDS = 60
 SCHEMA = "doc_id long, license string, score double, first_word long, n_words long"
 _OTHER = re.compile(rb"[^a-z0-9\x80-\xff]+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -37,9 +40,17 @@ def bigrams(text: str | None) -> np.ndarray:
     return (hashed[:-1] * _PRIME) ^ hashed[1:]
 
 
-def dice(a: np.ndarray, b: np.ndarray) -> float:
-    shared = (Counter(a.tolist()) & Counter(b.tolist())).total()
-    return 2 * shared / (len(a) + len(b))
+def _without_reserved(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+    """``found``, in order, without rights reserved in a copyright line above another licence."""
+    kept, licence = [], None
+    for name, score, start, words in reversed(found):
+        if name != RESERVED:
+            licence = start
+        elif licence is not None and licence - start <= RESERVED_WORDS:
+            licence = start
+            continue
+        kept.append((name, score, start, words))
+    return kept[::-1]
 
 
 class Scanner:
@@ -54,24 +65,28 @@ class Scanner:
 
     def _windows(self, grams: np.ndarray, template: np.ndarray, places: np.ndarray
                  ) -> Iterator[tuple[float, int, int]]:
-        """``(score, start, bigrams)`` of windows that reach the threshold, best places first.
+        """``(score, start, bigrams)`` of windows that reach the threshold, best first; none overlap.
 
-        ``places`` are those of the template's bigrams in ``grams``.
+        ``places`` are those of the template's bigrams in ``grams``. A bigram counts in a window as often
+        as the template has it. So with ``c`` copies in the template, a place counts in the windows
+        that hold it, but not the place ``c`` copies before it.
         """
         size = min(len(template), len(grams))
-        known = np.zeros(len(grams) + 1, np.int64)
-        known[places + 1] = 1
-        known = known.cumsum()
-        hits = known[size:] - known[:-size]
-        need = self._threshold * (size + len(template)) / 2
-        while len(hits) and hits.max() >= need:
-            start = int(hits.argmax())
-            score = dice(grams[start:start + size], template)
-            if score >= self._threshold:
-                yield score, start, size
-                hits[max(0, start - size):start + size] = 0
-            else:
-                hits[start] = 0
+        places = places[np.argsort(grams[places], kind="stable")]
+        kinds, first, copies = np.unique(grams[places], return_index=True, return_counts=True)
+        own, allowed = np.unique(template, return_counts=True)
+        earlier = np.arange(len(places)) - np.repeat(allowed[own.searchsorted(kinds)], copies)
+        before = np.where(earlier >= np.repeat(first, copies), places[earlier], -1)
+        opens = np.maximum(np.maximum(places - size, before) + 1, 0)
+        length = len(grams) + 1
+        shared = (np.bincount(opens, minlength=length) - np.bincount(places + 1, minlength=length)).cumsum()
+        scores = 2 * shared[:length - size] / (size + len(template))
+        found = np.flatnonzero(scores >= self._threshold)
+        free = np.ones(length, bool)
+        for start in found[np.argsort(-scores[found], kind="stable")].tolist():
+            if free[start]:
+                yield float(scores[start]), start, size
+                free[max(0, start - size):start + size] = False
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """``(license, score, first word, words)`` for each licence in ``text``, in order."""
@@ -93,7 +108,7 @@ class Scanner:
                 found, key=lambda f: (-f[0], -f[1], -f[2], f[3], f[4])):
             if all(start > s + n - 1 or start + size < s for _, _, s, n in kept):
                 kept.append((name, score, start, size + 1))
-        return sorted(kept, key=lambda k: k[2])
+        return _without_reserved(sorted(kept, key=lambda k: k[2]))
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),

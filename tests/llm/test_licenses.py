@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from samples import DOCS, ODD_TEXTS
@@ -77,6 +78,22 @@ def test_notices_get_their_own_licence_and_not_a_neighbour():
         assert [f[0] for f in scan(f"Some text. {notice} More text.")] == [name]
 
 
+def test_reserved_rights_above_a_licence_are_no_licence():
+    scan = Scanner(TEMPLATES, THRESHOLD).scan
+    bsd = next(t for name, t in TEMPLATES if name == "BSD-3-Clause")
+    lines = "Copyright 2020 Example University. All rights reserved. Copyright 2021 Foo. All rights reserved. "
+    assert [f[0] for f in scan(lines + bsd)] == ["BSD-3-Clause"]
+    assert [f[0] for f in scan(lines + "other words " * 60 + bsd)] == ["Proprietary"] * 2 + ["BSD-3-Clause"]
+    assert [f[0] for f in scan(bsd + lines)] == ["BSD-3-Clause"] + ["Proprietary"] * 2
+
+
+def test_repeated_phrases_take_time_in_proportion():
+    scan, begun = Scanner(TEMPLATES, THRESHOLD).scan, time.monotonic()
+    assert scan("the software or " * 64_000) == []
+    assert len(scan("Licensed under the MIT License. " * 2000)) == 2000
+    assert time.monotonic() - begun < 10
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([("k", i, t, 1) for i, t in enumerate(ODD_TEXTS)], DOCS)
     assert find_licenses(docs).count() == 0
