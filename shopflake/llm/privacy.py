@@ -114,8 +114,8 @@ def find(text: Column, kind: str, pattern: Column) -> Column:
     The text between the matches and the matches themselves come from two
     functions; their lengths add up to the positions.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
-                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), values.alias("value"))
 
     def spans(held: Column) -> Column:
         ends = F.transform(held, lambda p: F.length(p["before"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
@@ -128,7 +128,9 @@ def find(text: Column, kind: str, pattern: Column) -> Column:
         return F.filter(F.zip_with(held, running(ends, lambda a, n: a + n), span),
                         lambda s: s["value"].isNotNull() & _is_valid(kind, s["value"]))
 
-    return _let(pieces, spans)
+    # most texts have numbers, but none that is valid, and need no positions
+    return F.when(F.exists(values, lambda v: _is_valid(kind, v)), _let(pieces, spans)).otherwise(
+        F.array().cast(_SPAN))
 
 
 def _luhn(digits: Column) -> Column:
@@ -147,7 +149,7 @@ def _is_valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.|$)){4}$")
     if kind == "card":
-        return F.length(digits).between(13, 19) & _luhn(digits)
+        return (F.length(value) >= 13) & F.length(digits).between(13, 19) & _luhn(digits)
     if kind == "phone":
         return F.length(digits).between(9, 15)
     return F.lit(True)
