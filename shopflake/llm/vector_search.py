@@ -1,20 +1,24 @@
 """Exact top-k inner product search by a dual tree of balls.
 
-All vectors, queries included, hang in one cover tree: a few centres at the top,
-leaves of at most ``LEAF`` vectors below them, and small balls inside each leaf.
-Every node knows its covering radius. Queries are searched by groups, not one by
-one. For a group of queries around ``q`` with radius ``r`` and a node around ``c``
-with radius ``s``, no product between the two exceeds
+All vectors, queries included, hang in one tree: a few centres at the top, leaves
+of at most ``LEAF`` vectors below them, and small balls inside each leaf. Every
+node knows its covering radius. Queries are searched by nodes, not one by one. For
+queries around ``q`` with radius ``r`` and a node around ``c`` with radius ``s``, no
+product between the two exceeds
 
     q c + |q| s + |c| r + r s,
 
-so the node is left out if that is below the worst k-th score in the group. The
-first such scores come from one leaf near the group; centres, leaves and balls
-are then pruned in turn, and what remains is multiplied out.
+so the node is left out if that is below the worst k-th score among the queries.
+The first such scores come from one leaf of the queries' own centre; centres and
+balls are then pruned in turn, and what remains is multiplied out.
 
 Only the centres, taken from a sample of at most ``SAMPLE`` vectors, reach the
 driver; they decide how well nodes are pruned, never the result. Leaves of a
 centre that holds many or equal vectors are dealt by hash, so none grows.
+
+A task compares one leaf with up to ``GROUP`` queries. Vectors are stored and
+shuffled one to a row, so neither a file nor a task holds more than a leaf at once,
+and each vector is copied only once for so many queries.
 """
 
 from __future__ import annotations
@@ -30,12 +34,14 @@ from shopflake.llm.frames import saved
 
 SAMPLE = 2000
 CENTRES = 32
-LEAF = 4096
+#: Vectors in a leaf, queries that are searched together, and the components of either.
+LEAF = 1 << 16
+GROUP = 1 << 16
+COMPONENTS = 1 << 22
 BALLS = 16
-#: Queries in a group.
-GROUP = 256
-_NODE = "centre int, part int, ids binary, vectors binary, balls binary, radius double"
-_FOUND = "group long, query_id long, vec_id long, score long"
+#: Queries and vectors that are multiplied at once.
+_ROWS, _COLUMNS = 512, 4096
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def spread(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -50,119 +56,147 @@ def spread(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([np.linalg.norm(vectors - c, axis=1) for c in centres], 1)
-
-
-def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; as floats, which are faster, where they are exact too."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    if largest < 1 << 52:
-        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    return a @ b.T
+    """Distances, at most a little too large: the squares are rounded."""
+    squares = (vectors**2).sum(1)[:, None] + (centres**2).sum(1)
+    return np.sqrt(np.maximum(squares - 2 * (vectors @ centres.T), 0)) + 1e-6 * np.sqrt(squares)
+
+
+def _exact_kind(a: np.ndarray, b: np.ndarray) -> type:
+    """The fastest type in which all inner products of ``a`` and ``b`` are exact."""
+    largest = float(np.linalg.norm(a, axis=1).max()) * float(np.linalg.norm(b, axis=1).max())
+    return np.float32 if largest < 1 << 23 else np.float64 if largest < 1 << 52 else np.int64
+
+
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's ``k`` highest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -score, query))
+    rank = np.arange(len(order)) - query[order].searchsorted(query[order])
+    return order[rank < k]
+
+
+def _multiply(asked: np.ndarray, queries: np.ndarray, floor: np.ndarray, ids: np.ndarray,
+              vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query, id, score)`` of each query's best ``k`` vectors with a score of at least its
+    ``floor``, which is raised on the way; ``ids`` are ascending."""
+    lowest = np.iinfo(np.int64).min if queries.dtype == np.int64 else -np.inf
+    query, found, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
+    for at in range(0, len(ids), _COLUMNS):
+        near = ids[at:at + _COLUMNS]
+        products = queries @ vectors[at:at + _COLUMNS].T
+        own = np.minimum(near.searchsorted(asked), len(near) - 1)
+        same = np.flatnonzero(near[own] == asked)
+        products[same, own[same]] = lowest
+        new = floor == lowest
+        if new.any() and len(near) >= k:
+            floor[new] = np.partition(products[new], -k, axis=1)[:, -k]
+        places = np.flatnonzero(products >= floor[:, None])
+        row, column, value = places // len(near), places % len(near), products.ravel()[places]
+        # of many vectors right on the floor, only those with the smallest ids can count
+        level = value == floor[row]
+        counted = np.concatenate([[0], np.cumsum(level)])
+        stay = (value > lowest) & (~level | (counted[1:] - counted[row.searchsorted(row)] <= k))
+        query, found, score = (np.concatenate(c) for c in (
+            (query, row[stay]), (found, near[column[stay]]), (score, value[stay])))
+        best = _best(query, found, score, k)
+        query, found, score = query[best], found[best], score[best]
+        full = np.flatnonzero(np.bincount(query, minlength=len(asked)) == k)
+        floor[full] = np.maximum(floor[full], score[query.searchsorted(full, "right") - 1])
+    return asked[query], found, score.astype(np.int64)
+
+
+def _bound(q: np.ndarray, r: float, nodes: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """What no product of a vector within ``r`` of ``q`` with one in each node exceeds; a little
+    more, for rounding."""
+    bound = nodes @ q + np.linalg.norm(q) * radii + np.linalg.norm(nodes, axis=1) * r + r * radii
+    return bound + 1e-9 * np.abs(bound) + 1
 
 
-def _best(ids: np.ndarray, found: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to the smaller id."""
-    if len(found) > k:
-        near = np.flatnonzero(found >= np.partition(found, -k)[-k])
-    else:
-        near = np.arange(len(found))
-    return near[np.lexsort((ids[near], -found[near]))[:k]]
+def _group_bound(queries: np.ndarray, nodes: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    q = queries.mean(0)
+    return _bound(q, np.linalg.norm(queries - q, axis=1).max(), nodes, radii)
 
 
-def _nodes(points: DataFrame, centres: np.ndarray, size: int) -> DataFrame:
-    """Leaves of at most about ``size`` vectors: ids, vectors sorted by ball, radii."""
+def _placed(points: DataFrame, centres: np.ndarray, kind: type) -> DataFrame:
+    """Each vector as bytes of ``kind``, with its nearest centre and the distance to it."""
     dim = centres.shape[1]
-    schema = pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.int64())),
-                        ("centre", pa.int32())])
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch.column(1).flatten().to_numpy().reshape(-1, dim)
-            nearest = _distances(vectors, centres).argmin(1).astype(np.int32)
-            yield pa.record_batch([*batch.columns, pa.array(nearest)], schema=schema)
-
-    def build(leaf: pa.Table) -> pa.Table:
-        ids = leaf["vec_id"].to_numpy()
-        vectors = leaf["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
-        middles = vectors[spread(vectors, BALLS)]
-        away = _distances(vectors, middles)
-        ball = away.argmin(1)
-        order = np.lexsort((ids, ball))
-        centre = leaf["centre"][0].as_py()
-        counts = np.bincount(ball, minlength=len(middles))
-        radii = [away[ball == b, b].max(initial=0) for b in range(len(middles))]
-        balls = np.column_stack([counts, radii, middles]).astype(np.float64)
-        radius = float(np.linalg.norm(vectors - centres[centre], axis=1).max())
-        return pa.table({
-            "centre": pa.array([centre], pa.int32()),
-            "part": pa.array([leaf["part"][0].as_py()], pa.int32()),
-            "ids": [ids[order].tobytes()], "vectors": [vectors[order].tobytes()],
-            "balls": [balls.tobytes()], "radius": [radius]})
-
-    placed = saved(points.mapInArrow(assign, "vec_id long, vector array<long>, centre int"),
-                   "placed-vectors")
-    parts = placed.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    return saved(placed.join(F.broadcast(parts), "centre").withColumn("part", part)
-                 .drop("parts").groupBy("centre", "part").applyInArrow(build, _NODE), "tree-leaves")
-
-
-def _open_centres(groups: DataFrame, centres: np.ndarray, radii: dict[int, float]) -> DataFrame:
-    """``(group, asked, queries, floor, centre)`` for each centre that may hold a better score."""
-    numbers, dim = np.array(sorted(radii), np.int32), centres.shape[1]
-    reach = np.array([radii[int(c)] for c in numbers])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                queries = np.frombuffer(batch["queries"][k].as_py(), np.int64).reshape(-1, dim)
-                floor = batch["floor"][k].as_py()
-                bound = _group_bound(queries, centres[numbers], reach)
-                found = numbers[bound >= (-np.inf if floor is None else floor)]
-                row = pa.array(np.full(len(found), k))
-                yield pa.record_batch([*(c.take(row) for c in batch.columns), pa.array(found)],
-                                      names=[*batch.schema.names, "centre"])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in groups.schema)
-    return groups.mapInArrow(run, f"{fields}, centre int")
-
-
-def _group_bound(queries: np.ndarray, nodes: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """What no product of a query with a vector in each node exceeds; a little more, for rounding."""
-    q = queries.mean(0)
-    r = np.linalg.norm(queries - q, axis=1).max()
-    bound = nodes @ q + np.linalg.norm(q) * radii + np.linalg.norm(nodes, axis=1) * r + r * radii
-    return bound + 1e-9 * np.abs(bound) + 1
-
-
-def _search(pairs: DataFrame, k: int, dim: int) -> DataFrame:
-    """The best ``k`` vectors of a leaf for each query of a group; see ``_FOUND``."""
+            vectors = batch.column("vector").flatten().to_numpy().reshape(-1, dim)
+            away = _distances(vectors.astype(np.float64), centres)
+            nearest = away.argmin(1)
+            packed = [v.tobytes() for v in vectors.astype(kind)]
+            yield pa.record_batch(
+                [batch.column("vec_id"), batch.column("asked"), pa.array(packed, pa.binary()),
+                 pa.array(nearest.astype(np.int32)), pa.array(away[np.arange(len(away)), nearest])],
+                ["vec_id", "asked", "vector", "centre", "away"])
+
+    return saved(points.select("vec_id", "asked", "vector").mapInArrow(
+        run, "vec_id long, asked boolean, vector binary, centre int, away double"), "placed-vectors")
+
+
+def _deal(counts: dict[int, int], size: int) -> dict[int, tuple[int, int]]:
+    """``{centre: (first group, number of groups)}`` for its queries; centres with few share one."""
+    dealt, group, filled = {}, 0, 0
+    for centre, count in sorted(counts.items()):
+        if filled and filled + count > size:
+            group, filled = group + 1, 0
+        groups = max(1, -(-count // size))
+        dealt[centre] = group, groups
+        group, filled = group + groups - 1, filled + count
+    return dealt
+
+
+def _search(queries: DataFrame, leaves: DataFrame, pairs: list[tuple], k: int, dim: int,
+            kind: type) -> DataFrame:
+    """The best ``k`` vectors of a leaf for each query; see ``_FOUND``.
+
+    ``pairs`` are ``(home, group, centre, first, last)``: the queries of a group whose own centre
+    is ``home`` are compared with the leaves ``first`` to ``last`` of ``centre``.
+    """
     schema = pa.schema([(c.split()[0], pa.int64()) for c in _FOUND.split(", ")])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                group, floor = batch["group"][row].as_py(), batch["floor"][row].as_py()
-                asked, queries, ids, vectors = (
-                    np.frombuffer(batch[c][row].as_py(), np.int64)
-                    for c in ("asked", "queries", "ids", "vectors"))
-                queries, vectors = queries.reshape(-1, dim), vectors.reshape(-1, dim)
-                if floor is not None:
-                    balls = np.frombuffer(batch["balls"][row].as_py()).reshape(-1, dim + 2)
-                    bound = _group_bound(queries, balls[:, 2:], balls[:, 1])
-                    stay = np.repeat(bound >= floor, balls[:, 0].astype(int))
-                    ids, vectors = ids[stay], vectors[stay]
-                found = [np.empty((0, 4), np.int64)]
-                for query, score in zip(asked, scores(queries, vectors), strict=True):
-                    others = np.flatnonzero(ids != query)
-                    at = others[_best(ids[others], score[others], k)]
-                    found.append(np.column_stack([
-                        np.full(len(at), group), np.full(len(at), query), ids[at], score[at]]))
-                yield pa.record_batch([pa.array(c) for c in np.concatenate(found).T], schema=schema)
-
-    return pairs.select("group", "floor", "asked", "queries", "ids", "vectors", "balls").mapInArrow(
-        run, _FOUND)
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        table = table.sort_by("vec_id")
+        vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), kind).reshape(-1, dim)
+        return table["vec_id"].to_numpy(), vectors
+
+    def run(asking: pa.Table, leaf: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        if not (asking.num_rows and leaf.num_rows):
+            return found[0]
+        ids, vectors = unpacked(leaf)
+        exact = vectors.astype(np.float64)
+        middles = exact[spread(exact[::max(1, len(exact) // SAMPLE)], BALLS)]
+        away = _distances(exact, middles)
+        ball = away.argmin(1)
+        radii = np.zeros(len(middles))
+        np.maximum.at(radii, ball, away[np.arange(len(ball)), ball])
+        for home in asking["home"].unique():
+            near = asking.filter(pa.compute.equal(asking["home"], home)).sort_by("vec_id")
+            asked, queries = unpacked(near)
+            floors = near["floor"].to_pylist()
+            fast = _exact_kind(queries.astype(np.float64), exact)
+            lowest = np.iinfo(np.int64).min if fast == np.int64 else -np.inf
+            floor = np.array([lowest if f is None else f for f in floors], fast)
+            typed = vectors.astype(fast)
+            for at in range(0, len(asked), _ROWS):
+                part = slice(at, at + _ROWS)
+                bound = _group_bound(queries[part].astype(np.float64), middles, radii)
+                stay = (bound >= floor[part].min())[ball]
+                some = (ids, typed) if stay.all() else (ids[stay], typed[stay])
+                found.append(pa.table([pa.array(c) for c in _multiply(
+                    asked[part], queries[part].astype(fast), floor[part], *some, k)], schema=schema))
+        return pa.concat_tables(found)
+
+    wanted = F.broadcast(queries.sparkSession.createDataFrame(
+        pairs, "home int, group int, centre int, first int, last int").where("first <= last").select(
+        "home", "group", "centre", F.explode(F.sequence("first", "last")).alias("part")))
+    key = ["group", "centre", "part"]
+    asking = queries.join(wanted, ["home", "group"]).select(*key, "home", "vec_id", "vector", "floor")
+    others = leaves.join(F.broadcast(wanted.select(key).distinct()), ["centre", "part"]).select(
+        *key, "vec_id", "vector").toDF(*key, "vec_id", "vector")
+    return asking.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(run, _FOUND)
 
 
 def top_k(points: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -175,32 +209,48 @@ def top_k(points: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     points = saved(points.where("vec_id is not null and size(vector) > 0").groupBy("vec_id").agg(
         F.min("vector").alias("vector")), "vectors")
-    usual = points.groupBy(F.size("vector").alias("dim")).count().orderBy(
-        F.desc("count"), "dim").first()
+    usual = points.groupBy(F.size("vector").alias("dim")).agg(
+        F.count(F.lit(1)).alias("count"), F.min(F.array_min("vector")).alias("low"),
+        F.max(F.array_max("vector")).alias("high")).orderBy(F.desc("count"), "dim").first()
     if usual is None:
         return points.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "vec_id as score")
     dim = usual["dim"]
+    kind = next(t for t in (np.int16, np.int32, np.int64)
+                if np.iinfo(t).min <= usual["low"] and usual["high"] <= np.iinfo(t).max)
     points = points.where(F.size("vector") == dim)
     sample = np.array([r.vector for r in points.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()])
     centres = sample[spread(sample, CENTRES)].astype(np.float64)
-    leaves = _nodes(points, centres, LEAF)
-    groups = _nodes(points.where(is_query), centres, GROUP).select(
-        (F.col("centre") * F.lit(1 << 32) + F.col("part")).alias("group"), F.col("ids").alias("asked"),
-        F.col("vectors").alias("queries"), F.col("centre").alias("home"))
-    near = leaves.where("part = 0").withColumnRenamed("centre", "home")
-    first = saved(_search(groups.join(near, "home").withColumn("floor", F.lit(None).cast("double")),
-                          k, dim), "first-scores")
-    worst = first.groupBy("group", "query_id").agg(F.min("score").alias("kth"),
-                                                   F.count(F.lit(1)).alias("found"))
-    floors = worst.groupBy("group").agg(F.when(
-        F.min("found") == k, F.min("kth").cast("double")).alias("floor"))
-    tops = leaves.groupBy("centre").agg(F.max("radius").alias("radius"), F.max("part").alias("last"))
-    radii = {r.centre: r.radius for r in tops.collect()}
-    open_centres = _open_centres(groups.join(floors, "group", "left"), centres, radii)
-    pairs = (open_centres.join(F.broadcast(tops.drop("radius")), "centre")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
-             .where("centre <> home or part > 0").join(leaves, ["centre", "part"]))
-    found = first.unionByName(_search(pairs, k, dim))
+    placed = _placed(points.withColumn("asked", F.coalesce(is_query, F.lit(False))), centres, kind)
+    tops = {r.centre: r for r in placed.groupBy("centre").agg(
+        F.count(F.lit(1)).alias("size"), F.count_if("asked").alias("queries"),
+        F.max("away").alias("radius")).collect()}
+    most = max(1, COMPONENTS // dim)
+    leaves_of = {c: -(-r["size"] // min(LEAF, most)) for c, r in tops.items()}
+    groups_of = _deal({c: r.queries for c, r in tops.items()}, min(GROUP, most))
+    nodes = F.broadcast(points.sparkSession.createDataFrame(
+        [(c, leaves_of[c], *groups_of[c]) for c in tops],
+        "centre int, leaves int, first_group int, groups int"))
+    dealt, number = placed.join(nodes, "centre"), F.xxhash64("vec_id")
+    leaves = dealt.select("centre", F.pmod(number, "leaves").cast("int").alias("part"), "vec_id", "vector")
+    queries = dealt.where("asked").select(
+        F.col("centre").alias("home"), (F.col("first_group") + F.pmod(number, "groups")).cast("int").alias("group"),
+        "vec_id", "vector")
+    homes = [(c, group) for c, (first, count) in groups_of.items() for group in range(first, first + count)]
+    first = saved(_search(queries.withColumn("floor", F.lit(None).cast("long")), leaves,
+                          [(c, group, c, 0, 0) for c, group in homes], k, dim, kind), "first-scores")
+    worst = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count(F.lit(1)) == k, F.min("score")).alias("floor"))
+    queries = saved(queries.join(worst, "vec_id", "left"), "queries")
+    floors = {(r.home, r.group): r.floor for r in queries.groupBy("home", "group").agg(
+        F.when(F.count("floor") == F.count(F.lit(1)), F.min("floor")).alias("floor")).collect()}
+    numbers = sorted(tops)
+    radii = np.array([tops[c].radius for c in numbers])
+    pairs = []
+    for (home, group), floor in floors.items():
+        bound = _bound(centres[home], tops[home].radius, centres[numbers], radii)
+        pairs += [(home, group, c, int(c == home), leaves_of[c] - 1)
+                  for c, most in zip(numbers, bound, strict=True) if floor is None or most >= floor]
+    found = first.unionByName(_search(queries, leaves, pairs, k, dim, kind))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

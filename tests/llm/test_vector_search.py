@@ -48,3 +48,27 @@ def test_odd_vectors(spark):
     score = 256 * 128 - 128
     assert sorted(tuple(r) for r in got) == [(0, 1, 50, score), (50, 1, 0, score)]
     assert vector_search.top_k(points.limit(0), F.col("vec_id") == 0, 5).count() == 0
+
+
+def test_stored_rows_hold_one_vector(spark, monkeypatch):
+    """Rows are read and sent to workers thousands at a time, so none may hold a whole leaf."""
+    stored = []
+    save = vector_search.saved
+
+    def saved(df, purpose):
+        stored.append(save(df, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(vector_search, "saved", saved)
+    points = spark.range(3000).selectExpr("id as vec_id", "array(id % 7, id % 11, id % 13) as vector")
+    assert vector_search.top_k(points, F.col("vec_id") % 50 == 0, 5).count() == 300
+    sizes = [df.agg(F.max(F.length(c))).first()[0] for df in stored for c, kind in df.dtypes if kind == "binary"]
+    assert stored and max(sizes, default=0) <= 3 * 8
+
+
+def test_many_equal_scores_go_to_the_smallest_ids():
+    ids, asked = np.arange(0, 20_000, 2), np.array([0, 6])
+    queries, vectors = np.ones((2, 2), np.float32), np.ones((10_000, 2), np.float32)
+    query, found, score = vector_search._multiply(
+        asked, queries, np.full(2, -np.inf, np.float32), ids, vectors, 3)
+    assert list(zip(query, found, score, strict=True)) == [(0, 2, 2), (0, 4, 2), (0, 6, 2), (6, 0, 2), (6, 2, 2), (6, 4, 2)]
