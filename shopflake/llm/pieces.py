@@ -8,7 +8,9 @@ sum: there a piece may follow another only if merging the two side by side, by
 rank, would leave both as they are. Exactly one way stays open then, and the ids
 are those of the ``sentencepiece`` library.
 
-Pieces never span a space inside, so words are encoded once and remembered.
+Pieces never span a space inside, so words are encoded once and remembered. Where two
+neighbouring characters of a word stand together in no piece, as a letter and a comma,
+the word is cut, so that it is found again whatever signs are beside it.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ class MergeRule:
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = scores
         self._edges = Memo(self._grow, len(scores) + 1)
-        self._known = Memo(self._compare, _PAIRS)
+        #: Whether the pieces of a pair can be neighbours.
+        self.fits = Memo(self._compare, _PAIRS).__getitem__
 
     def _grow(self, piece: str) -> tuple[list, list]:
         """What lies at the left and right edge over time, each with the lowest score so far."""
@@ -75,9 +78,6 @@ class MergeRule:
     def can_form(self, piece: str) -> bool:
         return bool(self._edges[piece][0])
 
-    def __call__(self, first: str, second: str) -> bool:
-        return self._known[first, second]
-
     def _compare(self, pair: tuple[str, str]) -> bool:
         first, second = pair
         before, after = self._edges[first][1], self._edges[second][0]
@@ -136,9 +136,20 @@ class PieceCodec:
         for piece in model.usable:
             self._pieces.add_word(piece, (len(piece), piece, model.ids[piece], model.scores[piece]))
         self._pieces.make_automaton()
+        self._together = {p[i:i + 2] for p in model.ids for i in range(len(p) - 1)}
         self._word = Memo(self._encode_word, _WORDS).__getitem__
+        self._part = Memo(self._encode_part, _WORDS).__getitem__
 
     def _encode_word(self, word: str) -> list[int]:
+        """Ids of a word, put together from those of parts that no piece spans."""
+        together, ids, start = self._together, [], 0
+        for at in range(1, len(word)):
+            if word[at - 1:at + 1] not in together:
+                ids += self._part(word[start:at])
+                start = at
+        return ids + self._part(word[start:]) if start else self._part(word)
+
+    def _encode_part(self, word: str) -> list[int]:
         if self._model.alphabet.issuperset(word):
             return self._best_pieces(word)
         ids = []
@@ -151,22 +162,24 @@ class PieceCodec:
 
     def _best_pieces(self, word: str) -> list[int]:
         """Viterbi pass over the automaton's matches in ``word``."""
-        rule = self._model.rule
-        # per position: the best score, the piece that ends there, its id and where it begins
-        best: list[tuple | None] = [(0.0, None, 0, 0)] + [None] * len(word)
-        for end, (size, piece, number, score) in self._pieces.iter(word):
-            way = best[end + 1]
-            if way and rule:
-                continue
-            start = end + 1 - size
-            total, before, _, _ = best[start] or (None,) * 4
-            if total is None or before and rule and not rule(before, piece):
-                continue
-            if not way or total + score > way[0]:
-                best[end + 1] = (total + score, piece, number, start)
+        # per position: the piece that ends there on the best way, its id and where it begins
+        best: list[tuple | None] = [("", 0, 0)] + [None] * len(word)
+        if self._model.rule:
+            fits = self._model.rule.fits
+            for end, (size, piece, number, _) in self._pieces.iter(word):
+                start = end + 1 - size
+                if best[end + 1] is None and (way := best[start]) and (
+                        not start or fits((way[0], piece))):
+                    best[end + 1] = piece, number, start
+        else:
+            total = [0.0] + [float("-inf")] * len(word)
+            for end, (size, piece, number, score) in self._pieces.iter(word):
+                start = end + 1 - size
+                if total[start] + score > total[end + 1]:
+                    total[end + 1], best[end + 1] = total[start] + score, (piece, number, start)
         ids, at = [], len(word)
         while at:
-            _, _, number, at = best[at]
+            _, number, at = best[at]
             ids.append(number)
         return ids[::-1]
 

@@ -70,7 +70,7 @@ class WordTrie:
             if score is None:
                 continue
             total, before, tokens = path[start]
-            if before and rule and not rule(before, piece):
+            if before and rule and not rule.fits((before, piece)):
                 continue
             if best is None or total + score > best[0]:
                 best = (total + score, piece, tokens + 1)

@@ -69,3 +69,12 @@ def test_columns_and_counts_over_a_table(spark, content, model):
         assert r.ids == model.library.encode(texts[r.doc_id] or "")
         assert r.t == (texts[r.doc_id] or "") and counts[r.doc_id] == len(r.ids)
     assert token_counts.count_tokens(spark.createDataFrame([], DOCS), content).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow(model, monkeypatch):
+    codec, seen = pieces.PieceCodec(model), []
+    best = codec._best_pieces
+    monkeypatch.setattr(codec, "_best_pieces", lambda word: seen.append(word) or best(word))
+    for text in ("wording", "wording,", "wording;", "wording!?"):
+        assert codec.encode(text) == model.library.encode(text)
+    assert sum("wording" in word for word in seen) == 1
