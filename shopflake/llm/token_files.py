@@ -58,6 +58,13 @@ def _chosen(seen: np.ndarray) -> np.ndarray:
     return np.flatnonzero(pick)
 
 
+def _maybe_often(pairs: np.ndarray) -> np.ndarray:
+    """Places of all pairs that occur ``MIN_USES`` times, and of few others: those that share a
+    hash with more. Rare pairs are most of the kinds, and telling them apart is slow."""
+    slots = (pairs * pairs.dtype.type(0x9E3779B1) >> pairs.dtype.type(8 * pairs.itemsize - 20)).astype(np.int32)
+    return np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= MIN_USES)[slots])
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: ``(rules, symbols, ends)`` for ``ids``; ``ends`` marks each document's last id."""
@@ -70,9 +77,12 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int
             pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
         else:
             pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        coded = pa.array(pairs).dictionary_encode()
-        code, kinds = coded.indices.to_numpy(), len(coded.dictionary)
-        seen = np.bincount(code).astype(np.int32)[code]
+        often = _maybe_often(pairs)
+        coded = pa.array(pairs[often]).dictionary_encode()
+        kinds = len(coded.dictionary)
+        code, seen = np.zeros(len(pairs), np.int32), np.zeros(len(pairs), np.int32)
+        code[often] = coded.indices.to_numpy()
+        seen[often] = np.bincount(code[often], minlength=kinds)[code[often]]
         seen[ends[:-1]] = 0
         pick = _chosen(seen)
         uses = np.bincount(code[pick], minlength=kinds)

@@ -3,7 +3,7 @@
 Running the library's whole pipeline over every text costs far more than the
 text's distinct words do. Where a tokenizer drops white space, the ids of a
 text are the ids of its words in a row, so each worker encodes a word once and
-looks it up afterwards. Tokenizers that treat white space in another way encode
+looks it up afterwards; most texts can be put in lower case as a whole before. Tokenizers that treat white space in another way encode
 whole texts.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 #: and the words of only such letters, ASCII digits and signs.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"[!-~{_LETTERS}]+")
+_PLAIN_TEXT = re.compile(f"[ -~{_LETTERS}]+")
 _LONG = 64
 
 
@@ -49,7 +50,7 @@ class Memo(dict):
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, without special tokens."""
 
-    def __init__(self, spec: str, words: int = 900_000) -> None:
+    def __init__(self, spec: str, words: int = 600_000) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -68,7 +69,8 @@ class TextEncoder:
                               for c in range(128, 256) if _PLAIN.fullmatch(chr(c))}
             self._bytes = [i.to_bytes(4, "little")
                            for i in range(self._tokenizer.get_vocab_size())]
-            self._word = Memo(self._encode_word, words).__getitem__
+            self._word = Memo(self._encode_word, words // 6).__getitem__
+            self._lower_word = Memo(self._encode_lower, words).__getitem__
 
     @staticmethod
     def _drops_space(fields: dict) -> bool:
@@ -87,21 +89,21 @@ class TextEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word, put together from those of its lower-case parts."""
-        plain = word.isascii()
-        if word.isalpha() and (plain or _PLAIN.fullmatch(word)):
-            part = word.lower()
-            if part != word:
-                return self._word(part)
-            tokens = self._model.tokenize(part if plain else part.translate(self._alphabet))
-            return b"".join([self._bytes[t.id] for t in tokens])
+        if word.isalpha() and (word.isascii() or _PLAIN.fullmatch(word)):
+            return self._lower_word(word.lower())
         if not word:
             return b""
         if (not _PLAIN.fullmatch(word) or any(s in word for s in self._special)):
             return self._encode_whole(word)
-        parts = self._split(word.lower())
-        if parts == [word]:
-            return self._encode_whole(word)
-        return b"".join(map(self._word, parts))
+        return self._lower_word(word.lower())
+
+    def _encode_lower(self, word: str) -> bytes:
+        """Ids of a word of plain lower-case letters, digits and signs, without special tokens."""
+        if word.isalpha():
+            tokens = self._model.tokenize(word if word.isascii() else word.translate(self._alphabet))
+            return b"".join([self._bytes[t.id] for t in tokens])
+        parts = self._split(word)
+        return b"".join(map(self._lower_word, parts)) if parts != [word] else self._encode_whole(word)
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
@@ -115,6 +117,8 @@ class TextEncoder:
         for space in "\t\n\v\f\r":
             if space in text:
                 text = text.replace(space, " ")
+        if _PLAIN_TEXT.fullmatch(text) and not any(s in text for s in self._special):
+            return b"".join(map(self._lower_word, text.lower().split(" ")))
         return b"".join(map(self._word, text.split(" ")))
 
 

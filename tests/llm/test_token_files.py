@@ -55,3 +55,12 @@ def test_null_rows_and_an_empty_table(spark, scratch_dir):
         got = token_files.read_token_files(spark, path).collect()
         assert sorted((r.start, r.doc_id, r.n_tokens) for r in got) == [
             (i, r[1], 1) for i, r in enumerate(rows)]
+
+
+def test_hashed_counts_keep_every_frequent_pair():
+    pairs = np.random.default_rng(3).zipf(1.3, 50_000).astype(np.uint64)
+    for typed in (pairs, pairs.astype(np.uint32)):
+        kinds, seen = np.unique(typed, return_counts=True)
+        places = token_files._maybe_often(typed)
+        assert set(kinds[seen >= token_files.MIN_USES]) <= set(typed[places])
+        assert len(places) < len(typed)
