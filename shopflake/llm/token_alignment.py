@@ -54,6 +54,12 @@ _PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _LONG, _WORDS = 64, 10_000
 
 
+def id_kind(kinds: int) -> np.dtype:
+    """How ids below ``kinds`` are stored: in two bytes as long as they fit, as whole batches of
+    documents are in memory at once."""
+    return np.dtype(np.uint16 if kinds <= 1 << 16 else np.uint32)
+
+
 class Recent:
     """A bounded cache: the entries used lately stay when it is full."""
 
@@ -110,6 +116,7 @@ class TwoTokenizers:
             and not any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces))
         self._ranks = self._ranked(fields) if self._by_word else None
         self._words = Recent(words)
+        self._a_kind, self._b_kind = (id_kind(len(t)) for t in (self.a_bytes, self.b_bytes))
 
     def _ranked(self, fields: dict) -> Encoding | None:
         """A as a table of ranks, which encodes long texts several times faster.
@@ -144,7 +151,7 @@ class TwoTokenizers:
         """Ids of each word and the space before it; nothing if its bytes don't come back."""
         spaced = [" " + w for w in words]
         a, b = self._a_ids(spaced), self._b.encode(words, num_threads=1)
-        found = [(i.tobytes(), array("I", j).tobytes()) for i, j in zip(a, b, strict=True)]
+        found = [(i.astype(self._a_kind).tobytes(), array(self._b_kind.char, j).tobytes()) for i, j in zip(a, b, strict=True)]
         whole = "".join(spaced).encode()
         if all(b"".join([table[i] for ids in coded for i in ids]) == whole
                for coded, table in (([np.concatenate(a).tolist()], self.a_bytes), (b, self.b_bytes))):
@@ -154,7 +161,7 @@ class TwoTokenizers:
                 for word, i, j, ids in zip(spaced, a, b, found, strict=True)]
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """The ids of A and of B for each text, as unsigned 32-bit integers."""
+        """The ids of A and of B for each text; see ``id_kind``."""
         cut = [self._words_of(t) for t in texts]
         known = {w: self._words.get(w) for w in set().union(*cut)}
         # words with white space at their end can't stand before others
@@ -191,8 +198,9 @@ class Aligned:
 
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
         a, b = (batch.column(c).to_pylist() for c in ("a", "b"))
-        self.n_a, self.n_b = (np.array([len(i) // 4 for i in ids], np.int64) for ids in (a, b))
-        self.a, self.b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in (a, b))
+        coded = [(a, id_kind(len(a_sizes))), (b, id_kind(len(b_sizes)))]
+        self.n_a, self.n_b = (np.array([len(i) // kind.itemsize for i in ids], np.int64) for ids, kind in coded)
+        self.a, self.b = (np.frombuffer(b"".join(ids), kind).astype(np.int64) for ids, kind in coded)
         a_bytes, b_bytes = a_sizes[self.a], b_sizes[self.b]
         self._a_ends, self._b_ends = np.cumsum(a_bytes), np.cumsum(b_bytes)
         owner = np.repeat(np.arange(len(self.b)), b_bytes)

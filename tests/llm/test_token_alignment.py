@@ -104,3 +104,10 @@ def test_perfect_hash_numbers_keys_without_gaps():
     assert sorted(function.numbers(keys, shards)) == list(range(len(keys)))
     others = keys + np.uint64(1 << 41)
     assert set(function.numbers(others, (others % np.uint64(7)).astype(np.int64))) == {-1}
+
+
+def test_ids_take_two_bytes_where_they_fit(files):
+    both = token_alignment.TwoTokenizers(*files)
+    (a, b), = both.encode(["word " * 500 + "end"])
+    assert len(a) <= 2 * 1001 and len(b) <= 2 * 1001
+    assert [token_alignment.id_kind(n).itemsize for n in (1 << 16, 1 + (1 << 16))] == [2, 4]
