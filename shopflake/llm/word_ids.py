@@ -50,7 +50,7 @@ class Memo(dict):
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, without special tokens."""
 
-    def __init__(self, spec: str, words: int = 600_000) -> None:
+    def __init__(self, spec: str, words: int = 400_000) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
