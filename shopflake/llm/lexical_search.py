@@ -34,9 +34,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shopflake.llm.frames import saved
+from shopflake.session import python_batches
 
 #: Documents of a block, slots per entry, and slots that an entry sets.
 BLOCK, SLOTS_PER_ENTRY, PROBES = 256, 12, 4
+#: Entries of a block, about: long documents form blocks of fewer, but at least 8.
+BLOCK_ENTRIES = 1 << 18
+#: Bytes of the index that a task reads, and hands to its Python worker, at once.
+INDEX_BYTES = 4 << 20
 #: Counts from which on a term has an entry more.
 LEVELS = (1, 2, 4, 8, 16, 32)
 #: Query terms, with repeats between queries, that are looked up in one go.
@@ -99,8 +104,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     held.append((doc_id, len(terms), hashes, counts, entries))
                 held.sort(key=lambda d: -d[4])
                 while held:
-                    end = next((k for k, d in enumerate(held[:BLOCK]) if 2 * d[4] < held[0][4] and k >= 8),
-                               min(BLOCK, len(held)))
+                    most = min(BLOCK, max(8, BLOCK_ENTRIES // held[0][4]), len(held))
+                    end = next((k for k, d in enumerate(held[:most]) if 2 * d[4] < held[0][4] and k >= 8), most)
                     row, held = _block(held[:end]), held[end:]
                     yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
@@ -259,14 +264,16 @@ def _search_some(index: DataFrame, terms: DataFrame, k: int, documents: int, len
     names = index.sparkSession.createDataFrame(
         [(number, item) for item, number in items.items()],
         f"query long, item_id {terms.schema['item_id'].dataType.simpleString()}")
-    return _best(_search(index, floors=floors, **query), k).join(F.broadcast(names), "query").select(
-        "item_id", "rank", "doc_id", "score")
+    best = saved(_best(_search(index, floors=floors, **query), k), "best-documents")
+    return best.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 50, id_col: str = "doc_id", text_col: str = "text",
            item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``k`` best documents of each query with a score above 0."""
-    index = saved(build_index(docs, id_col, text_col), "signatures")
+    # blocks are large rows, so the writer has to look at its size before the usual hundred rows
+    index = saved(build_index(docs, id_col, text_col), "signatures",
+                  **{"parquet.block.size": INDEX_BYTES, "parquet.page.size.row.check.min": 1})
     terms = saved(_query_terms(queries, item_col, item_text_col), "query-terms")
     documents, length, blocks = index.agg(F.sum("documents"), F.sum("terms"), F.count(F.lit(1))).first()
     parts = -(-terms.count() // TERMS_AT_ONCE)
@@ -278,6 +285,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50, id_col: str = "doc_
         some = terms.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         if parts > 1 and some.isEmpty():
             continue
-        best = _search_some(index, some, k, documents, length, blocks)
+        with python_batches(index.sparkSession, INDEX_BYTES):
+            best = _search_some(index, some, k, documents, length, blocks)
         found = best if found is None else found.unionByName(best)
     return found

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,17 +51,37 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, **options: int) -> DataFrame:
     """Write ``df`` as Parquet to a new folder in the shared folder and read it back.
 
     Later steps then read one fixed copy: it survives lost executors and its
-    rows and file splits don't change between reads.
+    rows and file splits don't change between reads. ``options`` are the writer's.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def python_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Jobs that run inside hand rows to Python workers in Arrow batches of about ``size`` bytes.
+
+    Spark builds a batch outside its heap, several times over. With large rows,
+    the usual batches take hundreds of MB of each executor. The session's own
+    setting returns afterwards, so jobs that start later don't have the limit.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables.
 

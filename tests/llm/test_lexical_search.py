@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from samples import DOCS, documents
 from shopflake.llm import lexical_search
@@ -62,3 +63,24 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([("n", 1, "a")], ITEMS)
     assert lexical_search.search(docs.where("false"), items).count() == 0
     assert lexical_search.search(docs, items.where("false")).columns == ["item_id", "rank", "doc_id", "score"]
+
+
+def test_workers_get_the_index_in_small_batches(spark, monkeypatch):
+    frame = type(spark.range(0))
+    plain, most = frame.mapInArrow, 3 * lexical_search.INDEX_BYTES
+
+    def watched(self, run, schema):
+        def checked(batches):
+            for batch in batches:
+                assert "hashes" not in batch.schema.names or batch.nbytes < most, batch.nbytes
+                yield batch
+
+        return plain(self, lambda batches: run(checked(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    words = F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda n: (n * 7 + F.col("doc_id")).cast("string"))
+    docs = spark.range(0, 600, 1, 1).select(F.col("id").alias("doc_id")).withColumn("text", F.array_join(words, " "))
+    items = spark.createDataFrame([("n", 1, "7"), ("n", 2, "21007 21599")], ITEMS)
+    found = lexical_search.search(docs, items, k=2).orderBy("item_id", "rank").collect()
+    assert [(r.item_id, r.doc_id) for r in found] == [(1, 0), (2, 599), (2, 7)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
