@@ -25,12 +25,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -43,14 +43,17 @@ PAIRS_AT_ONCE = 8_000_000
 SHARDS = 64
 #: Documents aligned together.
 TEXTS = 250
+#: Bytes of text encoded together.
+TEXT_BYTES = 1_000_000
 _SPACE = "▁"
 #: A space behind a character that isn't white space: no token of A or B spans such a place. A
 #: space at the end stays with its word, as B makes nothing of an empty text.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
-_SPACES = re.compile(r"\A |\s(?: |\Z)")
+#: Empty texts and those with other spaces, for Arrow's regular expressions.
+_SPACES = r"(\A|[\s\v\x1c-\x1f\x{85}\p{Z}])( |\z)"
 #: How byte-level models cut a text before they merge.
 _PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Longest word that is remembered, and how many new ones are encoded together.
+#: Longest word that is remembered, in bytes, and how many new ones are encoded together.
 _LONG, _WORDS = 64, 10_000
 
 
@@ -60,22 +63,15 @@ def id_kind(kinds: int) -> np.dtype:
     return np.dtype(np.uint16 if kinds <= 1 << 16 else np.uint32)
 
 
-class Recent:
-    """A bounded cache: the entries used lately stay when it is full."""
+def _in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and where those of each list start and end."""
+    stops = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), np.int32, stops[-1]), stops
 
-    def __init__(self, limit: int) -> None:
-        self._limit, self._new, self._old = limit, {}, {}
 
-    def get(self, key: str) -> tuple | None:
-        value = self._new.get(key)
-        if value is None and (value := self._old.get(key)) is not None:
-            self.put(key, value)
-        return value
-
-    def put(self, key: str, value: tuple) -> None:
-        if len(self._new) >= self._limit:
-            self._old, self._new = self._new, {}
-        self._new[key] = value
+def _joined(parts: pa.Array, stops: Iterable[int]) -> pa.Array:
+    """The bytes of ``parts`` between two stops as one value, null if one of them is."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(stops, pa.int32()), parts), b"")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -87,9 +83,14 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TwoTokenizers:
-    """Encodes texts with both tokenizers, word by word where both allow it."""
+    """Encodes texts with both tokenizers, word by word where both allow it.
+
+    Each distinct word of some texts is encoded once, and up to ``words`` of them are remembered for
+    the next texts. They are held in Arrow columns, so that no step but the tokenizers' own takes
+    Python objects for every word of a text.
+    """
 
-    def __init__(self, spec: str, model: bytes, words: int = 50_000) -> None:
+    def __init__(self, spec: str, model: bytes, words: int = 200_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
@@ -115,8 +116,12 @@ class TwoTokenizers:
             and normal.add_dummy_prefix and not normal.remove_extra_whitespaces
             and not any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces))
         self._ranks = self._ranked(fields) if self._by_word else None
-        self._words = Recent(words)
-        self._a_kind, self._b_kind = (id_kind(len(t)) for t in (self.a_bytes, self.b_bytes))
+        #: Per token its bytes, and its id as it is stored.
+        self._tables = [(pa.array(t, pa.binary()), pa.array(
+            [i.to_bytes(id_kind(len(t)).itemsize, "little") for i in range(len(t))], pa.binary()))
+            for t in (self.a_bytes, self.b_bytes)]
+        self._limit, self._known = words, pa.record_batch(
+            [pa.array([], pa.string()), pa.array([], pa.binary()), pa.array([], pa.binary())], ["word", "a", "b"])
 
     def _ranked(self, fields: dict) -> Encoding | None:
         """A as a table of ranks, which encodes long texts several times faster.
@@ -133,48 +138,57 @@ class TwoTokenizers:
         return Encoding("a", pat_str=_PARTS, special_tokens={}, mergeable_ranks={
             self.a_bytes[i]: i for token, i in vocabulary.items() if token not in special})
 
-    def _words_of(self, text: str | None) -> list[str]:
-        if not text:
-            return []
+    def _words_of(self, texts: list[str | None]) -> pa.ListArray:
+        """The words of each text."""
+        kind = pa.list_(pa.string())
         if not self._by_word:
-            return [text]
-        return _CUT.split(text) if _SPACES.search(text) else text.split(" ")
-
-    def _a_ids(self, spaced: list[str]) -> list[np.ndarray]:
-        if self._ranks is None or any(w[-1].isspace() for w in spaced):
-            return [np.array(e.ids, np.uint32) for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
-        ids = np.array(self._ranks.encode_ordinary("".join(spaced)), np.uint32)
+            return pa.array([[t] if t else [] for t in texts], kind)
+        column = pa.array(texts, pa.string()).fill_null("")
+        odd = pc.match_substring_regex(column, _SPACES)
+        plain = pc.split_pattern(column.filter(pc.invert(odd)), " ")
+        rest = pa.array([_CUT.split(t) if t else [] for t in column.filter(odd).to_pylist()], kind)
+        if not len(rest):
+            return plain
+        odd = odd.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([plain, rest]).take(pa.array(np.where(
+            odd, len(plain) + np.cumsum(odd) - 1, np.cumsum(~odd) - 1)))
+
+    def _a_ids(self, spaced: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._ranks is None:
+            return _in_a_row([e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)])
+        if spaced[-1][-1].isspace():
+            return _in_a_row([self._ranks.encode_ordinary(w) for w in spaced])
+        ids = np.array(self._ranks.encode_ordinary("".join(spaced)), np.int32)
         ends = np.cumsum([len(w.encode()) for w in spaced])
-        return np.split(ids, np.cumsum(self._a_sizes[ids]).searchsorted(ends[:-1]) + 1)
+        return ids, np.concatenate([[0], np.cumsum(self._a_sizes[ids]).searchsorted(ends) + 1])
+
+    def _encoded(self, words: list[str]) -> pa.RecordBatch:
+        """Ids of each word and the space before it; null if its bytes don't come back.
 
-    def _encoded(self, words: list[str]) -> list[tuple[bytes, bytes] | tuple[()]]:
-        """Ids of each word and the space before it; nothing if its bytes don't come back."""
+        Words with white space at their end can't stand before others, so they are the last ones.
+        """
         spaced = [" " + w for w in words]
-        a, b = self._a_ids(spaced), self._b.encode(words, num_threads=1)
-        found = [(i.astype(self._a_kind).tobytes(), array(self._b_kind.char, j).tobytes()) for i, j in zip(a, b, strict=True)]
-        whole = "".join(spaced).encode()
-        if all(b"".join([table[i] for ids in coded for i in ids]) == whole
-               for coded, table in (([np.concatenate(a).tolist()], self.a_bytes), (b, self.b_bytes))):
-            return found
-        return [ids if all(b"".join([table[i] for i in coded]) == word.encode()
-                           for coded, table in ((i, self.a_bytes), (j, self.b_bytes))) else ()
-                for word, i, j, ids in zip(spaced, a, b, found, strict=True)]
+        whole, columns, kept = pa.array(spaced, pa.string()).cast(pa.binary()), [], True
+        for (ids, stops), (spelled, stored) in zip(
+                (self._a_ids(spaced), _in_a_row(self._b.encode(words, num_threads=1))), self._tables, strict=True):
+            kept = pc.and_(kept, pc.equal(_joined(spelled.take(pa.array(ids)), stops), whole))
+            columns.append(_joined(stored.take(pa.array(ids)), stops))
+        return pa.record_batch([pa.array(words, pa.string()), *(
+            pc.if_else(kept, c, pa.scalar(None, pa.binary())) for c in columns)], ["word", "a", "b"])
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """The ids of A and of B for each text; see ``id_kind``."""
-        cut = [self._words_of(t) for t in texts]
-        known = {w: self._words.get(w) for w in set().union(*cut)}
-        # words with white space at their end can't stand before others
-        new = sorted((w for w, ids in known.items() if ids is None), key=lambda w: w[-1:].isspace())
-        for at in range(0, len(new), _WORDS):
-            for word, ids in zip(new[at:at + _WORDS], self._encoded(new[at:at + _WORDS]), strict=True):
-                known[word] = ids
-                if len(word) <= _LONG:
-                    self._words.put(word, ids)
-        lost = {w for w, ids in known.items() if not ids}
-        a, b = ({w: ids[k] for w, ids in known.items() if ids} for k in (0, 1))
-        return [(b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words)))
-                if lost.isdisjoint(words) else (b"", b"") for words in cut]
+        cut = self._words_of(texts)
+        words = cut.flatten().dictionary_encode()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self._known["word"]))).to_pylist()
+        new.sort(key=lambda w: w[-1].isspace())
+        held = pa.concat_batches([self._known, *(
+            self._encoded(new[at:at + _WORDS]) for at in range(0, len(new), _WORDS))])
+        used = held.take(pc.index_in(words.dictionary, held["word"]))
+        lately = held if len(held) <= self._limit else used[:self._limit]
+        self._known = lately.filter(pc.less_equal(pc.binary_length(lately["word"]), _LONG))
+        a, b = (_joined(used[c].take(words.indices), cut.offsets).fill_null(b"").to_pylist() for c in ("a", "b"))
+        return list(zip(a, b, strict=True))
 
 
 _BUILT: dict[int, TwoTokenizers] = {}
@@ -215,7 +229,7 @@ class Aligned:
         """The pair of ids behind each link as one number."""
         return (self.a[self.link_a] * b_kinds + self.b[self.link_b]).astype(np.uint64)
 
-    def groups(self, numerals: list[str]) -> tuple[list[str], np.ndarray]:
+    def groups(self, numerals: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """``a1,a2|b1;a3|b2`` for each document, and how many groups it has.
 
         ``numerals`` holds all ids in decimal, first with a comma, then a bar, then a semicolon.
@@ -230,9 +244,8 @@ class Aligned:
         row[np.arange(len(self.a)) + np.concatenate([[0], b_until])[np.cumsum(a_last) - a_last]] = (
             self.a + kinds * a_last)
         row[np.arange(len(self.b)) + a_until[np.cumsum(b_last) - b_last]] = self.b + 2 * kinds * b_last
-        stops = np.cumsum(self.n_a + self.n_b)
-        found = [("".join([numerals[i] for i in row[stop - size:stop].tolist()])[:-1])
-                 for stop, size in zip(stops, self.n_a + self.n_b, strict=True)]
+        stops = np.concatenate([[0], np.cumsum(self.n_a + self.n_b)])
+        found = pc.binary_slice(_joined(numerals.take(pa.array(row)), stops), 0, -1).cast(pa.string())
         counted = np.concatenate([[0], np.cumsum(a_last)])
         a_stops = np.cumsum(self.n_a)
         return found, counted[a_stops] - counted[a_stops - self.n_a]
@@ -244,9 +257,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TEXTS)
 
 
+def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``TEXT_BYTES`` of text in the second column, or one row with more."""
+    for batch in batches:
+        until, at = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64), 0
+        while at < batch.num_rows:
+            before = until[at - 1] if at else 0
+            stop = max(at + 1, int(until.searchsorted(before + TEXT_BYTES, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def _encode(docs: DataFrame, encoder: Callable[[], TwoTokenizers]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _by_size(batches):
             a, b = zip(*encoder().encode(batch.column(1).to_pylist()), strict=True)
             yield pa.record_batch([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
                                   ["doc_id", "a", "b"])
@@ -341,19 +365,19 @@ def _look_up(ids: DataFrame, numbers: Callable, tables: Callable, sizes: tuple,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = tables()
-        numerals = [f"{i}{sign}" for sign in ",|;" for i in range(kinds)]
+        numerals = pa.array([f"{i}{sign}".encode() for sign in ",|;" for i in range(kinds)], pa.binary())
         for batch in _slices(batches):
             links = Aligned(batch, *sizes)
             found = numbers(links.pairs(len(sizes[1])))
             count = np.where(found >= 0, counts[found], 0)
             top = (found >= 0) & (count == best[links.a[links.link_a]])
             groups, n_groups = links.groups(numerals) if first else (
-                [None] * batch.num_rows, np.zeros(batch.num_rows, np.int64))
+                pa.nulls(batch.num_rows, pa.string()), np.zeros(batch.num_rows, np.int64))
             docs = batch.num_rows
             yield pa.record_batch([
                 batch.column("row"), batch.column("doc_id"), pa.array(links.n_a), pa.array(links.n_b),
                 pa.array(n_groups), pa.array(np.bincount(links.link_doc, minlength=docs)),
-                pa.array(groups, pa.string()),
+                groups,
                 pa.array(np.bincount(links.link_doc[top], minlength=docs)),
                 pa.array(_sum_by(links.link_doc, count, docs)),
             ], [c.split()[0] for c in _FOUND.split(", ")])

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from samples import DOCS, documents
@@ -111,3 +112,25 @@ def test_ids_take_two_bytes_where_they_fit(files):
     (a, b), = both.encode(["word " * 500 + "end"])
     assert len(a) <= 2 * 1001 and len(b) <= 2 * 1001
     assert [token_alignment.id_kind(n).itemsize for n in (1 << 16, 1 + (1 << 16))] == [2, 4]
+
+
+def test_many_words_are_encoded_once(monkeypatch, files):
+    both, seen = token_alignment.TwoTokenizers(*files), []
+    encoded = both._encoded
+    monkeypatch.setattr(both, "_encoded", lambda words: seen.extend(words) or encoded(words))
+    texts = [" ".join(f"w{i}" for i in range(k, k + 500)) for k in range(0, 150_000, 500)]
+    first = both.encode(texts)
+    assert len(seen) == len(set(seen)) == 150_000
+    assert both.encode(texts) == first and len(seen) == 150_000
+
+
+def test_few_remembered_words_and_small_portions_give_the_same_ids(monkeypatch, files):
+    texts = [None, "", " ", "one two  three ", "two\n", "a▁b two", "\ttwo one", "one " * 40 + "x" * 100] * 3
+    whole = token_alignment.TwoTokenizers(*files).encode(texts)
+    few = token_alignment.TwoTokenizers(*files, words=2)
+    monkeypatch.setattr(token_alignment, "TEXT_BYTES", 20)
+    batch = pa.record_batch([list(range(len(texts))), texts], ["doc_id", "text"])
+    parts = [p.column(1).to_pylist() for p in token_alignment._by_size(iter([batch]))]
+    assert sum(parts, []) == texts and all(len(p) == 1 or sum(len((t or "").encode()) for t in p) <= 20 for p in parts)
+    assert [ids for p in parts for ids in few.encode(p)] == whole
+    assert [k for k, ids in enumerate(whole[:8]) if ids == (b"", b"")] == [0, 1, 5]
