@@ -23,9 +23,11 @@ documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,41 +127,38 @@ def _shard(part: int, number: int, before: int, docs: list[tuple[int | None, byt
         "symbols": symbols.astype(kind).tobytes()}
 
 
-class _Expansions(dict):
-    """The ids behind each symbol, worked out when first asked for."""
-
-    def __init__(self, first_rule: int, rules: list[list[int]]) -> None:
-        super().__init__()
-        self._first, self._rules = first_rule, rules
-
-    def __missing__(self, symbol: int) -> bytes:
-        if symbol < self._first:
-            ids = symbol.to_bytes(4, "little")
-        else:
-            left, right = self._rules[symbol - self._first]
-            ids = self[left] + self[right]
-        self[symbol] = ids
-        return ids
-
-
 class Shard:
     """Reads documents and ranges of ids from one row of a token file."""
 
     def __init__(self, row: dict) -> None:
         self._first = row["first_rule"]
         kind = "<u2" if self._first + len(row["lengths"]) // 4 <= 1 << 16 else "<u4"
-        rules = np.frombuffer(row["rules"], kind).reshape(-1, 2).tolist()
+        self._rules = np.frombuffer(row["rules"], kind).reshape(-1, 2).tolist()
         self._lengths = np.frombuffer(row["lengths"], "<u4")
         self._symbols = np.frombuffer(row["symbols"], kind)
-        self._doc_ends = np.cumsum(row["doc_symbols"])
-        self._expanded = _Expansions(self._first, rules)
-
-    def _ids(self, start: int, stop: int) -> bytes:
-        return b"".join(map(self._expanded.__getitem__, self._symbols[start:stop].tolist()))
+        self._doc_ends = np.cumsum([0, *row["doc_symbols"]])
+
+    @cached_property
+    def _expanded(self) -> pa.Array:
+        """The ids behind each symbol. A rule only uses symbols before its own."""
+        ids = [i.to_bytes(4, "little") for i in range(self._first)]
+        for left, right in self._rules:
+            ids.append(ids[left] + ids[right])
+        return pa.array(ids, pa.large_binary())
+
+    def _ids(self, stops: np.ndarray) -> pa.Array:
+        """Ids between every two of the ``stops``, which count symbols."""
+        ids = self._expanded.take(pa.array(self._symbols[stops[0]:stops[-1]]))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(stops - stops[0], pa.int32()), ids),
+                              pa.scalar(b"", pa.large_binary()))
+
+    def documents(self) -> pa.Array:
+        """Ids of all the shard's documents, little-endian unsigned 32-bit."""
+        return self._ids(self._doc_ends)
 
     def document(self, k: int) -> bytes:
-        """Ids of the shard's document number ``k``, little-endian unsigned 32-bit."""
-        return self._ids(self._doc_ends[k - 1] if k else 0, self._doc_ends[k])
+        """Ids of the shard's document number ``k``."""
+        return self._ids(self._doc_ends[k:k + 2])[0].as_py()
 
     def ids(self, start: int, stop: int) -> bytes:
         """Ids ``start`` to ``stop`` of the shard; only the symbols that cover them are expanded."""
@@ -168,9 +167,10 @@ class Shard:
         sizes[new] = self._lengths[self._symbols[new] - self._first]
         ends = np.cumsum(sizes)
         low = int(np.searchsorted(ends, start, "right"))
-        high = int(np.searchsorted(ends, stop, "left")) + 1
+        high = min(int(np.searchsorted(ends, stop, "left")) + 1, len(ends))
         skipped = int(ends[low - 1]) if low else 0
-        return self._ids(low, high)[4 * (start - skipped):4 * (stop - skipped)]
+        found = self._ids(np.array([low, max(low, high)]))[0].as_py()
+        return found[4 * (start - skipped):4 * (stop - skipped)]
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
@@ -189,7 +189,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
         ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder().encode
+        encode = encoder().encode_all
         part, number, before = TaskContext.get().partitionId(), 0, 0
         held, size = [], 0
 
@@ -197,8 +197,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
             return pa.RecordBatch.from_pylist([_shard(part, number, before, held)], schema)
 
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = encode(text) + end
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, ids in zip(doc_ids, encode(texts), strict=True):
+                ids += end
                 held.append((doc_id, ids))
                 size += len(ids) // 4
                 if size >= SHARD_TOKENS:
@@ -235,7 +236,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = row["part_start"] + row["tokens_before"] + np.cumsum(sizes) - sizes
                 yield pa.record_batch(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(starts), pa.array(sizes),
-                     pa.array([shard.document(i) for i in range(len(sizes))], pa.binary())],
+                     shard.documents().cast(pa.binary())],
                     schema=schema)
 
     return shards.join(F.broadcast(places), "part").mapInArrow(run, DOCUMENTS)

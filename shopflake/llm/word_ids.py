@@ -5,6 +5,9 @@ text's distinct words do. Where a tokenizer drops white space, the ids of a
 text are the ids of its words in a row, so each worker encodes a word once and
 looks it up afterwards; most texts can be put in lower case as a whole before. Tokenizers that treat white space in another way encode
 whole texts.
+
+Texts that are encoded together share their words: each distinct one is looked up once, and
+Arrow puts the ids in their places.
 """
 
 from __future__ import annotations
@@ -12,9 +15,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Letters that need no Unicode normalisation and whose lower case is one character for one,
@@ -23,6 +28,10 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"[!-~{_LETTERS}]+")
 _PLAIN_TEXT = re.compile(f"[ -~{_LETTERS}]+")
 _LONG = 64
+#: A comma or full stop between a letter or digit and a space. No other sign belongs to it.
+_COMMA, _STOP = (re.compile(rf"{s}(?<=[^\W_]{s})(?= )").sub for s in (",", r"\."))
+#: Characters of texts whose words are looked up together.
+_TOGETHER = 8_000_000
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:
@@ -32,16 +41,19 @@ def read_tokenizer(folder: str | None, name: str) -> str:
 
 
 class Memo(dict):
-    """A bounded cache of ``compute(key)``; it starts anew when it is full."""
+    """A bounded cache of ``compute(key)``; when it is full, keys that weren't used lately go."""
 
     def __init__(self, compute: Callable, limit: int) -> None:
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._older = compute, -(-limit // 2), {}
 
     def __missing__(self, key: str):
-        value = self._compute(key)
+        value = self._older.pop(key, None)
+        if value is None:
+            value = self._compute(key)
         if len(key) <= _LONG:
             if len(self) >= self._limit:
+                self._older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -71,6 +83,7 @@ class TextEncoder:
                            for i in range(self._tokenizer.get_vocab_size())]
             self._word = Memo(self._encode_word, words // 6).__getitem__
             self._lower_word = Memo(self._encode_lower, words).__getitem__
+            self._signs_apart = self._split("a, 1, a. 1.") == ["a", ",", "1", ",", "a", ".", "1", "."]
 
     @staticmethod
     def _drops_space(fields: dict) -> bool:
@@ -109,17 +122,51 @@ class TextEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
                         "<u4").tobytes()
 
+    def _spaced(self, text: str) -> tuple[str, bool]:
+        """``text`` with spaces only, and in lower case if all of it is plain."""
+        for space in "\t\n\v\f\r":
+            if space in text:
+                text = text.replace(space, " ")
+        plain = bool(_PLAIN_TEXT.fullmatch(text)) and not any(s in text for s in self._special)
+        return text.lower() if plain else text, plain
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if not self._by_word:
             return self._encode_whole(text)
-        for space in "\t\n\v\f\r":
-            if space in text:
-                text = text.replace(space, " ")
-        if _PLAIN_TEXT.fullmatch(text) and not any(s in text for s in self._special):
-            return b"".join(map(self._lower_word, text.lower().split(" ")))
-        return b"".join(map(self._word, text.split(" ")))
+        text, plain = self._spaced(text)
+        return b"".join(map(self._lower_word if plain else self._word, text.split(" ")))
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        if not self._by_word:
+            yield from map(self.encode, texts)
+            return
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= _TOGETHER:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
+        spaced, plain = [], []
+        for text in texts:
+            text, lower = self._spaced(text)
+            if lower and self._signs_apart:
+                text = _STOP(" .", _COMMA(" ,", text))
+            plain.append(lower)
+            spaced.append(text if lower else "")
+        words = pc.split_pattern(pa.array(spaced, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        known = map(self._lower_word, coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(list(known), pa.binary()).take(coded.indices)
+        found = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+        return [i if lower else self.encode(text) for i, lower, text in zip(
+            found.to_numpy(zero_copy_only=False).tolist(), plain, texts, strict=True)]
 
 
 _ENCODERS: dict[int, TextEncoder] = {}

@@ -6,9 +6,9 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from samples import DOCS, documents
-from shopflake.llm import token_files
-from shopflake.llm.word_ids import read_tokenizer
+from samples import DOCS, ODD_TEXTS, documents
+from shopflake.llm import token_files, word_ids
+from shopflake.llm.word_ids import TextEncoder, read_tokenizer
 
 NAME = "word_bpe_49k.json"
 
@@ -64,3 +64,34 @@ def test_hashed_counts_keep_every_frequent_pair():
         places = token_files._maybe_often(typed)
         assert set(kinds[seen >= token_files.MIN_USES]) <= set(typed[places])
         assert len(places) < len(typed)
+
+
+def test_texts_encoded_together_look_up_a_word_once(monkeypatch):
+    spec = read_tokenizer(None, NAME)
+    encoder, seen = TextEncoder(spec), []
+    look_up = encoder._lower_word
+    monkeypatch.setattr(encoder, "_lower_word", lambda word: seen.append(word) or look_up(word))
+    texts = ["Wording, wording. WORDING", "a wording", None, "wording, ", "wording.\twording"] * 20
+    library = Tokenizer.from_str(spec)
+    wanted = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == wanted
+    assert seen.count("wording") == 1 and len(seen) == len(set(seen))
+
+
+def test_texts_encoded_together_have_the_ids_of_the_library(monkeypatch):
+    monkeypatch.setattr(word_ids, "_TOGETHER", 2000)
+    rng, spec = random.Random(5), read_tokenizer(None, NAME)
+    parts = ["the", "Ing", " ", "  ", ", ", ". ", "_, ", "'s", "'", ".,", "\n", "Über", "日本", "7", "ção", "²", "<|endoftext|>"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000))]
+    texts += ["".join(rng.choices(parts[:12], k=rng.randint(1, 40))) for _ in range(3000)]
+    library, found = Tokenizer.from_str(spec), TextEncoder(spec, words=60).encode_all(texts)
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_a_full_memory_keeps_what_was_used_lately():
+    computed = []
+    memo = word_ids.Memo(lambda key: computed.append(key) or key, 100)
+    for k in range(1000):
+        assert memo[f"new {k}"] == f"new {k}" and memo["often"] == "often"
+    assert computed.count("often") == 1 and len(memo) + len(memo._older) <= 100
