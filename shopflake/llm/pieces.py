@@ -10,7 +10,8 @@ are those of the ``sentencepiece`` library.
 
 Pieces never span a space inside, so words are encoded once and remembered. Where two
 neighbouring characters of a word stand together in no piece, as a letter and a comma,
-the word is cut, so that it is found again whatever signs are beside it.
+the word is cut, so that it is found again whatever signs are beside it. Each distinct word of
+many texts is looked up once; Arrow puts its ids, and the bytes behind them, in their places.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ from shopflake.llm.word_ids import Memo
 _SPACE = "▁"
 #: Spaces and the word behind them, as the pieces see them.
 split_words = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
-#: Words and pairs of pieces that a worker remembers.
-_WORDS = 300_000
+#: Parts of words and pairs of pieces that a worker remembers.
+_WORDS = 600_000
 _PAIRS = 300_000
-#: Texts whose ids are held at a time.
-_TEXTS = 500
+#: Characters of texts that are coded together.
+_TOGETHER = 6_000_000
+#: Stands between words that are looked up together.
+_CUT = "\0"
 
 
 def read_model(folder: str | None, name: str) -> bytes:
@@ -137,12 +141,19 @@ class PieceCodec:
             self._pieces.add_word(piece, (len(piece), piece, model.ids[piece], model.scores[piece]))
         self._pieces.make_automaton()
         self._together = {p[i:i + 2] for p in model.ids for i in range(len(p) - 1)}
-        self._word = Memo(self._encode_word, _WORDS).__getitem__
+        self._spelled = pa.array([model.texts.get(i, b"") for i in range(model.library.get_piece_size())],
+                                 pa.binary())
         self._part = Memo(self._encode_part, _WORDS).__getitem__
 
     def _encode_word(self, word: str) -> list[int]:
         """Ids of a word, put together from those of parts that no piece spans."""
         together, ids, start = self._together, [], 0
+        letters = word.lstrip(_SPACE)
+        if letters.isascii():  # most words, which need no search for places to cut
+            if letters.isalpha():
+                return self._part(word)
+            if letters[:-1].isalpha() and word[-2:] not in together:
+                return self._part(word[:-1]) + self._part(word[-1])
         for at in range(1, len(word)):
             if word[at - 1:at + 1] not in together:
                 ids += self._part(word[start:at])
@@ -184,7 +195,28 @@ class PieceCodec:
         return ids[::-1]
 
     def encode(self, text: str | None) -> list[int]:
-        return [i for word in self._model.words(text) for i in self._word(word)]
+        return [i for word in self._model.words(text) for i in self._encode_word(word)]
+
+    def _cut(self, text: str) -> str:
+        """``text`` normalised, with a sign between its words."""
+        text = self._model.library.normalize(text).replace(_SPACE, _CUT + _SPACE)
+        return text.replace(_SPACE + _CUT, _SPACE)
+
+    def encode_all(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text."""
+        if any(_CUT in t for t in texts if t):
+            return pa.array([self.encode(t) for t in texts], pa.list_(pa.int32()))
+        words = pc.split_pattern(pa.array([self._cut(t) if t else "" for t in texts], pa.string()), _CUT)
+        coded = words.flatten().dictionary_encode()
+        known = [self._encode_word(w) if w else [] for w in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        ids = pa.array(known, pa.list_(pa.int32())).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def decode_all(self, ids: pa.ListArray) -> list[str]:
+        """The text behind each list of the model's ids; see ``decode``."""
+        parts = pa.ListArray.from_arrays(ids.offsets, self._spelled.take(ids.values))
+        return [t.decode("utf-8", "replace").removeprefix(" ")
+                for t in pc.binary_join(parts, b"").to_numpy(zero_copy_only=False).tolist()]
 
     def decode(self, ids: list[int] | None) -> str | None:
         """The text behind ``ids``; the space that the model puts in front is taken off."""
@@ -194,6 +226,16 @@ class PieceCodec:
         return text.removeprefix(" ")
 
 
+def _by_size(texts: list[str | None]) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``_TOGETHER`` characters."""
+    start = size = 0
+    for at, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= _TOGETHER or at == len(texts):
+            yield slice(start, at)
+            start, size = at, 0
+
+
 _MODELS: dict[int, object] = {}
 
 
@@ -222,16 +264,15 @@ def code_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
                         ("restored", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, decode = codec().encode, codec().decode
+        coder = codec()
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
-                texts = part.column(1).to_pylist()
-                ids = [encode(t) for t in texts]
-                same = [decode(i) == (t or "").replace(_SPACE, " ")
-                        for i, t in zip(ids, texts, strict=True)]
-                yield pa.record_batch([part.column(0), pa.array(ids, schema.field(1).type),
-                                       pa.array(same, pa.bool_())], schema=schema)
+            doc_ids, column = batch.columns
+            texts = column.to_numpy(zero_copy_only=False).tolist()
+            for part in _by_size(texts):
+                ids = coder.encode_all(texts[part])
+                same = [back == (t or "").replace(_SPACE, " ")
+                        for back, t in zip(coder.decode_all(ids), texts[part], strict=True)]
+                yield pa.record_batch([doc_ids[part], ids, pa.array(same, pa.bool_())], schema=schema)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
                        ).mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
@@ -241,9 +282,10 @@ def encode_pieces(spark: SparkSession, model: bytes, text: Column) -> Column:
     """Ids of each text as ``array<int>``; a null or empty text has none."""
     codec = per_worker(spark, model, PieceCodec)
 
-    def run(texts: pa.Array) -> pa.Array:
-        encode = codec().encode
-        return pa.array([encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+    def run(column: pa.Array) -> pa.Array:
+        texts, encode = column.to_pylist(), codec().encode_all
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
+                                 *(encode(texts[part]) for part in _by_size(texts))])
 
     return F.arrow_udf(run, "array<int>")(text)
 

@@ -78,3 +78,25 @@ def test_a_word_is_encoded_once_whatever_signs_follow(model, monkeypatch):
     for text in ("wording", "wording,", "wording;", "wording!?"):
         assert codec.encode(text) == model.library.encode(text)
     assert sum("wording" in word for word in seen) == 1
+
+
+def test_texts_coded_together_look_up_a_word_once(model, monkeypatch):
+    codec, seen = pieces.PieceCodec(model), []
+    encode = codec._encode_word
+    monkeypatch.setattr(codec, "_encode_word", lambda word: seen.append(word) or encode(word))
+    texts = ["wording wording", "a wording", None, "", " wording  wording "] * 20
+    ids = codec.encode_all(texts)
+    assert ids.to_pylist() == [model.library.encode(t or "") for t in texts]
+    assert codec.decode_all(ids) == [t or "" for t in texts]
+    assert seen.count("▁wording") == 1 and len(seen) == len(set(seen))
+
+
+def test_texts_coded_together_have_the_ids_of_the_library(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_TOGETHER", 2000)
+    codec, texts = pieces.PieceCodec(model), [*_texts(), "▁a▁▁ b▁", "x\0y z"]
+    parts = list(pieces._by_size(texts))
+    assert [t for part in parts for t in texts[part]] == texts and len(parts) > 10
+    for part in parts:
+        ids = codec.encode_all(texts[part])
+        assert ids.to_pylist() == [model.library.encode(t) for t in texts[part]]
+        assert codec.decode_all(ids) == [t.replace("▁", " ") for t in texts[part]]
